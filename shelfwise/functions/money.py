@@ -34,4 +34,4 @@ def r(c: Column | str, digits: int = 2) -> Column:
 
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, null when den is 0 or null."""
-    return F.when(den != 0, num / den)
+    return F.try_divide(num, den)

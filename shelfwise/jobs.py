@@ -13,6 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.plans import marts, sales
 from shelfwise.plans.lake import Lake
 
 
@@ -59,3 +60,28 @@ last_purchase_cost = _table("last_purchase_cost", doc="Latest positive purchase
 effective_line_cost = _table("effective_line_cost", ["doc_id", "doc_class", "product_id", "item", "effective_cost",
                                                      "cost_source", "margin"],
                              doc="Effective unit cost and margin of every valid sale line.")
+
+rotation_avg = _job(marts.rotation_avg)
+
+payment_and_blank_labels = _job(sales.payment_and_blank_labels)
+sales_summary = _job(sales.sales_summary)
+top_products_30d = _job(sales.top_products_30d)
+sales_day = _job(sales.sales_day)
+sales_month = _job(sales.sales_month)
+top_products_all_time = _job(sales.top_products_all_time)
+sales_monthly_series = _job(sales.sales_monthly_series)
+month_to_date_compare = _job(sales.month_to_date_compare)
+month_daily_curve = _job(sales.month_daily_curve)
+run_rate_forecast = _job(sales.run_rate_forecast)
+month_movers = _job(sales.month_movers)
+cash_closure = _job(sales.cash_closure)
+payment_mix_history = _job(sales.payment_mix_history)
+hourly_peak = _job(sales.hourly_peak)
+weekday_hour_heatmap = _job(sales.weekday_hour_heatmap)
+monthly_yoy_history = _job(sales.monthly_yoy_history)
+seller_ranking = _job(sales.seller_ranking)
+seller_detail = _job(sales.seller_detail)
+cohort_matrix = _job(sales.cohort_matrix)
+cohort_detail = _job(sales.cohort_detail)
+top_customers_report = _job(sales.top_customers_report)
+recent_void_sales = _job(sales.recent_void_sales)
