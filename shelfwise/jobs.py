@@ -13,20 +13,32 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import marts, sales
+from shelfwise.plans import actions, finance, ledger, marts, products, purchases, sales
 from shelfwise.plans.lake import Lake
 
 
+_LAKES: dict = {}
+
+
+def lake_for(spark: SparkSession, base: str, as_of=None) -> Lake:
+    """The shared table graph of (session, folder, as_of): plans of cleansed
+    tables and marts are built once per session and reused by every job."""
+    key = (id(spark), base, as_of)
+    if key not in _LAKES:
+        _LAKES[key] = Lake(spark, base, as_of)
+    return _LAKES[key]
+
+
 def _job(fn):
     @wraps(fn)
     def run(spark: SparkSession, base: str, as_of=None, **params) -> DataFrame:
-        return fn(Lake(spark, base, as_of), **params)
+        return fn(lake_for(spark, base, as_of), **params)
     return run
 
 
 def _table(attr: str, columns: list[str] | None = None, doc: str = ""):
     def run(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-        df = getattr(Lake(spark, base, as_of), attr)
+        df = getattr(lake_for(spark, base, as_of), attr)
         return df.select(*columns) if columns else df
     run.__name__ = attr
     run.__doc__ = doc
@@ -85,3 +97,45 @@ cohort_matrix = _job(sales.cohort_matrix)
 cohort_detail = _job(sales.cohort_detail)
 top_customers_report = _job(sales.top_customers_report)
 recent_void_sales = _job(sales.recent_void_sales)
+
+
+
+def product_metrics(spark, base, as_of=None, window: int = 180):
+    """Core product metrics, one row per catalogue product."""
+    return products.product_metrics(lake_for(spark, base, as_of), window).select(*products.METRIC_COLUMNS)
+
+
+product_state_action = _job(products.product_state_action)
+inventory_overview = _job(products.inventory_overview)
+product_analytics_filter = _job(products.product_analytics_filter)
+abc_segmentation = _job(products.abc_segmentation)
+abc_class_members = _job(products.abc_class_members)
+zombie_products = _job(products.zombie_products)
+catalog_health = _job(products.catalog_health)
+dormant_list = _job(products.dormant_list)
+inventory_actions = _job(products.inventory_actions)
+purchase_plan = _job(products.purchase_plan)
+recommendations = _job(products.recommendations)
+inventory_summary = _job(products.inventory_summary)
+inventory_detail_search = _job(products.inventory_detail_search)
+product_detail_timeline = _job(products.product_detail_timeline)
+product_movements = _job(products.product_movements)
+product_period_analysis = _job(products.product_period_analysis)
+stock_by_product_warehouse = _job(products.stock_by_product_warehouse)
+stockout_alert_list = _job(products.stockout_alert_list)
+product_text_search = _job(products.product_text_search)
+
+supplier_concentration = _job(purchases.supplier_concentration)
+purchases_monthly_report = _job(purchases.purchases_monthly_report)
+purchases_by_supplier = _job(purchases.purchases_by_supplier)
+purchases_day_nested = _job(purchases.purchases_day_nested)
+supplier_documents = _job(purchases.supplier_documents)
+expense_proration = _job(finance.expense_proration)
+copy_expenses = _job(finance.copy_expenses)
+daily_balance = _job(finance.daily_balance)
+lot_ledger_fold = _job(ledger.lot_ledger_fold)
+expiry_alerts = _job(ledger.expiry_alerts)
+lot_list = _job(ledger.lot_list)
+action_log_first_write = _job(actions.action_log_first_write)
+action_payload_items = _job(actions.action_payload_items)
+action_log_monthly_layout = _job(actions.action_log_monthly_layout)
