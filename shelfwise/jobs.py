@@ -13,7 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, finance, ledger, marts, products, purchases, sales
+from shelfwise.plans import actions, finance, forecast, ledger, marts, products, purchases, quality, sales
 from shelfwise.plans.lake import Lake
 
 
@@ -139,3 +139,36 @@ lot_list = _job(ledger.lot_list)
 action_log_first_write = _job(actions.action_log_first_write)
 action_payload_items = _job(actions.action_payload_items)
 action_log_monthly_layout = _job(actions.action_log_monthly_layout)
+
+silver_quality_gate = _job(quality.silver_quality_gate)
+gold_quality_gate = _job(quality.gold_quality_gate)
+raw_clean_reconciliation = _job(quality.raw_clean_reconciliation)
+monthly_reconciliation = _job(quality.monthly_reconciliation)
+mart_line_coherence = _job(quality.mart_line_coherence)
+last_month_reconciliation = _job(quality.last_month_reconciliation)
+column_profile = _job(quality.column_profile)
+schema_drift = _job(quality.schema_drift)
+freshness_status = _job(quality.freshness_status)
+data_status = _job(quality.data_status)
+stock_discrepancy_report = _job(quality.stock_discrepancy_report)
+seller_coverage = _job(quality.seller_coverage)
+chunk_coverage_audit = _job(quality.chunk_coverage_audit)
+layer_row_counts = _job(quality.layer_row_counts)
+required_schema_check = _job(quality.required_schema_check)
+table_catalog = _job(quality.table_catalog)
+
+forecast_drift_monitor = _job(forecast.forecast_drift_monitor)
+category_drift = _job(forecast.category_drift)
+forecast_summary_30d = _job(forecast.forecast_summary_30d)
+drift_alert_summary = _job(forecast.drift_alert_summary)
+forecast_explain_inputs = _job(forecast.forecast_explain_inputs)
+forecast_error_report = _job(forecast.forecast_error_report)
+demand_eligibility_profile = _job(forecast.demand_eligibility_profile)
+walk_forward_backtest = _job(forecast.walk_forward_backtest)
+model_selection = _job(forecast.model_selection)
+forecast_lookup = _job(forecast.forecast_lookup)
+forecast_sanity = _job(forecast.forecast_sanity)
+abc_history_append = _job(forecast.abc_history_append)
+alert_history_append = _job(forecast.alert_history_append)
+forecast_archive = _job(forecast.forecast_archive)
+per_product_seasonal_forecast = _job(forecast.per_product_seasonal_forecast)
