@@ -13,7 +13,9 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, finance, forecast, ledger, marts, products, purchases, quality, sales
+from shelfwise.plans import actions, finance, forecast, ledger, marts, products, purchases, quality, rebuild, sales
+from shelfwise.sources import landing
+from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
 
 
@@ -172,3 +174,14 @@ abc_history_append = _job(forecast.abc_history_append)
 alert_history_append = _job(forecast.alert_history_append)
 forecast_archive = _job(forecast.forecast_archive)
 per_product_seasonal_forecast = _job(forecast.per_product_seasonal_forecast)
+
+nightly_rebuild = _job(rebuild.nightly_rebuild)
+export_marts = _job(rebuild.export_marts)
+reverse_raw_mapping = _job(rebuild.reverse_raw_mapping)
+raw_extract_landing = _job(landing.raw_extract_landing)
+manifest_count_check = _job(landing.manifest_count_check)
+json_export_load = _job(landing.json_export_load)
+
+incremental_sales_capture = _job(capture.incremental_sales_capture)
+hourly_sales_stream = _job(capture.hourly_sales_stream)
+sales_lines_capture_stream = _job(capture.sales_lines_capture_stream)
