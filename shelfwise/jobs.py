@@ -13,7 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, finance, forecast, ledger, marts, products, purchases, quality, rebuild, sales
+from shelfwise.plans import actions, finance, forecast, ledger, marts, ml, products, purchases, quality, rebuild, sales
 from shelfwise.sources import landing
 from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
@@ -185,3 +185,9 @@ json_export_load = _job(landing.json_export_load)
 incremental_sales_capture = _job(capture.incremental_sales_capture)
 hourly_sales_stream = _job(capture.hourly_sales_stream)
 sales_lines_capture_stream = _job(capture.sales_lines_capture_stream)
+
+stockout_training_set = _job(ml.stockout_training_set)
+stockout_classifier = _job(ml.stockout_classifier)
+weekly_walk_forward_classifier = _job(ml.weekly_walk_forward_classifier)
+stockout_alert_scoring = _job(ml.stockout_alert_scoring)
+recursive_demand_forecast = _job(ml.recursive_demand_forecast)
