@@ -13,7 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, finance, forecast, ledger, marts, ml, products, purchases, quality, rebuild, sales
+from shelfwise.plans import actions, briefing, finance, forecast, ledger, marts, ml, products, purchases, quality, rebuild, sales, search
 from shelfwise.sources import landing
 from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
@@ -191,3 +191,14 @@ stockout_classifier = _job(ml.stockout_classifier)
 weekly_walk_forward_classifier = _job(ml.weekly_walk_forward_classifier)
 stockout_alert_scoring = _job(ml.stockout_alert_scoring)
 recursive_demand_forecast = _job(ml.recursive_demand_forecast)
+
+keyword_expansion = _job(search.keyword_expansion)
+embedding_refresh = _job(search.embedding_refresh)
+hybrid_product_search = _job(search.hybrid_product_search)
+
+daily_briefing_context = _job(briefing.daily_briefing_context)
+kpi_tools = _job(briefing.kpi_tools)
+executive_tiles = _job(briefing.executive_tiles)
+unsupported_numbers = _job(briefing.unsupported_numbers)
+day_detail = _job(briefing.day_detail)
+day_invoices_nested = _job(briefing.day_invoices_nested)
