@@ -22,6 +22,11 @@ from shelfwise.plans.lake import Lake
 _LAKES: dict = {}
 
 
+def reset() -> None:
+    """Forget the shared table graphs (their plans and materialised parts)."""
+    _LAKES.clear()
+
+
 def lake_for(spark: SparkSession, base: str, as_of=None) -> Lake:
     """The shared table graph of (session, folder, as_of): plans of cleansed
     tables and marts are built once per session and reused by every job."""
@@ -104,7 +109,9 @@ recent_void_sales = _job(sales.recent_void_sales)
 
 def product_metrics(spark, base, as_of=None, window: int = 180):
     """Core product metrics, one row per catalogue product."""
-    return products.product_metrics(lake_for(spark, base, as_of), window).select(*products.METRIC_COLUMNS)
+    lake = lake_for(spark, base, as_of)
+    pm = lake.product_engine if window == 180 else products.product_metrics(lake, window)
+    return pm.select(*products.METRIC_COLUMNS)
 
 
 product_state_action = _job(products.product_state_action)

@@ -185,11 +185,7 @@ class Lake:
         return self.valid_lines.groupBy("product_id").agg(F.max("business_date").alias("last_sale"))
 
     @cached_property
-    def product_metrics(self) -> DataFrame:
+    def product_engine(self) -> DataFrame:
+        """Product metrics with state and action, materialised once."""
         from shelfwise.plans import products
-        return self._pick("product_metrics", lambda: products.product_metrics(self))
-
-    @cached_property
-    def product_state(self) -> DataFrame:
-        from shelfwise.plans import products
-        return self._pick("product_state_action", lambda: products.product_state_action(self))
+        return self._pick("product_engine", lambda: products.product_engine(self))

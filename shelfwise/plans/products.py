@@ -86,9 +86,8 @@ STATE_ACTIONS = {
 }
 
 
-def product_state_action(lake, window: int = 180) -> DataFrame:
-    """Health state of every product (first matching rule) and its action."""
-    pm = lake.product_metrics
+def with_state(lake, pm: DataFrame, window: int = 180) -> DataFrame:
+    """Add is_service, state (first matching rule) and action to metrics."""
     ever_bought = lake.valid_purchase_lines.select("product_id").distinct().withColumn("_bought", F.lit(True))
     ever_sold = lake.valid_lines.groupBy("product_id").agg(dsum("qty").alias("_sold_all"))
     m = pm.join(ever_bought, "product_id", "left").join(ever_sold, "product_id", "left")
@@ -105,28 +104,47 @@ def product_state_action(lake, window: int = 180) -> DataFrame:
              .when(units > 0, "saludable")
              .otherwise("sin_movimiento"))
     actions = F.create_map(*[F.lit(x) for kv in STATE_ACTIONS.items() for x in kv])
-    out = m.select("product_id", is_service.alias("is_service"), state.alias("state"))
-    return out.withColumn("action", actions[F.col("state")])
+    m = m.withColumn("is_service", is_service).withColumn("state", state).drop("_bought", "_sold_all")
+    return m.withColumn("action", actions[F.col("state")])
+
+
+def product_engine(lake, window: int = 180) -> DataFrame:
+    """Metrics and state of every product, materialised once.
+
+    The engine is one row per catalogue product and is read by several
+    branches of the decision queries (overview figures, curve, lists), so it
+    is checkpointed to the cluster's checkpoint folder: every branch reads the
+    stored rows instead of recomputing the joins over all sales lines."""
+    from shelfwise.session import checkpoint_dir
+    checkpoint_dir(lake.spark)
+    return with_state(lake, product_metrics(lake, window), window).checkpoint()
+
+
+def product_state_action(lake) -> DataFrame:
+    """Health state of every product (first matching rule) and its action."""
+    return lake.product_engine.select("product_id", "is_service", "state", "action")
 
 
 def inventory_overview(lake) -> DataFrame:
     """KPIs, products covering 50% / 80% of revenue and a 40-point Pareto curve."""
-    pm = lake.product_metrics
-    ranked = pm.filter(F.col("rank_rev").isNotNull())
-    n = ranked.agg(F.count(F.lit(1))).scalar()
+    pm = lake.product_engine
+    # Every figure in one aggregation pass, read back as one scalar struct.
+    ranked = F.col("rank_rev").isNotNull()
+    k = pm.agg(F.struct(
+        F.count(F.when(ranked, 1)).alias("n"),
+        F.min(F.when(ranked & (F.col("cum_share") >= 0.5), F.col("rank_rev"))).alias("s50"),
+        F.min(F.when(ranked & (F.col("cum_share") >= 0.8), F.col("rank_rev"))).alias("s80"),
+        F.round(F.sum(F.col("inventory_value").cast("decimal(18,2)")), 2).cast("double").alias("value"),
+        F.count(F.when(F.col("state").isin("agotado", "quiebre") & ~F.col("is_service"), 1)).alias("stockouts"),
+        F.count(F.when(F.col("state") == "sobrestock", 1)).alias("over"))).scalar()
+    n = k["n"]
     step = F.greatest(F.floor(n / 40), F.lit(1))
-    skus_50 = ranked.filter(F.col("cum_share") >= 0.5).agg(F.min("rank_rev")).scalar()
-    skus_80 = ranked.filter(F.col("cum_share") >= 0.8).agg(F.min("rank_rev")).scalar()
-    total_value = pm.agg(F.round(F.sum(F.col("inventory_value").cast("decimal(18,2)")), 2)).scalar()
-    st = lake.product_state
-    stockouts = st.filter(F.col("state").isin("agotado", "quiebre") & ~F.col("is_service")).agg(F.count(F.lit(1))).scalar()
-    over = st.filter(F.col("state") == "sobrestock").agg(F.count(F.lit(1))).scalar()
-    pts = ranked.filter((F.col("rank_rev") % step == 0) | (F.col("rank_rev") == n))
+    pts = pm.filter(ranked & ((F.col("rank_rev") % step == 0) | (F.col("rank_rev") == n)))
     return pts.select("rank_rev", F.round(F.col("cum_share") * 100, 2).alias("cum_pct"),
                       F.round(F.col("rank_rev") / n * 100, 2).alias("sku_pct"),
-                      skus_50.cast("int").alias("skus_50"), skus_80.cast("int").alias("skus_80"),
-                      total_value.cast("double").alias("total_value"),
-                      stockouts.alias("stockout_count"), over.alias("overstock_count"))
+                      k["s50"].cast("int").alias("skus_50"), k["s80"].cast("int").alias("skus_80"),
+                      k["value"].alias("total_value"), k["stockouts"].alias("stockout_count"),
+                      k["over"].alias("overstock_count"))
 
 
 def preset_filter(name: str) -> F.Column:
@@ -147,8 +165,7 @@ def product_analytics_filter(lake, q: str | None = None, abc: str | None = None,
                "rank_rev", "pct_revenue", "product_id", "product_name"}
     if sort not in allowed:
         raise ValueError(f"unknown sort column {sort!r}")
-    m = (lake.product_metrics.join(lake.product_state, "product_id")
-         .join(lake.dim_product.select("product_id", "product_name"), "product_id", "left"))
+    m = lake.product_engine.join(lake.dim_product.select("product_id", "product_name"), "product_id", "left")
     if q:
         m = m.filter(contains_ci("product_id", q.strip()) | contains_ci("product_name", q.strip()))
     if abc:

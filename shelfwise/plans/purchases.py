@@ -42,10 +42,12 @@ def supplier_concentration(lake, d0=None, d1=None) -> DataFrame:
                            cum_col="_cum", total_col="_grand")
     share = F.col("_t").cast("double") / F.col("_grand").cast("double")
     ranked = ranked.withColumn("share", share)
-    hhi = ranked.agg(F.round(F.sum(F.pow(F.col("share") * 100, 2)), 1)).scalar()
-
-    def top(k):
-        return ranked.filter(F.col("_rank") <= k).agg(F.round(F.sum("share") * 100, 2)).scalar()
+    # HHI and top-N shares in one aggregation, read back as one scalar struct.
+    topk = lambda k: F.round(F.sum(F.when(F.col("_rank") <= k, F.col("share"))) * 100, 2)
+    agg = ranked.agg(F.struct(F.round(F.sum(F.pow(F.col("share") * 100, 2)), 1).alias("hhi"),
+                              topk(1).alias("t1"), topk(3).alias("t3"), topk(5).alias("t5"))).scalar()
+    hhi = agg["hhi"]
+    top = {1: agg["t1"], 3: agg["t3"], 5: agg["t5"]}.get
 
     gap = F.when(F.col("_days") > 1, F.round(F.datediff("last_purchase", "first_purchase") / (F.col("_days") - 1), 1))
     return ranked.select(
