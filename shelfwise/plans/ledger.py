@@ -5,8 +5,9 @@ the first request wins, later copies with the same fingerprint are replays
 and copies with another fingerprint are conflicts. Zero deltas are rejected
 up front. What remains is an ordered fold per lot -- a request is rejected
 when it would drive the balance below zero, which changes every later
-balance -- so it runs as a grouped pandas function over each lot's requests
-(a lot's requests are a handful; lots are spread over all tasks).
+balance -- so the requests are repartitioned by lot, sorted within each
+partition, and folded by one pandas function per partition (a lot's requests
+are contiguous; the running balance is carried across Arrow batches).
 """
 
 from __future__ import annotations
@@ -20,19 +21,21 @@ from shelfwise.plans.params import as_date
 FOLD_SCHEMA = "request_id long, lot_id string, accepted boolean, reason string, balance_milli long"
 
 
-def _fold_lot(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one lot's requests in order; quantities in thousandths."""
-    rows = rows.sort_values(["created_at", "request_id"])
-    balance = 0
-    out = []
-    for rid, lot, kind, delta in zip(rows["request_id"], rows["lot_id"], rows["movement_type"], rows["delta_milli"]):
-        new = int(delta) if kind == "correction" else balance + int(delta)
-        if new < 0:
-            out.append((rid, lot, False, "negative_balance", balance))
-        else:
-            balance = new
-            out.append((rid, lot, True, None, balance))
-    return pd.DataFrame(out, columns=["request_id", "lot_id", "accepted", "reason", "balance_milli"])
+def _fold_partition(batches):
+    """Fold sorted requests lot by lot; quantities in thousandths."""
+    lot, balance = None, 0
+    for pdf in batches:
+        out = []
+        for rid, lid, kind, delta in zip(pdf["request_id"], pdf["lot_id"], pdf["movement_type"], pdf["delta_milli"]):
+            if lid != lot:
+                lot, balance = lid, 0
+            new = int(delta) if kind == "correction" else balance + int(delta)
+            if new < 0:
+                out.append((rid, lid, False, "negative_balance", balance))
+            else:
+                balance = new
+                out.append((rid, lid, True, None, balance))
+        yield pd.DataFrame(out, columns=["request_id", "lot_id", "accepted", "reason", "balance_milli"])
 
 
 def classify_requests(lake) -> DataFrame:
@@ -51,7 +54,8 @@ def classify_requests(lake) -> DataFrame:
     live = (r.filter(F.col("pre").isNull())
             .select("request_id", "lot_id", "movement_type", "created_at",
                     (F.col("quantity_delta") * 1000).cast("long").alias("delta_milli")))
-    folded = live.groupBy("lot_id").applyInPandas(_fold_lot, FOLD_SCHEMA)
+    folded = (live.repartition("lot_id").sortWithinPartitions("lot_id", "created_at", "request_id")
+              .mapInPandas(_fold_partition, FOLD_SCHEMA))
     decided = r.filter(F.col("pre").isNotNull()).select(
         "request_id", "lot_id", F.lit(False).alias("accepted"), F.col("pre").alias("reason"),
         F.lit(None).cast("long").alias("balance_milli"))
