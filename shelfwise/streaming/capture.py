@@ -99,14 +99,20 @@ class HeaderCapture:
         after = current_headers(self.spark, self.state, self.as_of).join(latest.select(*silver.DOC_KEY),
                                                                            silver.DOC_KEY, "left_semi")
         dates = after.select("business_date")
-        hours = after.select(F.date_trunc("hour", "doc_ts").alias("window_start"))
+        days = after.select(F.to_date("doc_ts").alias("hour_day"))
         if before is not None:
             dates = dates.unionByName(before.select(F.to_date("doc_ts").alias("business_date")))
-            hours = hours.unionByName(before.select(F.date_trunc("hour", "doc_ts").alias("window_start")))
-        dates, hours = dates.distinct().checkpoint(), hours.distinct().checkpoint()
+            days = days.unionByName(before.select(F.to_date("doc_ts").alias("hour_day")))
+        dates, days = dates.distinct().checkpoint(), days.distinct().checkpoint()
         headers = current_headers(self.spark, self.state, self.as_of)
-        hourly = hourly_sales(headers.join(hours, F.date_trunc("hour", headers.doc_ts) == hours.window_start, "left_semi"))
-        (hourly.withColumn("hour_day", F.to_date("window_start")).write.mode("overwrite")
+        # Whole touched days are recomputed; a marker row per touched day makes
+        # a day that lost all its sales replace its old rows too.
+        touched = headers.withColumn("hour_day", F.to_date("doc_ts")).join(days, "hour_day", "left_semi")
+        hourly = hourly_sales(touched).withColumn("hour_day", F.to_date("window_start"))
+        marker = days.select(F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(0).cast("bigint").alias("docs"),
+                             F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("double").alias("avg_ticket"),
+                             "hour_day")
+        (hourly.unionByName(marker).repartition("hour_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("hour_day").parquet(f"{self.out}/hourly_sales"))
         if self.lines is not None:
             self._refresh_daily(headers, dates)
@@ -125,10 +131,25 @@ class HeaderCapture:
                .agg(r(F.coalesce(dsum("qty"), F.lit(0))).alias("qty"),
                     r(F.coalesce(dsum(line_revenue()), F.lit(0))).alias("revenue"),
                     F.count_distinct("doc_id", "doc_class").alias("docs")))
-        (agg.repartition("business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        marker = dates.select("business_date", F.lit(None).cast("string").alias("product_id"),
+                              F.lit(None).cast("string").alias("warehouse_id"), F.lit(None).cast("double").alias("qty"),
+                              F.lit(None).cast("double").alias("revenue"), F.lit(0).cast("bigint").alias("docs"))
+        (agg.unionByName(marker).repartition("business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("business_date").parquet(f"{self.out}/daily_sales_sku"))
 
 
+def read_hourly(out: str, spark: SparkSession) -> DataFrame:
+    """The hourly sales table maintained by the header capture."""
+    return spark.read.parquet(f"{out}/hourly_sales").filter(F.col("docs") > 0).select(
+        "window_start", "docs", "revenue", "avg_ticket")
+
+
+def read_daily(out: str, spark: SparkSession) -> DataFrame:
+    """The daily sales mart maintained by the header capture."""
+    return spark.read.parquet(f"{out}/daily_sales_sku").filter(F.col("docs") > 0).select(
+        "business_date", "product_id", "warehouse_id", "qty", "revenue", "docs")
+
+
 class LineCapture:
     """foreachBatch handler of the invoice line stream."""
 
@@ -178,7 +199,7 @@ def hourly_sales_stream(lake, out: str | None = None) -> DataFrame:
     stage_extracts(raw, f"{out}/inbox_headers")
     handler = HeaderCapture(spark, out, lake.as_of)
     run_stream(spark, f"{out}/inbox_headers", _staged_schema(raw), handler, f"{out}/_chk_headers")
-    return spark.read.parquet(f"{out}/hourly_sales").select("window_start", "docs", "revenue", "avg_ticket")
+    return read_hourly(out, spark)
 
 
 def sales_lines_capture_stream(lake, out: str | None = None) -> DataFrame:
