@@ -1,9 +1,10 @@
-"""Latest row per key as a hash aggregate.
+"""Latest row per key as an aggregate.
 
-``ROW_NUMBER() OVER (PARTITION BY key ORDER BY ...) = 1`` needs a full
-shuffle and a sort of every row. ``max_by`` over a struct is an ordinary
-aggregate: it is pre-aggregated in every map task (so a key holding a third
-of the rows is collapsed before the shuffle) and needs no sort.
+``ROW_NUMBER() OVER (PARTITION BY key ORDER BY ...) = 1`` shuffles every row
+and ranks whole groups in one task. ``max_by`` over a struct is an ordinary
+aggregate with a partial step in every map task, so repeated versions -- and
+a key holding a third of the rows -- are collapsed before the shuffle. (Its
+buffer is not fixed-width, so Spark runs it as a sort-based aggregate.)
 """
 
 from __future__ import annotations
