@@ -113,7 +113,9 @@ def lot_list(lake, tenant: str | None = None, product_id: str | None = None, exp
         l = l.filter(F.col("expires_on") <= as_date(expires_before))
     if status != "all":
         l = l.filter(F.col("status") == status)
-    from pyspark.sql import Window
-    w = Window.partitionBy("tenant").orderBy(F.col("expires_on").asc_nulls_last(), "lot_id")
-    return l.select(F.row_number().over(w).cast("int").alias("position"), "lot_id", "product_id", "lot_code",
-                    "expires_on", "remaining", "status")
+    from shelfwise.operators import running_total
+    # One tenant may hold most lots: positions come from range-partitioned ranks.
+    ranked = running_total(l.withColumn("_one", F.lit(1)), "_one",
+                           [F.col("expires_on").asc_nulls_last(), F.col("lot_id").asc()], partition=["tenant"],
+                           rank_col="position", cum_col="_c")
+    return ranked.select("position", "lot_id", "product_id", "lot_code", "expires_on", "remaining", "status")

@@ -450,10 +450,10 @@ def stockout_alert_list(lake, urgency: str | None = None) -> DataFrame:
     if urgency:
         a = a.filter(F.col("urgency") == urgency)
     rank = F.create_map(*[F.lit(x) for kv in URGENCY_ORDER.items() for x in kv])[F.col("urgency")]
-    w = Window.orderBy(rank, "days_to_stockout", "product_id")
-    # Alerts are bounded by the products at risk; the ordering is one small sort.
-    return a.select(F.row_number().over(w).cast("int").alias("position"), "product_id", "urgency",
-                    "days_to_stockout", "stock")
+    a = a.withColumn("_u", rank).withColumn("_one", F.lit(1))
+    ranked = running_total(a, "_one", [F.col("_u").asc(), F.col("days_to_stockout").asc(), F.col("product_id").asc()],
+                           rank_col="position", cum_col="_c")
+    return ranked.select("position", "product_id", "urgency", "days_to_stockout", "stock")
 
 
 def product_text_search(lake, q: str = "", page_no: int = 0, page_size: int = 50) -> DataFrame:
