@@ -40,6 +40,11 @@ class Lake:
             self._raw[name] = read_raw(self.spark, self.base, name)
         return self._raw[name]
 
+    @property
+    def given_tables(self) -> dict[str, DataFrame]:
+        """Tables this Lake was given instead of reading or building them."""
+        return dict(self._given)
+
     @property
     def as_of_col(self) -> Column:
         return F.lit(self.as_of)

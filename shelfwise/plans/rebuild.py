@@ -49,8 +49,9 @@ def write_table(df: DataFrame, path: str, partition: str | None = None) -> None:
 
 
 def read_table(spark, path: str, like: DataFrame) -> DataFrame:
-    """Read a written table back in its original column order."""
-    return spark.read.parquet(path).select(*like.columns)
+    """Read a written table back with its known schema and column order (no
+    schema inference; an empty table reads as empty)."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def _stats(spark, name: str, layer: str, df: DataFrame) -> DataFrame:
@@ -73,13 +74,16 @@ def nightly_rebuild(lake: Lake, out: str | None = None, enforce_gold: bool = Fal
         df = table_of(lake, name)
         write_table(df, f"{out}/{name}", PARTITIONS.get(name))
         written[name] = read_table(spark, f"{out}/{name}", df)
-    built = Lake(spark, lake.base, lake.as_of, tables={k: v for k, v in written.items() if k != "dim_calendar"})
+    given = lake.given_tables
+    built = Lake(spark, lake.base, lake.as_of,
+                 tables={**given, **{k: v for k, v in written.items() if k != "dim_calendar"}})
     quality.enforce_gate(quality.silver_quality_gate(built), f"{out}/_quality_runs")
     for name in GOLD_TABLES:
         df = table_of(built, name)
         write_table(df, f"{out}/{name}", PARTITIONS.get(name))
         written[name] = read_table(spark, f"{out}/{name}", df)
-    gold_built = Lake(spark, lake.base, lake.as_of, tables={k: v for k, v in written.items() if k != "dim_calendar"})
+    gold_built = Lake(spark, lake.base, lake.as_of,
+                      tables={**given, **{k: v for k, v in written.items() if k != "dim_calendar"}})
     gold = quality.gold_quality_gate(gold_built)
     if enforce_gold:
         quality.enforce_gate(gold, f"{out}/_quality_runs")
