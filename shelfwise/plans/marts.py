@@ -70,11 +70,14 @@ def current_stock_flow(lake) -> DataFrame:
                     r(zero(F.col("_p")) - zero(F.col("_s"))).alias("stock"))
 
 
-def abc_monthly(lake, a: float = 0.80, b: float = 0.95) -> DataFrame:
-    """Monthly Pareto classes of products by revenue (A <= a, B <= b, else C)."""
-    mp = (lake.valid_lines.groupBy(month_of("business_date").alias("month"), "product_id")
-          .agg(F.round(dsum(line_revenue()), 2).alias("rev"))
-          .filter(F.col("rev") > 0))
+def _month_revenue(lake) -> DataFrame:
+    """Revenue per (month, product), positive ones only."""
+    return (lake.valid_lines.groupBy(month_of("business_date").alias("month"), "product_id")
+            .agg(F.round(dsum(line_revenue()), 2).alias("rev"))
+            .filter(F.col("rev") > 0))
+
+
+def _classify(mp: DataFrame, a: float, b: float) -> DataFrame:
     ranked = running_total(mp, "rev", [F.col("rev").desc(), F.col("product_id").asc()],
                            partition=["month"], rank_col="rank_rev", cum_col="cum_rev",
                            total_col="month_total")
@@ -85,11 +88,25 @@ def abc_monthly(lake, a: float = 0.80, b: float = 0.95) -> DataFrame:
         F.when(cum_pct <= a, "A").when(cum_pct <= b, "B").otherwise("C").alias("abc"))
 
 
-def latest_abc(lake) -> DataFrame:
-    """Classes of the latest month of abc_monthly at or before as_of."""
-    abc = lake.abc_monthly
-    last = abc.filter(F.col("month") <= lake.as_of_col).agg(F.max("month")).scalar()
-    return abc.filter(F.col("month") == last).select("product_id", "abc", "month", "revenue")
+def abc_monthly(lake, a: float = 0.80, b: float = 0.95) -> DataFrame:
+    """Monthly Pareto classes of products by revenue (A <= a, B <= b, else C)."""
+    return _classify(_month_revenue(lake), a, b)
+
+
+def latest_abc(lake, a: float = 0.80, b: float = 0.95) -> DataFrame:
+    """Classes of the latest month of abc_monthly at or before as_of.
+
+    The latest month with positive revenue is found first, and only that
+    month's products are ranked (equal to abc_monthly filtered to it)."""
+    if "abc_monthly" in lake.given_tables:
+        abc = lake.given_tables["abc_monthly"]
+        last = abc.filter(F.col("month") <= lake.as_of_col).agg(F.max("month")).scalar()
+        return abc.filter(F.col("month") == last).select("product_id", "abc", "month", "revenue")
+    mp = _month_revenue(lake).filter(F.col("month") <= lake.as_of_col)
+    last = lake.valid_lines.filter(F.col("business_date") <= lake.as_of_col).groupBy(
+        month_of("business_date").alias("month"), "product_id").agg(
+        F.round(dsum(line_revenue()), 2).alias("rev")).filter(F.col("rev") > 0).agg(F.max("month")).scalar()
+    return _classify(mp.filter(F.col("month") == last), a, b).select("product_id", "abc", "month", "revenue")
 
 
 def customer_cohorts(lake) -> DataFrame:
