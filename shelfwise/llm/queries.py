@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm import quality_rules
+from shelfwise.llm import quality_rules, toxicity
+from shelfwise.llm.columns import remainder
+from shelfwise.llm.decontamination import find_leaks
+from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +25,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return (judged.select("doc_id", "stats.*", "rejected_by")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(_table(spark, folder, "documents")).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; documents whose id falls into the held-out fifth teach nothing."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit(documents, labels.where(remainder("doc_id", 5) != 0))
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    return (toxicity.with_toxicity(documents.select("doc_id", "text"), model, "toxicity")
+            .select("doc_id", held_out.alias("held_out"), "toxicity.*"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with these items."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens in sequences of 1024; TOKENIZER_DIR names the folder of the vocabulary."""
+    return pack_documents(_table(spark, folder, "documents"), ranks_file())
+
+
+def ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
