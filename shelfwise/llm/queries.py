@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm import quality_rules, toxicity
+from shelfwise.llm import factorisation, quality_rules, toxicity
 from shelfwise.llm.columns import remainder
 from shelfwise.llm.decontamination import find_leaks
+from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.resharding import reshard
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +55,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents moved from 12 to 16 shards of near equal bytes."""
+    return (reshard(_table(spark, folder, "documents"), 12, 16)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard"), "old_shard"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; documents whose id falls into the held-out third teach nothing."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    machine = factorisation.fit(documents, labels.where(remainder("doc_id", 3) != 1))
+    held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+    return (factorisation.score_quality(documents.select("doc_id", "text"), machine)
+            .select("doc_id", held_out.alias("held_out"), "quality.*"))
