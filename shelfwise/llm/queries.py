@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shelfwise.llm import factorisation, quality_rules, toxicity
 from shelfwise.llm.columns import remainder
 from shelfwise.llm.decontamination import find_leaks
+from shelfwise.llm.html_text import extract_pages
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.packing import pack_documents
@@ -76,3 +77,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
     return (factorisation.score_quality(documents.select("doc_id", "text"), machine)
             .select("doc_id", held_out.alias("held_out"), "quality.*"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(_table(spark, folder, "pages"))
