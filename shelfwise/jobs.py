@@ -19,21 +19,9 @@ from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
 
 
-_LAKES: dict = {}
-
-
-def reset() -> None:
-    """Forget the shared table graphs (their plans and materialised parts)."""
-    _LAKES.clear()
-
-
 def lake_for(spark: SparkSession, base: str, as_of=None) -> Lake:
-    """The shared table graph of (session, folder, as_of): plans of cleansed
-    tables and marts are built once per session and reused by every job."""
-    key = (id(spark), base, as_of)
-    if key not in _LAKES:
-        _LAKES[key] = Lake(spark, base, as_of)
-    return _LAKES[key]
+    """A new table graph for each job, so it sees the extracts as they are now."""
+    return Lake(spark, base, as_of)
 
 
 def _job(fn):

@@ -4,7 +4,9 @@ A window ``ORDER BY`` without ``PARTITION BY`` moves every row into one task.
 Here the rows are range-partitioned on the order, each range is summed, the
 per-range totals (one row per range) are turned into offsets, and the running
 total inside each range is a window partitioned by range plus its offset. The
-result equals the single-task window exactly; work is spread over all tasks.
+ranges come from a sample, and two readers of the same frame could sample
+differently, so the ranged rows are checkpointed before both branches read
+them. The result equals the single-task window exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shelfwise.session import checkpoint_dir
+
 
 def running_total(df: DataFrame, value: str, order: Sequence[Column],
                   partition: Sequence[str] = (), rank_col: str = "rank",
@@ -26,10 +30,11 @@ def running_total(df: DataFrame, value: str, order: Sequence[Column],
     in which partial sums meet. ``total_col`` adds the partition total.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = [F.col(p) for p in partition]
     ranged = (df.repartitionByRange(n, *[p.asc() for p in part], *order)
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     keys = list(partition) + ["_range"]
     per_range = ranged.groupBy(*keys).agg(F.sum(value).alias("_rsum"), F.count(F.lit(1)).alias("_rcnt"))
     prior = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

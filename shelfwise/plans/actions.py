@@ -52,4 +52,4 @@ def action_log_monthly_layout(lake) -> DataFrame:
 def write_action_log(lake, path: str) -> None:
     """Write the raw action log partitioned by month of created_at."""
     a = lake.raw("app_actions").withColumn("month", F.date_format("created_at", "yyyy-MM"))
-    a.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    a.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)

@@ -38,11 +38,11 @@ def _pct_change(a, b):
     return F.when(b != 0, F.round((a - b).cast("double") / b.cast("double") * 100, 1))
 
 
-def daily_briefing_context(lake) -> DataFrame:
-    """Last sales day KPIs against the day before and the same weekday a week
-    earlier, top 5 products, 5 most urgent alerts, dormant products that sold
-    that day and the top seller."""
-    d = lake.valid_headers.agg(F.max("business_date")).scalar()
+def daily_briefing_context(lake, day=None) -> DataFrame:
+    """KPIs of a day (default: the last sales day) against the day before and
+    the same weekday a week earlier, top 5 products, 5 most urgent alerts,
+    products that sold after more than 90 days without a sale, and the top seller."""
+    d = as_date(day, lake.valid_headers.agg(F.max("business_date")).scalar())
     rev, docs = _day_totals(lake, d)
     prev_rev, _ = _day_totals(lake, F.date_sub(d, 1))
     week_rev, _ = _day_totals(lake, F.date_sub(d, 7))
@@ -55,8 +55,8 @@ def daily_briefing_context(lake) -> DataFrame:
     al = top_n(lake.stockout_rule_alerts.filter(F.col("urgency") == "alta"), 5,
                [F.col("days_to_stockout"), F.col("product_id")])
     alerts = _items("critical_alert", al, "product_id", "days_to_stockout", "rank")
-    dorm = (lake.dormant_products.filter(~F.col("never_sold")).select("product_id").distinct()
-            .join(prods, "product_id"))
+    before = lake.valid_lines.filter(F.col("business_date") < d).groupBy("product_id").agg(F.max("business_date").alias("_last"))
+    dorm = before.filter(F.datediff(d, "_last") > 90).join(prods, "product_id")
     dormant = _items("dormant_sold_today", dorm, "product_id", "v")
     sellers = (lake.valid_headers.filter((F.col("business_date") == d) & F.col("seller_id").isNotNull())
                .groupBy("seller_id").agg(dsum("doc_total").alias("v")))
@@ -148,10 +148,15 @@ def render_briefing(context: DataFrame) -> DataFrame:
 def unsupported_numbers(lake, texts: DataFrame | None = None, context: DataFrame | None = None,
                         tolerance: float = 0.02) -> DataFrame:
     """Numbers of generated texts that match no context number within
-    ``tolerance``. The match is a band join on value buckets (the tolerance
+    ``tolerance``. By default the briefing written for the sales day before is
+    held against the latest context: what it lists is out of date. The match is a band join on value buckets (the tolerance
     wide), never a comparison of every pair."""
     ctx = context if context is not None else daily_briefing_context(lake)
-    txt = texts if texts is not None else render_briefing(ctx)
+    if texts is None:
+        days = lake.valid_headers.select("business_date")
+        before = days.filter(F.col("business_date") < days.agg(F.max("business_date")).scalar()).agg(F.max("business_date")).scalar()
+        texts = render_briefing(daily_briefing_context(lake, before))
+    txt = texts
     nums = (txt.select("text_id", F.explode(F.regexp_extract_all("text", F.lit(NUMBER_PATTERN), 0)).alias("token"))
             .withColumn("number", F.regexp_replace("token", ",", ".").cast("double")))
     known = ctx.select(F.col("value").alias("known")).filter(F.col("known").isNotNull()).distinct()

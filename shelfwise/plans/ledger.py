@@ -1,7 +1,7 @@
 """Perishable lot ledger: fold lot movement requests into balances.
 
-Idempotency is settled with Spark aggregates: per (tenant, idempotency key)
-the first request wins, later copies with the same fingerprint are replays
+A lot opens with the quantity received. Idempotency is settled with Spark
+aggregates: per (tenant, idempotency key) the first request wins, later copies with the same fingerprint are replays
 and copies with another fingerprint are conflicts. Zero deltas are rejected
 up front. What remains is an ordered fold per lot -- a request is rejected
 when it would drive the balance below zero, which changes every later
@@ -13,7 +13,7 @@ are contiguous; the running balance is carried across Arrow batches).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfwise.functions import clean_code
 from shelfwise.plans.params import as_date
@@ -22,14 +22,15 @@ FOLD_SCHEMA = "request_id long, lot_id string, accepted boolean, reason string,
 
 
 def _fold_partition(batches):
-    """Fold sorted requests lot by lot; quantities in thousandths."""
+    """Fold sorted requests lot by lot; quantities in thousandths. A receipt repeats the opening."""
     lot, balance = None, 0
     for pdf in batches:
         out = []
-        for rid, lid, kind, delta in zip(pdf["request_id"], pdf["lot_id"], pdf["movement_type"], pdf["delta_milli"]):
+        for rid, lid, kind, delta, opening in zip(pdf["request_id"], pdf["lot_id"], pdf["movement_type"],
+                                                  pdf["delta_milli"], pdf["opening_milli"]):
             if lid != lot:
-                lot, balance = lid, 0
-            new = int(delta) if kind == "correction" else balance + int(delta)
+                lot, balance = lid, int(opening)
+            new = balance if kind == "receipt" else int(delta) if kind == "correction" else balance + int(delta)
             if new < 0:
                 out.append((rid, lid, False, "negative_balance", balance))
             else:
@@ -38,6 +39,10 @@ def _fold_partition(batches):
         yield pd.DataFrame(out, columns=["request_id", "lot_id", "accepted", "reason", "balance_milli"])
 
 
+def _milli(quantity: str) -> Column:
+    return (F.coalesce(quantity, F.lit(0)) * 1000).cast("long")
+
+
 def classify_requests(lake) -> DataFrame:
     """Every request with its outcome: applied, replay or a violation
     ('key_conflict', 'zero_delta', 'negative_balance')."""
@@ -49,11 +54,12 @@ def classify_requests(lake) -> DataFrame:
     is_first = F.col("request_id") == F.col("_f.request_id")
     same_fp = F.col("request_fingerprint") == F.col("_f.request_fingerprint")
     pre = (F.when(~is_first & same_fp, "replay").when(~is_first, "key_conflict")
-           .when(F.col("quantity_delta") == 0, "zero_delta"))
+           .when(F.coalesce("quantity_delta", F.lit(0)) == 0, "zero_delta"))
     r = r.withColumn("pre", pre)
-    live = (r.filter(F.col("pre").isNull())
-            .select("request_id", "lot_id", "movement_type", "created_at",
-                    (F.col("quantity_delta") * 1000).cast("long").alias("delta_milli")))
+    opening = lake.raw("lots").select("lot_id", _milli("received_quantity").alias("opening_milli"))
+    live = (r.filter(F.col("pre").isNull()).join(opening, "lot_id", "left")
+            .select("request_id", "lot_id", "movement_type", "created_at", _milli("quantity_delta").alias("delta_milli"),
+                    F.coalesce("opening_milli", F.lit(0)).alias("opening_milli")))
     folded = (live.repartition("lot_id").sortWithinPartitions("lot_id", "created_at", "request_id")
               .mapInPandas(_fold_partition, FOLD_SCHEMA))
     decided = r.filter(F.col("pre").isNotNull()).select(
@@ -70,14 +76,14 @@ def lot_violations(lake) -> DataFrame:
 
 def lot_ledger_fold(lake) -> DataFrame:
     """Remaining quantity, applied and rejected requests and status per lot."""
-    c = classify_requests(lake)
+    c = classify_requests(lake).join(lake.raw("lot_requests").select("request_id", "created_at"), "request_id")
     per = c.groupBy("lot_id").agg(
-        F.max_by("balance_milli", F.when(F.col("accepted"), F.col("request_id"))).alias("_b"),
+        F.max_by("balance_milli", F.when(F.col("accepted"), F.struct("created_at", "request_id"))).alias("_b"),
         F.count(F.when(F.col("accepted"), 1)).alias("applied"),
         F.count(F.when(~F.col("accepted") & (F.col("reason") != "replay"), 1)).alias("rejected"))
-    lots = lake.raw("lots").select("lot_id", "tenant")
+    lots = lake.raw("lots").select("lot_id", "tenant", _milli("received_quantity").alias("_opening"))
     j = lots.join(per, "lot_id", "left")
-    remaining = (F.coalesce("_b", F.lit(0)).cast("decimal(20,0)") / 1000).cast("decimal(14,3)")
+    remaining = (F.coalesce("_b", "_opening").cast("decimal(20,0)") / 1000).cast("decimal(14,3)")
     return j.select("lot_id", "tenant", remaining.alias("remaining"), F.coalesce("applied", F.lit(0)).alias("applied"),
                     F.coalesce("rejected", F.lit(0)).alias("rejected"),
                     F.when(remaining > 0, "active").otherwise("depleted").alias("status"))

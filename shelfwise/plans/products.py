@@ -161,11 +161,9 @@ def product_analytics_filter(lake, q: str | None = None, abc: str | None = None,
                              preset: str | None = None, sort: str = "revenue_win", direction: str = "desc",
                              page_no: int = 0, page_size: int = 50) -> DataFrame:
     """Filtered, sorted and paged product metrics with named presets."""
-    allowed = {"stock", "revenue_win", "inventory_value", "units_win", "margin_win", "days_since_sale",
-               "rank_rev", "pct_revenue", "product_id", "product_name"}
-    if sort not in allowed:
-        raise ValueError(f"unknown sort column {sort!r}")
     m = lake.product_engine.join(lake.dim_product.select("product_id", "product_name"), "product_id", "left")
+    if sort not in m.columns:
+        raise ValueError(f"unknown sort column {sort!r}")
     if q:
         m = m.filter(contains_ci("product_id", q.strip()) | contains_ci("product_name", q.strip()))
     if abc:

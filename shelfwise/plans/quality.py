@@ -298,8 +298,8 @@ def data_status(lake) -> DataFrame:
 
 def stock_discrepancy_report(lake) -> DataFrame:
     """Products whose dormant-mart stock differs from the inventory stock."""
-    d = lake.dormant_products.groupBy("product_id").agg(F.sum("stock").alias("dormant_stock"))
-    inv = lake.current_stock_latest.groupBy("product_id").agg(F.sum("stock").alias("inventory_stock"))
+    d = lake.dormant_products.groupBy("product_id").agg(dsum("stock").cast("double").alias("dormant_stock"))
+    inv = lake.current_stock_latest.groupBy("product_id").agg(dsum("stock").cast("double").alias("inventory_stock"))
     j = d.join(inv, "product_id", "left")
     diff = F.col("dormant_stock") - F.coalesce(F.col("inventory_stock"), F.lit(0.0))
     return (j.filter(~F.col("dormant_stock").eqNullSafe(F.col("inventory_stock")))

@@ -39,9 +39,9 @@ def write_table(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Write a table; partitioned tables replace only the partitions present."""
     w = df
     if partition:
-        # One shuffle by the partition key: each date is written by one task
-        # as one file instead of one small file per task and date.
-        w = df.repartition(partition)
+        # One shuffle by the partition key: a small date becomes one file
+        # instead of one per task, and a large date is split over tasks.
+        w = df.hint("rebalance", partition)
         (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(path))
     else:

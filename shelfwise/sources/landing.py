@@ -33,7 +33,7 @@ def land_table(df: DataFrame, path: str, force: bool = False) -> DataFrame:
     done = None if force else landed_dates(spark, path)
     todo = df if done is None else df.join(done, "ingest_date", "left_anti")
     read_counts = todo.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("read_rows"))
-    (todo.repartition("ingest_date").write.mode("overwrite")
+    (todo.hint("rebalance", "ingest_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
     return read_counts
 

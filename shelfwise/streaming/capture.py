@@ -30,7 +30,7 @@ STATE_BUCKETS = 64
 def stage_extracts(df: DataFrame, inbox: str) -> None:
     """Split a raw table into one extract folder per ingest month, the way
     the source delivers them (used to replay history through the stream)."""
-    (df.withColumn("ingest_month", F.date_format("ingest_date", "yyyy-MM")).repartition("ingest_month")
+    (df.withColumn("ingest_month", F.date_format("ingest_date", "yyyy-MM")).hint("rebalance", "ingest_month")
      .write.mode("overwrite").partitionBy("ingest_month").parquet(inbox))
 
 

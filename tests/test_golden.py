@@ -118,6 +118,8 @@ def test_lot_ledger_semantics(spark, small_dir):
     lake = _lake(spark, small_dir, lot_requests=rows, lots=lots)
     r = ledger.lot_ledger_fold(lake).first()
     assert (r.remaining, r.applied, r.rejected, r.status) == (Decimal("3.500"), 3, 3, "active")
+    unused = _lake(spark, small_dir, lot_requests=rows[3:4], lots=[{**lots[0], "lot_id": "L2"}])
+    assert ledger.lot_ledger_fold(unused).first().remaining == Decimal("10.000")
     reasons = {v.request_id: v.reason for v in ledger.lot_violations(lake).collect()}
     assert reasons == {4: "key_conflict", 5: "zero_delta", 6: "negative_balance"}
     again = _lake(spark, small_dir, lot_requests=rows + rows, lots=lots)
@@ -155,7 +157,7 @@ def test_schema_drift_verdicts(spark, small_dir):
 
 def test_hybrid_search_equals_brute_force(spark, small_dir):
     lake = Lake(spark, small_dir, AS_OF)
-    qs = search.category_queries(lake, n=5, max_queries=3)
+    qs = search.category_queries(lake, n=5)[:3]
     got = {(r.query_id, r.rank): r.product_id for r in search.hybrid_product_search(lake, qs).collect()}
     p = lake.dim_product.filter(F.col("embedding").isNotNull()).select("product_id", "product_name", "embedding").collect()
     import numpy as np
@@ -173,12 +175,48 @@ def test_hybrid_search_equals_brute_force(spark, small_dir):
         assert [got[(qid, k)] for k in range(1, n + 1)] == want
 
 
-def test_keyword_expansion_rules(spark):
-    df = spark.createDataFrame([("FILTRO ACEITE de la BUJIA", "G1"), ("la y", None)], "name string, cat string")
-    r = df.select(search.keywords(F.col("name")).alias("k"),
-                  search.spelling_variants(search.keywords(F.col("name"))).alias("v"),
-                  search.enriched_text(F.col("name"), F.col("cat")).alias("t")).collect()
-    assert r[0].k == ["filtro", "aceite", "bujia"]
-    assert r[0].v == ["filtro", "aceite", "bujia", "bujía", "bujias", "bujías"]
-    assert r[0].t.startswith("FILTRO ACEITE de la BUJIA | categoría: G1 | filtro aceite oil filter")
-    assert r[1].k == [] and r[1].t == "la y"
+def test_keywords_come_from_the_catalogue(spark, small_dir):
+    # Made-up names: "para" is in most of them, bujia is spelled in three ways, filtro and aceite go together.
+    names = ["Filtro aceite para moto", "Filtro aceite para auto", "filtro ACEITE para camion", "Bujía para moto", "BUJIAS largas",
+             "bujia corta para taxi", "Luz para casco", "Cadena para eje", "Espejo para lado", None, "la y", "Otro filtro"] + [
+             f"pieza{i} para modelo{i}" for i in range(20)]
+    rows = [{"product_id": f"P{i:02d}", "product_name": n, "category_id": "G1"} for i, n in enumerate(names)]
+    lake = Lake(spark, small_dir, AS_OF, tables={"dim_product": spark.createDataFrame(
+        rows, "product_id string, product_name string, category_id string")})
+    got = {r.product_id: r for r in search.keyword_expansion(lake).collect()}
+    assert len(got) == len(names)
+    assert got["P00"].keywords == ["filtro", "aceite", "moto"]
+    assert got["P03"].expanded_terms == ["bujia", "bujias", "bujía", "moto"]
+    assert got["P11"].enriched_text == "Otro filtro. G1. aceite"
+    assert got["P09"].keywords == [] and got["P09"].enriched_text == "G1" and got["P10"].keywords == []
+
+
+def test_every_category_has_a_query(spark, small_dir):
+    rows = [{"product_id": f"P{i:03d}", "product_name": f"thing{i % 25} x", "category_id": f"C{i % 25}",
+             "embedding": [float(i % 25 == k) for k in range(25)]} for i in range(100)]
+    lake = Lake(spark, small_dir, AS_OF, tables={"dim_product": spark.createDataFrame(
+        rows, "product_id string, product_name string, category_id string, embedding array<float>")})
+    got = search.hybrid_product_search(lake).collect()
+    assert len({r.query_id for r in got}) == 25
+    assert all(r.product_id in {f"P{int(r.query_id[5:]) + 25 * k:03d}" for k in range(4)} for r in got if r.rank <= 4)
+
+
+def test_lots_equal_a_plain_fold(spark, small_dir):
+    lake = Lake(spark, small_dir, AS_OF)
+    lots = {r.lot_id: r.received_quantity or Decimal(0) for r in lake.raw("lots").collect()}
+    balance, counts, first = dict(lots), {k: [0, 0] for k in lots}, {}
+    for q in sorted(lake.raw("lot_requests").collect(), key=lambda q: (q.created_at, q.request_id)):
+        key = q.tenant, q.idempotency_key
+        seen = first.setdefault(key, q)
+        if seen is not q and seen.request_fingerprint == q.request_fingerprint or q.lot_id not in lots:
+            continue
+        now = balance[q.lot_id]
+        new = now if q.movement_type == "receipt" else q.quantity_delta if q.movement_type == "correction" else now + q.quantity_delta
+        bad = seen is not q or q.quantity_delta == 0 or new < 0
+        counts[q.lot_id][bad] += 1
+        balance[q.lot_id] = now if bad else new
+    got = {r.lot_id: (r.remaining, [r.applied, r.rejected]) for r in ledger.lot_ledger_fold(lake).collect()}
+    assert got == {k: (balance[k], counts[k]) for k in lots}
+    due = {r.lot_id: r.remaining for r in ledger.expiry_alerts(lake, 60).collect()}
+    assert due == {r.lot_id: balance[r.lot_id] for r in lake.raw("lots").collect()
+                   if r.expires_on and 0 <= (r.expires_on - AS_OF).days <= 60 and balance[r.lot_id] > 0}

@@ -26,6 +26,17 @@ def test_running_total_equals_single_task_window(spark):
     assert a == b
 
 
+def test_running_total_of_wide_rows_without_shuffle_reuse(spark):
+    df = spark.range(200_000).select("id", F.md5(F.col("id").cast("string")).alias("name"), F.rand(3).alias("other"),
+                                     F.pmod(F.xxhash64("id"), F.lit(5000)).cast("decimal(18,2)").alias("v")).repartition(8)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        out = running_total(df, "v", [F.col("v").desc(), F.col("id")]).select("id", "v", "rank", "name")
+        assert out.agg(F.count_distinct("rank"), F.max("rank"), F.min("rank")).first()[:] == (200_000, 200_000, 1)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_running_total_global_has_no_single_partition_exchange(spark):
     df = spark.range(1000).select(F.col("id").cast("string").alias("p"), (F.col("id") % 17).cast("decimal(18,2)").alias("v"))
     out = running_total(df, "v", [F.col("v").desc(), F.col("p")])
