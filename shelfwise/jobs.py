@@ -13,7 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, briefing, finance, forecast, ledger, marts, ml, products, purchases, quality, rebuild, sales, search
+from shelfwise.plans import actions, briefing, finance, forecast, history, ledger, marts, ml, operations, periods, products, purchases, quality, rebuild, sales, search
 from shelfwise.sources import landing
 from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
@@ -187,6 +187,18 @@ weekly_walk_forward_classifier = _job(ml.weekly_walk_forward_classifier)
 stockout_alert_scoring = _job(ml.stockout_alert_scoring)
 recursive_demand_forecast = _job(ml.recursive_demand_forecast)
 
+abc_class_migration = _job(history.abc_class_migration)
+dormancy_spells = _job(history.dormancy_spells)
+stock_month_history = _job(history.stock_month_history)
+dormant_history_append = _job(forecast.dormant_history_append)
+trading_calendar = _job(periods.trading_calendar)
+purchases_daily_series = _job(periods.purchases_daily_series)
+month_detail = _job(periods.month_detail)
+category_performance = _job(periods.category_performance)
+alert_follow_up = _job(operations.alert_follow_up)
+usage_cost_rollup = _job(operations.usage_cost_rollup)
+run_ledger_summary = _job(operations.run_ledger_summary)
+
 keyword_expansion = _job(search.keyword_expansion)
 embedding_refresh = _job(search.embedding_refresh)
 hybrid_product_search = _job(search.hybrid_product_search)

@@ -10,9 +10,11 @@ leaves the same tables.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.defaults import MIN_BUSINESS_DATE
 from shelfwise.plans import quality, silver
@@ -62,14 +64,20 @@ def _stats(spark, name: str, layer: str, df: DataFrame) -> DataFrame:
                     F.when(F.col("row_count") == 0, "empty").otherwise("ok").alias("status"))
 
 
-def nightly_rebuild(lake: Lake, out: str | None = None, enforce_gold: bool = False) -> DataFrame:
+def nightly_rebuild(lake: Lake, out: str | None = None, enforce_gold: bool = True) -> DataFrame:
     """Raw extracts -> cleansed tables -> silver gate -> marts -> gold gate,
     written under ``out``; returns one statistics row per written table (also
     appended to ``out/_run_ledger``)."""
-    from shelfwise.session import scratch_dir
+    from shelfwise.session import checkpoint_dir, scratch_dir
     spark = lake.spark
+    checkpoint_dir(spark)
     out = out or scratch_dir(spark, "nightly")
     written: dict[str, DataFrame] = {}
+    try:  # vectors that the embedding job filled stay with their products
+        kept = spark.read.parquet(f"{out}/dim_product").select("product_id", "embedding").checkpoint()
+        lake = Lake(spark, lake.base, lake.as_of, tables={**lake.given_tables, "prev_dim_product": kept})
+    except AnalysisException:
+        pass  # the first run into this folder
     for name in SILVER_TABLES:
         df = table_of(lake, name)
         write_table(df, f"{out}/{name}", PARTITIONS.get(name))
@@ -91,8 +99,9 @@ def nightly_rebuild(lake: Lake, out: str | None = None, enforce_gold: bool = Fal
         gold.write.mode("append").parquet(f"{out}/_quality_runs")
     stats = reduce(DataFrame.unionByName, [
         _stats(spark, n, "silver" if n in SILVER_TABLES else "gold", df) for n, df in written.items()])
-    stats.write.mode("append").parquet(f"{out}/_run_ledger")
-    return spark.read.parquet(f"{out}/_run_ledger").filter(F.col("table_name").isin(list(written)))
+    run = uuid.uuid4().hex
+    stats.withColumn("run_id", F.lit(run)).write.mode("append").parquet(f"{out}/_run_ledger")
+    return spark.read.parquet(f"{out}/_run_ledger").filter(F.col("run_id") == run).drop("run_id")
 
 
 def built_lake(spark, base: str, out: str, as_of=None) -> Lake:

@@ -178,11 +178,21 @@ def default_warehouse_id(warehouses: DataFrame):
     return warehouses.filter("is_resolved_default").select("warehouse_id").scalar()
 
 
+# National holidays by year, as month and day.
+HOLIDAYS = {
+    2024: "0101 0108 0325 0328 0329 0501 0513 0603 0619 0701 0720 0807 0815 1014 1101 1111 1208 1225",
+    2025: "0101 0113 0324 0417 0418 0501 0602 0623 0630 0720 0807 0818 1013 1103 1117 1208 1225",
+    2026: "0101 0112 0323 0402 0403 0501 0608 0615 0629 0720 0807 0817 1012 1102 1116 1208 1225",
+}
+
+
 def dim_calendar(spark, start, end) -> DataFrame:
-    """Day calendar from ``start`` to ``end`` with calendar parts."""
+    """Day calendar from ``start`` to ``end`` with calendar parts and holidays."""
+    holidays = [f"{year}{day}" for year, days in HOLIDAYS.items() for day in days.split()]
     d = F.col("d")
     return (spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
             .select(d.alias("business_date"), F.year(d).alias("year"), F.quarter(d).alias("quarter"),
                     F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
                     (F.weekday(d) + 1).alias("dow"), F.date_format(d, "MMMM").alias("month_name"),
-                    F.date_format(d, "EEEE").alias("day_name"), (F.weekday(d) >= 5).alias("is_weekend")))
+                    F.date_format(d, "EEEE").alias("day_name"), (F.weekday(d) >= 5).alias("is_weekend"),
+                    F.date_format(d, "yyyyMMdd").isin(holidays).alias("is_holiday")))
