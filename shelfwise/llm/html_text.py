@@ -188,8 +188,27 @@ def _tree(depth: list[int], label: list[int], path: list[int], text: list[int])
 _OUTLINE = "depth array<bigint>, label array<bigint>, path array<bigint>, text array<bigint>"
 
 
-def learn_wrappers(pages: DataFrame, pages_needed: int = 3) -> DataFrame:
-    """Columns host and template: the text blocks that are the same on the host's pages.
+def large_hosts(pages: DataFrame) -> DataFrame:
+    """Hosts with over a thousandth of all pages: fewer than a thousand, however many pages there are."""
+    total = pages.agg(F.count("*")).scalar()
+    return pages.where("host is not null").groupBy("host").count().where(1000 * F.col("count") > total).select("host")
+
+
+def _with_value_of_host(pages: DataFrame, values: DataFrame, large: DataFrame) -> DataFrame:
+    """The pages with their host's value (column value, else null).
+
+    Large hosts' values are broadcast. Their pages, and those without a host,
+    are spread over all tasks, so that no task gets a whole large host.
+    """
+    first = large.join(values, "host", "left").select("host", F.col("value").alias("first"), F.lit(True).alias("large"))
+    place = F.when(F.col("large") | F.col("host").isNull(), F.concat(F.lit("\n"), F.monotonically_increasing_id())).otherwise(F.col("host"))
+    return (pages.join(F.broadcast(first), "host", "left").withColumn("place", place)
+            .join(values.select(F.col("host").alias("place"), "value"), "place", "left")
+            .withColumn("value", F.coalesce("first", "value")).drop("first", "large", "place"))
+
+
+def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) -> DataFrame:
+    """Columns host and value: the text blocks that are the same on the host's pages.
 
     Every page is aligned with one reference page of its host. A block counts
     as template if at least ``pages_needed`` pages with other text besides have
@@ -220,12 +239,13 @@ def learn_wrappers(pages: DataFrame, pages_needed: int = 3) -> DataFrame:
     outlines = (pages.where("html is not null and host is not null").select("host", F.xxhash64("url", "html").alias("page"), "html")
                 .mapInArrow(outline, f"host string, page bigint, outline struct<{_OUTLINE.replace(' array', ': array')}>")
                 .where("exists(outline.text, t -> t <> 0)"))
-    reference = outlines.groupBy("host").agg(F.min_by("outline", "page").alias("reference"), F.count("*").alias("pages")).where("pages > 1")
-    return (outlines.join(reference, "host").select("host", "outline", "reference")
+    reference = outlines.groupBy("host").agg(F.min_by("outline", "page").alias("value"), F.count("*").alias("pages")).where("pages > 1")
+    return (_with_value_of_host(outlines, reference.select("host", "value"), large).where("value is not null")
+            .select("host", "outline", F.col("value").alias("reference"))
             .mapInArrow(align, "host string, place bigint, same bigint")
             .groupBy("host", "place").agg(F.sum("same").alias("same"), F.count("*").alias("all"))
             .where((F.col("same") >= pages_needed) & (10 * F.col("same") >= 9 * F.col("all")))
-            .groupBy("host").agg(F.collect_set("place").alias("template")))
+            .groupBy("host").agg(F.collect_set("place").alias("value")))
 
 
 def page_text(source: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -242,7 +262,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     template and keep a row each.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)).alias("host"))
-    wrappers = learn_wrappers(hosted)
+    large = large_hosts(hosted)
+    wrappers = learn_wrappers(hosted, large)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,5 +271,5 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 
-    joined = hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "template")
+    joined = _with_value_of_host(hosted, wrappers, large).select("page_id", "url", "html", "value")
     return joined.mapInArrow(read, T.StructType([*joined.schema.fields[:2], *T.StructType.fromDDL("text string, n_chars bigint")]))
