@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfwise.llm import words as w
 from shelfwise.llm.columns import append_struct, free_name, written
@@ -21,6 +21,8 @@ from shelfwise.llm.components import connected_components
 BANDS, ROWS = 25, 4
 #: Texts, and bytes of text, that one task compares with each other at a time.
 TILE_TEXTS, TILE_BYTES = 800, 8 << 20
+#: One text in so many times the number of tiles is compared with its whole group.
+GUIDES = 25
 _COLUMNS = 4096
 
 
@@ -125,6 +127,35 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _tiles() -> Column:
+    """Number of tiles for the texts of an aggregation with the column size."""
+    return F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES, F.lit(1)))
+
+
+def _still_apart(near: DataFrame, linked: DataFrame) -> DataFrame:
+    """Candidates whose links may cross tiles unseen, with the pairs of tiles (cells) where they must meet.
+
+    In a group of several tiles, texts of its largest component need no more
+    comparisons with each other, but all others do, with everyone. Guides have
+    met their whole group already.
+    """
+    part = F.coalesce("part", "set_id")
+    rows = (near.where("tiles > 1").drop("tiles").join(linked.toDF("set_id", "part"), "set_id", "left").withColumn("part", part))
+    largest = (rows.groupBy("root", "part").count().groupBy("root")
+               .agg(F.max(F.struct("count", "part")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("root", F.col("top.part").alias("largest")))
+    rows = rows.where("not guide").join(largest, "root").withColumn("inside", F.col("part") == F.col("largest"))
+    sides = rows.groupBy("root", "inside").agg(_tiles().alias("tiles"))
+    sides = (sides.groupBy("root").agg(F.coalesce(F.max(F.when(F.col("inside"), F.col("tiles"))), F.lit(1)).alias("inner"),
+                                       F.max(F.when(~F.col("inside"), F.col("tiles"))).alias("outer")).where("outer is not null"))
+    own = F.xxhash64("set_id")
+    mine = F.when(F.col("inside"), F.pmod(own, F.col("inner"))).otherwise(F.col("inner") + F.pmod(own, F.col("outer")))
+    first = F.when(F.col("inside"), F.col("inner")).otherwise(F.lit(0))
+    others = F.filter(F.sequence(first, F.col("inner") + F.col("outer") - 1), lambda t: t != F.col("mine"))
+    pairs = F.transform(others, lambda t: F.least("mine", t) * (F.col("inner") + F.col("outer")) + F.greatest("mine", t))
+    return rows.join(sides, "root").withColumn("mine", mine).select("root", "set_id", "row_key", pairs.alias("cells"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept, and row_key, a hash of id and text.
 
@@ -137,9 +168,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent:
 
     Texts with equal sets collapse first, however many there are. The rest meet
     in the bands of their signatures, and only texts whose bands connect them
-    are compared: on their full sets, in tiles of bounded size, so that a large
-    group of near copies spreads over many tasks and yields at most one link
-    for each text and tile.
+    are compared: on their full sets, in tiles of bounded size. A few texts of
+    each group visit all its tiles and tie them together. Only texts that this
+    leaves outside the group's largest component meet the other tiles too, so
+    the work for a group of near copies grows with the group, not its square.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     marks = written(append_struct(keyed, "text", "mark", "n_shingles bigint, set_id bigint, bands array<bigint>",
@@ -154,16 +186,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent:
     candidates = connected_components(placed.join(meeting, "band").where("set_id <> pivot").select("set_id", "pivot"))
 
     near = candidates.join(sets.select(F.col("set_id").alias("node"), "row_key", "size"), "node")
-    tiles = near.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_BYTES)).alias("tiles"))
-    near = near.join(tiles, "root").select("root", "tiles", "row_key", F.col("node").alias("set_id"))
-    texts = keyed.select("row_key", "text").join(near.hint("shuffle_hash"), "row_key").dropDuplicates(["set_id"])
+    tiles = near.groupBy("root").agg(_tiles().alias("tiles"))
+    guide = F.pmod(F.xxhash64("set_id", F.lit("guide")), GUIDES * F.col("tiles")) == 0
+    near = written(near.withColumnRenamed("node", "set_id").join(tiles, "root").withColumn("guide", guide), "candidates")
     mine = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
-    other = F.explode(F.expr("case when tiles = 1 then array(0L) else filter(sequence(0L, tiles - 1), t -> t <> mine) end"))
-    pairs = (texts.withColumn("mine", mine).withColumn("other", other)
-             .select("root", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_id", "text"))
-    links = pairs.groupBy("root", "low", "high").applyInArrow(_compare(shingle_words, percent), "a bigint, b bigint")
+    dealt = near.withColumn("cells", F.when(F.col("guide"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(mine)))
+
+    def links(dealt: DataFrame) -> DataFrame:
+        texts = keyed.select("row_key", "text").join(dealt.hint("shuffle_hash"), "row_key").dropDuplicates(["set_id"])
+        return (texts.select("root", F.explode("cells").alias("cell"), "set_id", "text")
+                .groupBy("root", "cell").applyInArrow(_compare(shingle_words, percent), "a bigint, b bigint"))
 
-    linked = connected_components(links)
+    linked = connected_components(links(dealt))
+    apart = written(_still_apart(near, linked), "still_apart")
+    if not apart.isEmpty():
+        linked = connected_components(linked.toDF("a", "b").unionAll(links(apart)))
     members = sets.select("set_id", "doc_id", "copies").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = members.where("root is not null")
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))

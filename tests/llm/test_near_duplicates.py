@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from shelfwise.llm import near_duplicates as near
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, super_min_hash
 from shelfwise.llm.words import mix
@@ -60,6 +62,22 @@ def test_components_equal_all_pairs(spark, documents, odd_texts):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+@pytest.mark.parametrize("tile", [4, 25])
+def test_groups_larger_than_a_tile_lose_no_link(spark, monkeypatch, tile):
+    """Made-up texts that drift away from their start, so that a group's far ends are linked only through others."""
+    monkeypatch.setattr(near, "TILE_TEXTS", tile)
+    chance = random.Random(tile)
+    made = []
+    for _ in range(4):
+        words = [f"t{chance.randrange(3000)}" for _ in range(120)]
+        for _ in range(60):
+            words = mutated(words, chance.randrange(1, 9), chance).split(" ")
+            made.append(" ".join(words))
+    rows = list(enumerate(made))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain_components(rows)
+
+
 def test_one_document_of_each_group_stays(spark, odd_texts):
     clashing = odd_texts.selectExpr("*", "'mine' as row_key", "1 as Size")
     kept = keep_one_of_each_group(clashing)
