@@ -153,7 +153,7 @@ def _still_apart(near: DataFrame, linked: DataFrame) -> DataFrame:
     first = F.when(F.col("inside"), F.col("inner")).otherwise(F.lit(0))
     others = F.filter(F.sequence(first, F.col("inner") + F.col("outer") - 1), lambda t: t != F.col("mine"))
     pairs = F.transform(others, lambda t: F.least("mine", t) * (F.col("inner") + F.col("outer")) + F.greatest("mine", t))
-    return rows.join(sides, "root").withColumn("mine", mine).select("root", "set_id", "row_key", pairs.alias("cells"))
+    return rows.join(sides, "root").withColumn("mine", mine).select("root", "set_id", pairs.alias("cells"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -190,11 +190,12 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent:
     guide = F.pmod(F.xxhash64("set_id", F.lit("guide")), GUIDES * F.col("tiles")) == 0
     near = written(near.withColumnRenamed("node", "set_id").join(tiles, "root").withColumn("guide", guide), "candidates")
     mine = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
-    dealt = near.withColumn("cells", F.when(F.col("guide"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(mine)))
+    dealt = near.select("root", "set_id", F.when(F.col("guide"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(mine)).alias("cells"))
+    texts = written(keyed.select("row_key", "text").join(near.select("row_key", "set_id").hint("shuffle_hash"), "row_key")
+                    .dropDuplicates(["set_id"]).select("set_id", "text"), "candidate_texts")
 
     def links(dealt: DataFrame) -> DataFrame:
-        texts = keyed.select("row_key", "text").join(dealt.hint("shuffle_hash"), "row_key").dropDuplicates(["set_id"])
-        return (texts.select("root", F.explode("cells").alias("cell"), "set_id", "text")
+        return (texts.join(dealt, "set_id").select("root", F.explode("cells").alias("cell"), "set_id", "text")
                 .groupBy("root", "cell").applyInArrow(_compare(shingle_words, percent), "a bigint, b bigint"))
 
     linked = connected_components(links(dealt))
