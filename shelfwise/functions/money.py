@@ -27,6 +27,11 @@ def dsum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
+def resum(c: Column | str) -> Column:
+    """Sum of sums made by ``dsum``, with their type."""
+    return F.sum(_c(c)).cast("decimal(28,4)")
+
+
 def r(c: Column | str, digits: int = 2) -> Column:
     """Round half-up to ``digits`` and return a double."""
     return F.round(_c(c), digits).cast("double")

@@ -13,8 +13,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, briefing, finance, forecast, history, ledger, marts, ml, operations, periods, products, purchases, quality, rebuild, sales, search
-from shelfwise.sources import landing
+from shelfwise.plans import actions, briefing, finance, forecast, history, ledger, marts, ml, operations, periods, products, purchases, quality, rebuild, sales, search, snapshots
+from shelfwise.sources import extract, landing
 from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
 
@@ -176,6 +176,8 @@ reverse_raw_mapping = _job(rebuild.reverse_raw_mapping)
 raw_extract_landing = _job(landing.raw_extract_landing)
 manifest_count_check = _job(landing.manifest_count_check)
 json_export_load = _job(landing.json_export_load)
+mapped_source_extract = _job(extract.mapped_source_extract)
+snapshot_histories = _job(snapshots.snapshot_histories)
 
 incremental_sales_capture = _job(capture.incremental_sales_capture)
 hourly_sales_stream = _job(capture.hourly_sales_stream)

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.functions import dsum, r
+from shelfwise.functions import dsum, r, resum
 from shelfwise.operators import top_n
 from shelfwise.plans import silver
 from shelfwise.plans.params import as_date
@@ -30,8 +30,14 @@ def _kpis(section: str, lake, pairs: list[tuple[str, F.Column]]) -> DataFrame:
 
 
 def _day_totals(lake, d):
-    h = lake.valid_headers.filter(F.col("business_date") == d)
-    return (h.agg(F.round(F.coalesce(dsum("doc_total"), F.lit(0)), 2)).scalar(), h.agg(F.count(F.lit(1))).scalar())
+    return _totals(lake.header_days.filter(F.col("business_date") == d))
+
+
+def _totals(days: DataFrame):
+    """Revenue and number of documents of the days, from one scan."""
+    both = days.agg(F.struct(F.round(F.coalesce(resum("revenue"), F.lit(0)), 2).alias("revenue"),
+                             F.coalesce(F.sum("docs"), F.lit(0)).alias("docs"))).scalar()
+    return both["revenue"], both["docs"]
 
 
 def _pct_change(a, b):
@@ -42,20 +48,20 @@ def daily_briefing_context(lake, day=None) -> DataFrame:
     """KPIs of a day (default: the last sales day) against the day before and
     the same weekday a week earlier, top 5 products, 5 most urgent alerts,
     products that sold after more than 90 days without a sale, and the top seller."""
-    d = as_date(day, lake.valid_headers.agg(F.max("business_date")).scalar())
+    d = as_date(day, lake.header_days.agg(F.max("business_date")).scalar())
     rev, docs = _day_totals(lake, d)
     prev_rev, _ = _day_totals(lake, F.date_sub(d, 1))
     week_rev, _ = _day_totals(lake, F.date_sub(d, 7))
     kpi = _kpis("kpi", lake, [("revenue", rev), ("docs", docs), ("avg_ticket", F.round(F.try_divide(rev, docs), 2)),
                               ("vs_prev_day_pct", _pct_change(rev, prev_rev)),
                               ("vs_same_weekday_pct", _pct_change(rev, week_rev))])
-    day_lines = lake.valid_lines.filter(F.col("business_date") == d)
-    prods = day_lines.groupBy("product_id").agg(dsum("line_total").alias("v"))
+    prods = (lake.sales_days.filter(F.col("business_date") == d)
+             .groupBy("product_id").agg(resum("line_total").alias("v")))
     top = _items("top_product", top_n(prods, 5, [F.col("v").desc(), F.col("product_id")]), "product_id", "v", "rank")
     al = top_n(lake.stockout_rule_alerts.filter(F.col("urgency") == "alta"), 5,
                [F.col("days_to_stockout"), F.col("product_id")])
     alerts = _items("critical_alert", al, "product_id", "days_to_stockout", "rank")
-    before = lake.valid_lines.filter(F.col("business_date") < d).groupBy("product_id").agg(F.max("business_date").alias("_last"))
+    before = lake.sales_days.filter(F.col("business_date") < d).groupBy("product_id").agg(F.max("business_date").alias("_last"))
     dorm = before.filter(F.datediff(d, "_last") > 90).join(prods, "product_id")
     dormant = _items("dormant_sold_today", dorm, "product_id", "v")
     sellers = (lake.valid_headers.filter((F.col("business_date") == d) & F.col("seller_id").isNotNull())
@@ -69,28 +75,26 @@ def kpi_tools(lake) -> DataFrame:
     day and month KPIs, top products of day/week/month, dormant count, alert
     counts by urgency, seller ranking, inventory value and period
     comparison, ABC distribution."""
-    d = lake.valid_headers.agg(F.max("business_date")).scalar()
+    d = lake.header_days.agg(F.max("business_date")).scalar()
     m0 = F.trunc(d, "month")
     rev, docs = _day_totals(lake, d)
-    mh = lake.valid_headers.filter((F.col("business_date") >= m0) & (F.col("business_date") <= d))
-    mrev = mh.agg(F.round(F.coalesce(dsum("doc_total"), F.lit(0)), 2)).scalar()
-    mdocs = mh.agg(F.count(F.lit(1))).scalar()
+    in_month = (F.col("business_date") >= m0) & (F.col("business_date") <= d)
+    mrev, mdocs = _totals(lake.header_days.filter(in_month))
     pm = F.add_months(m0, -1)
-    prev = lake.valid_headers.filter((F.col("business_date") >= pm) & (F.col("business_date") <= F.add_months(d, -1)))
-    prev_rev = prev.agg(F.round(F.coalesce(dsum("doc_total"), F.lit(0)), 2)).scalar()
+    prev_rev, _ = _totals(lake.header_days.filter((F.col("business_date") >= pm) & (F.col("business_date") <= F.add_months(d, -1))))
     parts = [_kpis("day_kpis", lake, [("revenue", rev), ("docs", docs)]),
              _kpis("month_kpis", lake, [("revenue", mrev), ("docs", mdocs)]),
              _kpis("period_comparison", lake, [("month_to_date", mrev), ("prev_month_same_days", prev_rev),
                                                 ("change_pct", _pct_change(mrev, prev_rev))])]
     for name, lo in (("top_day", d), ("top_week", F.date_sub(d, 6)), ("top_month", m0)):
-        p = (lake.valid_lines.filter((F.col("business_date") >= lo) & (F.col("business_date") <= d))
-             .groupBy("product_id").agg(dsum("line_total").alias("v")))
+        p = (lake.sales_days.filter((F.col("business_date") >= lo) & (F.col("business_date") <= d))
+             .groupBy("product_id").agg(resum("line_total").alias("v")))
         parts.append(_items(name, top_n(p, 5, [F.col("v").desc(), F.col("product_id")]), "product_id", "v", "rank"))
     dorm = lake.dormant_products.filter(~F.col("never_sold"))
     parts.append(_kpis("dormant", lake, [("products", dorm.agg(F.count_distinct("product_id")).scalar())]))
     parts.append(_items("alerts", lake.stockout_rule_alerts.groupBy("urgency").agg(F.count(F.lit(1)).alias("n")),
                         "urgency", "n"))
-    s = (mh.filter(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(dsum("doc_total").alias("v")))
+    s = (lake.valid_headers.filter(in_month & F.col("seller_id").isNotNull()).groupBy("seller_id").agg(dsum("doc_total").alias("v")))
     parts.append(_items("sellers", top_n(s, 5, [F.col("v").desc(), F.col("seller_id")]), "seller_id", "v", "rank"))
     inv = lake.current_stock_latest.join(lake.last_purchase_cost, "product_id", "left").agg(
         F.round(F.sum(F.greatest(F.coalesce("stock", F.lit(0.0)), F.lit(0.0)) * F.coalesce("last_cost", F.lit(0.0))), 2)).scalar()
@@ -101,15 +105,15 @@ def kpi_tools(lake) -> DataFrame:
 
 def executive_tiles(lake) -> DataFrame:
     """Twelve dashboard tiles as (section, rank, item, value) rows."""
-    d = lake.valid_headers.agg(F.max("business_date")).scalar()
+    d = lake.header_days.agg(F.max("business_date")).scalar()
     m0 = F.trunc(d, "month")
     rev, docs = _day_totals(lake, d)
     stock = lake.current_stock_latest.groupBy("product_id").agg(F.sum("stock").alias("s"))
     in_stock = stock.filter(F.col("s") > 0).agg(F.count(F.lit(1))).scalar()
     abc = lake.latest_abc.groupBy("abc").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("v"))
-    month_line = (lake.valid_headers.filter((F.col("business_date") >= m0) & (F.col("business_date") <= d))
-                  .groupBy("business_date").agg(dsum("doc_total").alias("v")))
-    top_p = lake.valid_lines.groupBy("product_id").agg(dsum("line_total").alias("v"))
+    month = lake.header_days.filter((F.col("business_date") >= m0) & (F.col("business_date") <= d))
+    month_line = month.select("business_date", F.col("revenue").alias("v"))
+    top_p = lake.sales_days.groupBy("product_id").agg(resum("line_total").alias("v"))
     top_c = (lake.valid_headers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
              .agg(dsum("doc_total").alias("v")))
     wh = lake.current_stock_latest.groupBy("warehouse_id").agg(F.sum(F.greatest("stock", F.lit(0.0))).alias("v"))
@@ -127,9 +131,7 @@ def executive_tiles(lake) -> DataFrame:
         _items("dormant_top", top_n(dorm, 10, [F.col("days").desc(), F.col("product_id")]), "product_id", "days", "rank"),
         _items("abc_split", abc, "abc", "v"),
         _kpis("month_sales", lake, [("revenue", month_line.agg(F.sum("v")).scalar())]),
-        _kpis("month_docs", lake, [("docs", lake.valid_headers.filter((F.col("business_date") >= m0)
-                                                                       & (F.col("business_date") <= d))
-                                    .agg(F.count(F.lit(1))).scalar())]),
+        _kpis("month_docs", lake, [("docs", _totals(month)[1])]),
     ])
 
 
@@ -153,7 +155,7 @@ def unsupported_numbers(lake, texts: DataFrame | None = None, context: DataFrame
     wide), never a comparison of every pair."""
     ctx = context if context is not None else daily_briefing_context(lake)
     if texts is None:
-        days = lake.valid_headers.select("business_date")
+        days = lake.header_days.select("business_date")
         before = days.filter(F.col("business_date") < days.agg(F.max("business_date")).scalar()).agg(F.max("business_date")).scalar()
         texts = render_briefing(daily_briefing_context(lake, before))
     txt = texts
@@ -171,7 +173,7 @@ def day_detail(lake, day=None) -> DataFrame:
     """One sales day (default: the latest) in one row: KPIs, margin with cost
     fallback, peak hour, product and seller counts, payment mix and
     comparisons with 7, 30 and 365 days earlier."""
-    d = as_date(day, lake.valid_headers.agg(F.max("business_date")).scalar())
+    d = as_date(day, lake.header_days.agg(F.max("business_date")).scalar())
     h = lake.valid_headers.filter(F.col("business_date") == d)
     el = lake.effective_line_cost.filter(F.col("business_date") == d)
     rev, docs = _day_totals(lake, d)
@@ -199,7 +201,7 @@ def day_invoices_nested(lake, day=None) -> DataFrame:
     its extract date), with nested items and per-line and per-invoice cost,
     profit and margin; void documents excluded."""
     headers = lake.clean_sales_headers
-    d = as_date(day, lake.valid_headers.agg(F.max("business_date")).scalar())
+    d = as_date(day, lake.header_days.agg(F.max("business_date")).scalar())
     lines = silver.latest_sales_lines(lake.raw("invoice_lines"))
     h = headers.select(*silver.DOC_KEY, "business_date", "status", "doc_total", F.lit(True).alias("_h"))
     l = lines.join(h, silver.DOC_KEY, "left").withColumn("line_date", F.coalesce("business_date", "ingest_date"))

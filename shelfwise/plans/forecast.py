@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfwise.functions import abs_pct_error, dsum, r, sym_pct_error
+from shelfwise.functions import abs_pct_error, resum, sym_pct_error
 from shelfwise.operators import append_once, latest_by, top_n
 from shelfwise.plans.params import as_text
 
@@ -186,7 +186,7 @@ def model_selection(lake, forecasts: DataFrame | None = None) -> DataFrame:
     """Best model per (product, horizon) by WAPE over all its points with
     actual demand > 0 (ties: model name)."""
     fc = forecasts if forecasts is not None else candidate_forecasts(lake)
-    actual = lake.valid_lines.groupBy("product_id", "business_date").agg(dsum("qty").cast("double").alias("actual"))
+    actual = lake.sales_days.groupBy("product_id", "business_date").agg(resum("qty").cast("double").alias("actual"))
     j = fc.join(actual, ["product_id", "business_date"]).filter(F.col("actual") > 0)
     err = F.abs(F.col("actual") - F.greatest(F.coalesce("predicted", F.lit(0.0)), F.lit(0.0)))
     m = j.groupBy("product_id", "horizon", "model").agg(
@@ -314,7 +314,7 @@ SERIES_SCHEMA_COLS = [c.split()[0] for c in SERIES_SCHEMA.split(", ")]
 def per_product_seasonal_forecast(lake, top: int = 50) -> DataFrame:
     """Per-series forecasts for the ``top`` products by revenue at horizons 7,
     14 and 30 days with intervals; short or all-zero series are skipped."""
-    rev = lake.valid_lines.groupBy("product_id").agg(dsum("line_total").alias("v"))
+    rev = lake.sales_days.groupBy("product_id").agg(resum("line_total").alias("v"))
     chosen = top_n(rev, top, [F.col("v").desc(), F.col("product_id")]).select("product_id")
     demand = (lake.demand_features.select("product_id", "business_date", "demand")
               .join(chosen, "product_id", "left_semi"))

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfwise.defaults import DEFAULT_AS_OF
+from shelfwise.functions import dsum
+from shelfwise.session import stored
 from shelfwise.sources.raw import read_raw
 
 
@@ -184,10 +186,24 @@ class Lake:
     def effective_line_cost(self) -> DataFrame:
         return self._mart("effective_line_cost")
 
+    @cached_property
+    def sales_days(self) -> DataFrame:
+        """Exact sums of the valid lines per product, warehouse and date,
+        written once: whatever needs sales by product or day reads these
+        instead of cleansing all lines again."""
+        from shelfwise.plans import marts
+        return self._pick("sales_days", lambda: stored(marts.sales_days(self), "sales-days"))
+
+    @cached_property
+    def header_days(self) -> DataFrame:
+        """Sum and number of the valid documents per date, written once."""
+        days = self.valid_headers.groupBy("business_date").agg(dsum("doc_total").alias("revenue"), F.count(F.lit(1)).alias("docs"))
+        return self._pick("header_days", lambda: stored(days, "header-days"))
+
     @cached_property
     def last_sale_date(self) -> DataFrame:
         """(product_id, last_sale) over valid lines."""
-        return self.valid_lines.groupBy("product_id").agg(F.max("business_date").alias("last_sale"))
+        return self.sales_days.groupBy("product_id").agg(F.max("business_date").alias("last_sale"))
 
     @cached_property
     def product_engine(self) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfwise.defaults import NO_NAME
-from shelfwise.functions import dsum, r
+from shelfwise.functions import dsum, r, resum
 from shelfwise.operators import latest_by, running_total
 from shelfwise.plans.joins import join_ns
 from shelfwise.plans.silver import default_warehouse_id
@@ -32,6 +32,12 @@ def month_of(c) -> F.Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
+def sales_days(lake) -> DataFrame:
+    """Exact sums of the valid lines per (business_date, product, warehouse)."""
+    return (lake.valid_lines.groupBy("business_date", "product_id", "warehouse_id")
+            .agg(dsum("qty").alias("qty"), dsum(line_revenue()).alias("revenue"), dsum("line_total").alias("line_total")))
+
+
 def daily_sales_sku(lake) -> DataFrame:
     """Units, revenue and documents per (business_date, product, warehouse)."""
     agg = (lake.valid_lines
@@ -61,7 +67,7 @@ def current_stock_latest(lake) -> DataFrame:
 def current_stock_flow(lake) -> DataFrame:
     """Stock per catalogue product: purchased minus validly sold units."""
     bought = lake.valid_purchase_lines.groupBy("product_id").agg(dsum("qty").alias("_p"))
-    sold = lake.valid_lines.groupBy("product_id").agg(dsum("qty").alias("_s"))
+    sold = lake.sales_days.groupBy("product_id").agg(resum("qty").alias("_s"))
     p = (lake.dim_product.select("product_id")
          .join(bought, "product_id", "left").join(sold, "product_id", "left"))
     return p.select("product_id", default_warehouse_id(lake.dim_warehouse).alias("warehouse_id"),
@@ -72,8 +78,8 @@ def current_stock_flow(lake) -> DataFrame:
 
 def _month_revenue(lake) -> DataFrame:
     """Revenue per (month, product), positive ones only."""
-    return (lake.valid_lines.groupBy(month_of("business_date").alias("month"), "product_id")
-            .agg(F.round(dsum(line_revenue()), 2).alias("rev"))
+    return (lake.sales_days.groupBy(month_of("business_date").alias("month"), "product_id")
+            .agg(F.round(resum("revenue"), 2).alias("rev"))
             .filter(F.col("rev") > 0))
 
 
@@ -103,9 +109,7 @@ def latest_abc(lake, a: float = 0.80, b: float = 0.95) -> DataFrame:
         last = abc.filter(F.col("month") <= lake.as_of_col).agg(F.max("month")).scalar()
         return abc.filter(F.col("month") == last).select("product_id", "abc", "month", "revenue")
     mp = _month_revenue(lake).filter(F.col("month") <= lake.as_of_col)
-    last = lake.valid_lines.filter(F.col("business_date") <= lake.as_of_col).groupBy(
-        month_of("business_date").alias("month"), "product_id").agg(
-        F.round(dsum(line_revenue()), 2).alias("rev")).filter(F.col("rev") > 0).agg(F.max("month")).scalar()
+    last = mp.agg(F.max("month")).scalar()
     return _classify(mp.filter(F.col("month") == last), a, b).select("product_id", "abc", "month", "revenue")
 
 
@@ -132,7 +136,7 @@ def customer_cohorts(lake) -> DataFrame:
 
 def dormant_products(lake, days: int = 90) -> DataFrame:
     """(product, warehouse) pairs never sold or unsold for more than ``days``."""
-    sold = lake.valid_lines.groupBy("product_id", "warehouse_id").agg(F.max("business_date").alias("last_sale"))
+    sold = lake.sales_days.groupBy("product_id", "warehouse_id").agg(F.max("business_date").alias("last_sale"))
     stock = lake.current_stock_latest.select("product_id", "warehouse_id", "stock")
     pairs = join_ns(sold, stock, ["product_id", "warehouse_id"], "full")
     dws = F.greatest(F.lit(0), F.datediff(lake.as_of_col, F.col("last_sale")))
@@ -204,8 +208,10 @@ def _product_series_window():
 def demand_features(lake) -> DataFrame:
     """Product-day features: demand, lags and trailing means over previous
     rows, calendar parts, stock, days without sale and ABC class."""
-    demand = (lake.daily_sales_sku.groupBy("product_id", "business_date")
-              .agg(dsum("qty").cast("double").alias("demand")))
+    # The daily mart if it has been written, else the shared sums.
+    days = lake.daily_sales_sku if "daily_sales_sku" in lake.given_tables else lake.sales_days
+    demand = (days.groupBy("product_id", "business_date")
+              .agg(F.sum(F.round(zero(F.col("qty")).cast("decimal(28,4)"), 2)).cast("double").alias("demand")))
     w = _product_series_window()
     cols = [F.coalesce(F.lag("demand", k).over(w), F.lit(0.0)).alias(f"lag_{k}") for k in (7, 14, 28)]
     cols += [F.coalesce(F.avg("demand").over(w.rowsBetween(-k, -1)), F.lit(0.0)).alias(f"mean_{k}")
@@ -244,8 +250,8 @@ def seasonal_baseline_forecast(lake) -> DataFrame:
 def category_forecast(lake, since: str = "2024-01-01") -> DataFrame:
     """Daily category demand and 7/14/28-row trailing-mean forecasts that
     exclude the current day."""
-    pdays = (lake.valid_lines.filter(F.col("business_date") >= F.lit(since).cast("date"))
-             .groupBy("product_id", "business_date").agg(dsum("qty").alias("_q")))
+    pdays = (lake.sales_days.filter(F.col("business_date") >= F.lit(since).cast("date"))
+             .groupBy("product_id", "business_date").agg(resum("qty").alias("_q")))
     cats = lake.dim_product.select("product_id", "category_id")
     cd = (pdays.join(cats, "product_id", "left")
           .withColumn("category_id", F.coalesce("category_id", F.lit("SIN_CATEGORIA")))
@@ -262,10 +268,10 @@ def category_forecast(lake, since: str = "2024-01-01") -> DataFrame:
 
 def stockout_rule_alerts(lake, thresholds=(3, 7, 14)) -> DataFrame:
     """Days until stock-out at last week's demand, with urgency bands."""
-    vl = lake.valid_lines
+    vl = lake.sales_days
     anchor = vl.agg(F.max("business_date")).scalar()
     week = (vl.filter((F.col("business_date") >= F.date_sub(anchor, 7)) & (F.col("business_date") <= anchor))
-            .groupBy("product_id").agg(dsum("qty").alias("_q7")))
+            .groupBy("product_id").agg(resum("qty").alias("_q7")))
     stock = lake.current_stock_flow.select("product_id", "stock")
     j = week.join(stock, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0.0)))
     hi = thresholds[2]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfwise.functions import contains_ci, dsum, r
+from shelfwise.functions import contains_ci, dsum, r, resum
 from shelfwise.operators import page, running_total, top_n
 from shelfwise.plans.joins import join_ns
 from shelfwise.plans.marts import month_of, zero
@@ -89,7 +89,7 @@ STATE_ACTIONS = {
 def with_state(lake, pm: DataFrame, window: int = 180) -> DataFrame:
     """Add is_service, state (first matching rule) and action to metrics."""
     ever_bought = lake.valid_purchase_lines.select("product_id").distinct().withColumn("_bought", F.lit(True))
-    ever_sold = lake.valid_lines.groupBy("product_id").agg(dsum("qty").alias("_sold_all"))
+    ever_sold = lake.sales_days.groupBy("product_id").agg(resum("qty").alias("_sold_all"))
     m = pm.join(ever_bought, "product_id", "left").join(ever_sold, "product_id", "left")
     units = F.col("units_win")
     stock = F.col("stock")
@@ -246,7 +246,7 @@ def dormant_list(lake, page_no: int = 0, page_size: int = 50) -> DataFrame:
 
 def inventory_actions(lake, lead: int = 7, buffer: int = 14, over: int = 180) -> DataFrame:
     """Seven-bucket action per product with suggested purchase quantity."""
-    u90 = lake.valid_lines.filter(_in_last_days(lake, 90)).groupBy("product_id").agg(dsum("qty").alias("_u"))
+    u90 = lake.sales_days.filter(_in_last_days(lake, 90)).groupBy("product_id").agg(resum("qty").alias("_u"))
     p = (lake.dim_product.select("product_id", "product_name", "price_inc_tax")
          .join(lake.current_stock_flow.select("product_id", "stock"), "product_id", "left")
          .join(u90, "product_id", "left")
@@ -276,7 +276,7 @@ def inventory_actions(lake, lead: int = 7, buffer: int = 14, over: int = 180) ->
 def purchase_plan(lake, n: int = 100, unit_value: float = 75000.0) -> DataFrame:
     """Products to buy now: 7-day demand above stock or an open stock-out
     alert; top ``n`` by quantity to buy."""
-    d7 = lake.valid_lines.filter(_in_last_days(lake, 6)).groupBy("product_id").agg(dsum("qty").alias("_d7"))
+    d7 = lake.sales_days.filter(_in_last_days(lake, 6)).groupBy("product_id").agg(resum("qty").alias("_d7"))
     alerts = lake.stockout_rule_alerts.groupBy("product_id").agg(F.min("urgency").alias("urgency"))
     stock = lake.current_stock_flow.select("product_id", "stock")
     u = stock.join(d7, "product_id", "full").join(alerts, "product_id", "full")

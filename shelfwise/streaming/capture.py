@@ -5,13 +5,12 @@ files and its checkpoint replaces the high-water mark of a polling loader
 (no row is skipped when several rows share a timestamp, and a restart
 resumes exactly after the last committed batch).
 
-Each micro-batch is merged into a *state table* holding the latest version
-of every record, stored in hash buckets of the record key: only the buckets
-a batch touches are read, merged with ``max_by`` and rewritten (dynamic
-partition overwrite). Merging is idempotent -- replaying a batch after a
-failure yields the same state -- and the state never sits in executor memory,
-so late headers can arrive any time. Derived tables (daily mart, hourly
-sales) are recomputed for the dates and hours the batch touched.
+Each micro-batch adds the versions it brings to a *state table*, as one
+partition per batch; nothing stored before is written again. Replaying a
+batch after a failure replaces its own partition, and readers take the latest
+version of each record, so the state never sits in executor memory and late
+headers can arrive any time. Derived tables (daily mart, hourly sales) are
+recomputed for the dates and hours the batch touched.
 """
 
 from __future__ import annotations
@@ -22,10 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfwise.functions import dsum, r
 from shelfwise.operators import latest_by
 from shelfwise.plans import silver
-from shelfwise.plans.marts import line_revenue
-
-STATE_BUCKETS = 64
-
+from shelfwise.plans.lake import Lake
 
 def stage_extracts(df: DataFrame, inbox: str) -> None:
     """Split a raw table into one extract folder per ingest month, the way
@@ -34,10 +30,6 @@ def stage_extracts(df: DataFrame, inbox: str) -> None:
      .write.mode("overwrite").partitionBy("ingest_month").parquet(inbox))
 
 
-def _bucket(keys) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(STATE_BUCKETS)).cast("int")
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -45,31 +37,27 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_versions(batch_latest: DataFrame, state_path: str, keys, order) -> DataFrame:
-    """Merge the batch's latest versions into the bucketed state table and
-    return the rows of the touched keys as they were before the merge (for
-    refreshing derived tables)."""
-    spark = batch_latest.sparkSession
-    b = batch_latest.withColumn("_bucket", _bucket(keys))
-    touched = [r_["_bucket"] for r_ in b.select("_bucket").distinct().collect()]
-    state = _read_or_none(spark, state_path)
-    before = None
-    if state is not None:
-        old = state.filter(F.col("_bucket").isin(touched))
-        before = old.join(b.select(*keys), keys, "left_semi").checkpoint()
-        merged = latest_by(old.unionByName(b), keys + ["_bucket"], order)
-    else:
-        merged = b
-    # The merged buckets are materialised before their files are replaced.
-    merged = merged.checkpoint()
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(state_path))
-    return before
+HEADER_ORDER = ["ingest_date", "doc_total", "status"]
+LINE_ORDER = ["ingest_date", "line_total"]
+
+
+def add_versions(batch_latest: DataFrame, state_path: str, batch_id: int) -> DataFrame | None:
+    """Store the batch's latest versions in the state table; returns the
+    versions of other batches (None: there are none)."""
+    (batch_latest.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(state_path))
+    others = _read_or_none(batch_latest.sparkSession, state_path)
+    return None if others is None else others.filter(F.col("_batch") != batch_id).drop("_batch")
+
+
+def latest_versions(spark: SparkSession, state_path: str, keys, order) -> DataFrame:
+    """The latest version of every record in the state table."""
+    return latest_by(spark.read.parquet(state_path).drop("_batch"), keys, order)
 
 
 def current_headers(spark: SparkSession, state_path: str, as_of) -> DataFrame:
     """The cleansed header table from the header state."""
-    s = spark.read.parquet(state_path).drop("_bucket")
+    s = latest_versions(spark, state_path, silver.DOC_KEY, HEADER_ORDER)
     return silver.keep_current(s, as_of).select(
         "doc_id", "doc_class", "doc_ts", "business_date", "customer_id", "seller_id", "payment_id",
         "payment_days", "doc_total", "status")
@@ -85,7 +73,10 @@ def hourly_sales(headers: DataFrame) -> DataFrame:
 
 
 class HeaderCapture:
-    """foreachBatch handler of the invoice header stream."""
+    """foreachBatch handler of the invoice header stream.
+
+    With the raw ``lines`` and the product and warehouse dimensions it also
+    keeps the daily sales mart."""
 
     def __init__(self, spark: SparkSession, out: str, as_of, lines: DataFrame | None = None,
                  products: DataFrame | None = None, warehouses: DataFrame | None = None):
@@ -95,15 +86,14 @@ class HeaderCapture:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest = silver.latest_sales_headers(batch.drop("ingest_month"))
-        before = merge_versions(latest, self.state, silver.DOC_KEY, ["ingest_date", "doc_total", "status"])
-        after = current_headers(self.spark, self.state, self.as_of).join(latest.select(*silver.DOC_KEY),
-                                                                           silver.DOC_KEY, "left_semi")
-        dates = after.select("business_date")
-        days = after.select(F.to_date("doc_ts").alias("hour_day"))
+        before = add_versions(latest, self.state, batch_id)
+        # Days of the documents that the batch brings, as they are now and as they were.
+        days = latest.select(F.to_date("doc_ts").alias("hour_day"))
         if before is not None:
-            dates = dates.unionByName(before.select(F.to_date("doc_ts").alias("business_date")))
-            days = days.unionByName(before.select(F.to_date("doc_ts").alias("hour_day")))
-        dates, days = dates.distinct().checkpoint(), days.distinct().checkpoint()
+            known = before.join(latest.select(*silver.DOC_KEY), silver.DOC_KEY, "left_semi")
+            days = days.unionByName(known.select(F.to_date("doc_ts").alias("hour_day")))
+        days = days.filter(F.col("hour_day").isNotNull()).distinct().checkpoint()
+        dates = days.withColumnRenamed("hour_day", "business_date")
         headers = current_headers(self.spark, self.state, self.as_of)
         # Whole touched days are recomputed; a marker row per touched day makes
         # a day that lost all its sales replace its old rows too.
@@ -112,7 +102,7 @@ class HeaderCapture:
         marker = days.select(F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(0).cast("bigint").alias("docs"),
                              F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("double").alias("avg_ticket"),
                              "hour_day")
-        (hourly.unionByName(marker).repartition("hour_day").write.mode("overwrite")
+        (hourly.unionByName(marker).hint("rebalance", "hour_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("hour_day").parquet(f"{self.out}/hourly_sales"))
         if self.lines is not None:
             self._refresh_daily(headers, dates)
@@ -126,15 +116,11 @@ class HeaderCapture:
     def _refresh_daily(self, headers: DataFrame, dates: DataFrame) -> None:
         """Recompute the daily sales mart for the touched business dates."""
         hv = headers.join(dates, "business_date", "left_semi")
-        lines = silver.clean_sales_lines(self.lines, hv).filter(F.col("status") == "B")
-        agg = (lines.groupBy("business_date", "product_id", "warehouse_id")
-               .agg(r(F.coalesce(dsum("qty"), F.lit(0))).alias("qty"),
-                    r(F.coalesce(dsum(line_revenue()), F.lit(0))).alias("revenue"),
-                    F.count_distinct("doc_id", "doc_class").alias("docs")))
-        marker = dates.select("business_date", F.lit(None).cast("string").alias("product_id"),
-                              F.lit(None).cast("string").alias("warehouse_id"), F.lit(None).cast("double").alias("qty"),
-                              F.lit(None).cast("double").alias("revenue"), F.lit(0).cast("bigint").alias("docs"))
-        (agg.unionByName(marker).repartition("business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        lines = silver.clean_sales_lines(self.lines, hv)
+        mart = Lake(self.spark, "", self.as_of, tables={
+            "clean_sales_lines": lines, "dim_product": self.products, "dim_warehouse": self.warehouses}).daily_sales_sku
+        marker = dates.withColumn("docs", F.lit(0).cast("bigint"))
+        (mart.unionByName(marker, allowMissingColumns=True).hint("rebalance", "business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("business_date").parquet(f"{self.out}/daily_sales_sku"))
 
 
@@ -147,7 +133,7 @@ def read_hourly(out: str, spark: SparkSession) -> DataFrame:
 def read_daily(out: str, spark: SparkSession) -> DataFrame:
     """The daily sales mart maintained by the header capture."""
     return spark.read.parquet(f"{out}/daily_sales_sku").filter(F.col("docs") > 0).select(
-        "business_date", "product_id", "warehouse_id", "qty", "revenue", "docs")
+        "business_date", "product_id", "warehouse_id", "product_name", "warehouse_name", "qty", "revenue", "docs")
 
 
 class LineCapture:
@@ -158,7 +144,7 @@ class LineCapture:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest = silver.latest_sales_lines(batch.drop("ingest_month"))
-        merge_versions(latest, self.state, silver.LINE_KEY, ["ingest_date", "line_total"])
+        add_versions(latest, self.state, batch_id)
 
 
 def run_stream(spark: SparkSession, inbox: str, schema, handler, checkpoint: str, files_per_batch: int = 16):
@@ -184,7 +170,8 @@ def incremental_sales_capture(lake, out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "capture")
     raw = lake.raw("invoice_headers")
     stage_extracts(raw, f"{out}/inbox_headers")
-    handler = HeaderCapture(spark, out, lake.as_of, lines=lake.raw("invoice_lines"))
+    handler = HeaderCapture(spark, out, lake.as_of, lines=lake.raw("invoice_lines"),
+                            products=lake.dim_product, warehouses=lake.dim_warehouse)
     run_stream(spark, f"{out}/inbox_headers", _staged_schema(raw), handler, f"{out}/_chk_headers")
     return current_headers(spark, handler.state, lake.as_of)
 
@@ -216,7 +203,7 @@ def sales_lines_capture_stream(lake, out: str | None = None) -> DataFrame:
     run_stream(spark, f"{out}/inbox_lines", _staged_schema(rl), lc, f"{out}/_chk_lines")
     hc = HeaderCapture(spark, out, lake.as_of)
     run_stream(spark, f"{out}/inbox_headers", _staged_schema(rh), hc, f"{out}/_chk_headers")
-    return lines_with_headers(spark.read.parquet(lc.state).drop("_bucket"), current_headers(spark, hc.state, lake.as_of))
+    return lines_with_headers(latest_versions(spark, lc.state, silver.LINE_KEY, LINE_ORDER), current_headers(spark, hc.state, lake.as_of))
 
 
 def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -44,3 +44,11 @@ def test_warehouse_dimension_is_broadcast(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_marts_read_the_sales_lines_once(spark, small_dir):
+    from shelfwise.plans import products
+    lake = Lake(spark, small_dir, date(2026, 6, 30))
+    scans = lambda df: sum("FileScan parquet" in ln and "unit_price" in ln for ln in _plan(df).splitlines())
+    assert scans(lake.sales_days) == 0  # stored: its lines were read when it was written
+    assert scans(lake.demand_features) == scans(products.purchase_plan(lake)) == 0

@@ -77,3 +77,17 @@ def test_outdated_figures_are_found(spark, small_dir):
     texts = spark.createDataFrame([("a", "sold 12.51 today, 300 in all"), ("b", "up by 77.7 percent")], "text_id string, text string")
     assert [tuple(r)[:2] for r in briefing.unsupported_numbers(lake, texts, context).collect()] == [("b", "77.7")]
     assert briefing.unsupported_numbers(lake).count() > 0
+
+
+def test_assistant_figures_of_a_small_month(spark, small_dir):
+    from shelfwise.plans import briefing
+    heads = spark.createDataFrame(
+        [("1", "FV", date(2026, 6, 9), "S1", "C1", 100.0, "B"), ("2", "FV", date(2026, 6, 9), "S2", "C1", 50.0, "B"),
+         ("3", "FV", date(2026, 6, 2), "S1", None, 30.0, "B"), ("4", "FV", date(2026, 5, 3), "S1", "C2", 90.0, "B"),
+         ("5", "FV", date(2026, 5, 20), "S1", "C2", 500.0, "B"), ("6", "FV", date(2026, 6, 9), "S1", "C2", 999.0, "A")],
+        "doc_id string, doc_class string, business_date date, seller_id string, customer_id string, doc_total double, status string")
+    got = {(r.section, r["item"]): r.value for r in briefing.kpi_tools(Lake(spark, small_dir, AS_OF, tables={"clean_sales_headers": heads})).collect()}
+    want = {("day_kpis", "revenue"): 150.0, ("day_kpis", "docs"): 2.0, ("month_kpis", "revenue"): 180.0, ("month_kpis", "docs"): 3.0,
+            ("period_comparison", "prev_month_same_days"): 90.0, ("period_comparison", "change_pct"): 100.0,
+            ("sellers", "S1"): 130.0, ("sellers", "S2"): 50.0}
+    assert {k: got[k] for k in want} == want

@@ -27,7 +27,8 @@ def test_header_capture_resumes_to_batch_result(spark, small_dir, tmp_path):
     raw = lake.raw("invoice_headers")
     out, inbox = str(tmp_path / "cap"), str(tmp_path / "inbox")
     rest = _stage_in_two_parts(raw, inbox)
-    handler = capture.HeaderCapture(spark, out, AS_OF, lines=lake.raw("invoice_lines"))
+    handler = capture.HeaderCapture(spark, out, AS_OF, lines=lake.raw("invoice_lines"),
+                                    products=lake.dim_product, warehouses=lake.dim_warehouse)
     schema = capture._staged_schema(raw)
     capture.run_stream(spark, inbox, schema, handler, out + "/_chk", files_per_batch=4)
     # The rest of the extracts arrive later; the stream resumes from its checkpoint.
@@ -41,8 +42,7 @@ def test_header_capture_resumes_to_batch_result(spark, small_dir, tmp_path):
     hourly = capture.read_hourly(out, spark)
     assert not compare(hourly, capture.hourly_sales(lake.clean_sales_headers).toPandas())
     daily = capture.read_daily(out, spark)
-    want = lake.daily_sales_sku.select("business_date", "product_id", "warehouse_id", "qty", "revenue", "docs")
-    assert not compare(daily, want.toPandas())
+    assert not compare(daily, lake.daily_sales_sku.toPandas())
 
 
 def test_line_capture_fills_late_headers(spark, small_dir, tmp_path):
