@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfwise.functions import contains_ci, dsum, r, resum
 from shelfwise.operators import page, running_total, top_n
-from shelfwise.plans.joins import join_ns
 from shelfwise.plans.marts import month_of, zero
 from shelfwise.plans.params import as_date, as_text
 
