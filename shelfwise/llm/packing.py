@@ -5,14 +5,13 @@ sequence has tokens. So the plan is made on counts per length, for any number
 of documents: pieces above a third of the capacity are matched in pairs, the
 longest with the longest that still fits; the smaller ones then go where they
 leave the least room. Each piece finds its place in the plan by its number
-among the pieces of its length.
+among the pieces of its length, and its token ids go there with it.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -71,7 +70,7 @@ class Encoder:
 
 
 def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32, and task and number.
+    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids, and task and number.
 
     Of a longer document the first piece is the short one. ``number`` counts
     the pieces of equal length within the task that made them.
@@ -83,7 +82,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
         encoder, task = Encoder(ranks.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            rows, pieces, starts, lengths, sums = [], [], [], [], []
+            rows, pieces, starts, lengths, tokens = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = encoder(text.as_py())
                 size = len(ids) // 4
@@ -94,7 +93,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
                     pieces.append(piece)
                     starts.append(start)
                     lengths.append(length)
-                    sums.append(zlib.crc32(ids[4 * start:4 * (start + length)]))
+                    tokens.append(ids[4 * start:4 * (start + length)])
                     start, piece = start + length, piece + 1
             length = np.array(lengths, np.int64)
             order = np.argsort(length, kind="stable")
@@ -104,10 +103,10 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(length), pa.array(sums, pa.int64()), pa.array(np.full(len(length), task, np.int64)), pa.array(number)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"])
+                 pa.array(length), pa.array(tokens, pa.binary()), pa.array(np.full(len(length), task, np.int64)), pa.array(number)],
+                ["doc_id", "piece", "start", "length", "ids", "task", "number"])
 
-    fields = T.StructType.fromDDL("piece int, start bigint, length bigint, ids_crc32 bigint, task bigint, number bigint")
+    fields = T.StructType.fromDDL("piece int, start bigint, length bigint, ids binary, task bigint, number bigint")
     return documents.select("doc_id", "text").mapInArrow(run, T.StructType([T.StructField("doc_id", kind), *fields]))
 
 
@@ -156,15 +155,19 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 
 
 def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of every document with its sequence_id and offset in that sequence.
+    """The sequences' tokens: every piece of every document with its sequence_id and offset in that sequence.
 
-    Columns doc_id, piece, start, length, ids_crc32, sequence_id, offset. An
-    empty or null text is its end token alone. Repeated rows and rows without
-    doc_id are packed like any others; an empty table gives no rows.
+    Columns doc_id, piece, start, length, ids (little-endian 32-bit numbers),
+    sequence_id, offset. The pieces of a sequence follow each other in one
+    partition, so their ids in a row are the sequence. An empty or null text is
+    its end token alone. Repeated rows and rows without doc_id are packed like
+    any others; an empty table gives no rows.
     """
     pieces = written(token_pieces(documents, ranks_file, capacity), "token_pieces")
     per_task = pieces.groupBy("length", "task").count()
-    before = per_task.selectExpr("length", "task", "sum(count) over (partition by length order by task) - count as earlier")
+    # one row a task, small enough to broadcast: so the ids are shuffled only once, to their sequences
+    before = (per_task.selectExpr("length", "task", "sum(count) over (partition by length order by task) - count as earlier")
+              .groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "earlier"))).alias("earlier")))
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = np.array(sorted(plan_sequences(counts, capacity)), np.int64).reshape(-1, 5)
     # one sorted key for length and number: numbers below 2**52, lengths above
@@ -178,6 +181,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACI
                 [*batch.columns[:5], pa.array(plan[at, 3] + number - plan[at, 1]), pa.array(plan[at, 4])],
                 [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    numbered = (pieces.join(before, ["length", "task"])
-                .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("number") + F.col("earlier")).alias("place")))
-    return numbered.mapInArrow(run, T.StructType([*numbered.schema.fields[:5], *T.StructType.fromDDL("sequence_id bigint, offset bigint")]))
+    numbered = (pieces.join(F.broadcast(before), "task")
+                .select("doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("earlier")[F.col("length")]).alias("place")))
+    return (numbered.mapInArrow(run, T.StructType([*numbered.schema.fields[:5], *T.StructType.fromDDL("sequence_id bigint, offset bigint")]))
+            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))

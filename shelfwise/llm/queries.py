@@ -50,8 +50,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as tokens in sequences of 1024; TOKENIZER_DIR names the folder of the vocabulary."""
-    return pack_documents(_table(spark, folder, "documents"), ranks_file())
+    """All documents as tokens in sequences of 1024, with each piece's checksum; TOKENIZER_DIR names the folder of the vocabulary."""
+    return (pack_documents(_table(spark, folder, "documents"), ranks_file())
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
 
 
 def ranks_file() -> str:

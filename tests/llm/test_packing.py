@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm.packing import CAPACITY, pack_documents, plan_sequences
+from shelfwise.llm.queries import packed_sequences, ranks_file
 
 
 @pytest.fixture(scope="module")
@@ -30,15 +31,23 @@ def test_pieces_carry_the_ids_in_order(documents, odd_texts, vocabulary):
         ids = np.array(tokenizer.encode(row["text"] or "", add_special_tokens=False).ids + [2], "<u4")
         mine = pieces[row["doc_id"]]
         assert mine["piece"].tolist() == list(range(len(mine))) and mine["length"].sum() == len(ids)
-        for start, length, crc in zip(mine["start"], mine["length"], mine["ids_crc32"], strict=True):
-            assert crc == zlib.crc32(ids[start:start + length].tobytes()), row["doc_id"]
+        assert b"".join(mine["ids"]) == ids.tobytes(), row["doc_id"]
+        assert (mine["start"] == mine["length"].cumsum() - mine["length"]).all() and (4 * mine["length"] == mine["ids"].map(len)).all()
         assert len(ids) > CAPACITY or len(mine) == 1
-    for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
+    assert (packed["sequence_id"].diff() != 0).sum() == packed["sequence_id"].nunique()  # a sequence's tokens stand together
+    for _, sequence in packed.groupby("sequence_id"):
         ends = (sequence["offset"] + sequence["length"]).tolist()
         assert sequence["offset"].tolist() == [0, *ends[:-1]] and ends[-1] <= CAPACITY
     assert pack_documents(rows.limit(0), str(vocabulary / "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_checksums_are_those_of_the_packed_ids(spark, small_dir, vocabulary):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    ids = {(r["doc_id"], r["piece"]): r["ids"] for r in pack_documents(documents, ranks_file()).collect()}
+    sums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packed_sequences(spark, small_dir).collect()}
+    assert sums == {k: zlib.crc32(v) for k, v in ids.items()}
+
+
 def test_plan_is_close_to_the_fewest_sequences():
     random = np.random.default_rng(3)
     lengths = np.concatenate((random.integers(1, 1025, 5000), random.integers(1, 200, 20_000), np.full(3000, 1024), np.full(4000, 342)))
