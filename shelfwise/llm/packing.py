@@ -11,6 +11,7 @@ among the pieces of its length, and its token ids go there with it.
 from __future__ import annotations
 
 import base64
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -50,23 +51,38 @@ class Encoder:
     """Token ids of whole texts, followed by the end token, as little-endian 32-bit numbers.
 
     No token crosses a single space before a visible character, so texts are
-    encoded chunk by chunk there, and frequent chunks only once.
+    encoded chunk by chunk there, and frequent chunks only once. ``added``
+    gives the tokens with an id of their own wherever a text has them; what
+    stands between them is encoded like separate texts.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         self.chunks = _Ids(self.encode, " ")
         self.wide_space = re.compile(r" (?:\s|$)").search
         self.end = np.array([END], "<u4").tobytes()
+        self.added = {token: np.array([number], "<u4").tobytes() for token, number in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
 
     def __call__(self, text: str | None) -> bytes:
+        parts = self.parts(text or "")
+        return b"".join(self.added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts)) + self.end
+
+    def _plain(self, text: str) -> bytes:
         if not text:
-            return self.end
+            return b""
         if self.wide_space(text):
-            return np.array(self.encode(text), "<u4").tobytes() + self.end
+            return np.array(self.encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")
-        return np.array(self.encode(first), "<u4").tobytes() + b"".join(map(self.chunks.__getitem__, rest)) + self.end
+        return np.array(self.encode(first), "<u4").tobytes() + b"".join(map(self.chunks.__getitem__, rest))
+
+
+def added_tokens(ranks_file: str) -> dict[str, int]:
+    """Ids of the added tokens that the vocabulary's JSON file, next to its ranks, lists."""
+    listed = json.loads(Path(ranks_file).with_suffix(".json").read_text(encoding="utf-8"))["added_tokens"]
+    return {token["content"]: token["id"] for token in listed}
 
 
 def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -75,11 +91,11 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
     Of a longer document the first piece is the short one. ``number`` counts
     the pieces of equal length within the task that made them.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    ranks, added = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes()), added_tokens(ranks_file)
     kind = documents.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(ranks.value), TaskContext.get().partitionId()
+        encoder, task = Encoder(ranks.value, added), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows, pieces, starts, lengths, tokens = [], [], [], [], []

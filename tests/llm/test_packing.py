@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfwise.llm.packing import CAPACITY, pack_documents, plan_sequences
+from shelfwise.llm.packing import CAPACITY, Encoder, added_tokens, pack_documents, plan_sequences
 from shelfwise.llm.queries import packed_sequences, ranks_file
 
 
@@ -41,6 +41,18 @@ def test_pieces_carry_the_ids_in_order(documents, odd_texts, vocabulary):
     assert pack_documents(rows.limit(0), str(vocabulary / "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_added_tokens_inside_texts_have_their_own_id(vocabulary):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(str(vocabulary / "byte_bpe_50k.json"))
+    ranks = vocabulary / "byte_bpe_50k.tiktoken"
+    encode = Encoder(ranks.read_bytes(), added_tokens(str(ranks)))
+    # made-up texts
+    for text in ("one text <|endoftext|> and the next", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext| >", "end <|endoftext|>"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), "<u4").tolist() == [*ids, 2], text
+        assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_checksums_are_those_of_the_packed_ids(spark, small_dir, vocabulary):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     ids = {(r["doc_id"], r["piece"]): r["ids"] for r in pack_documents(documents, ranks_file()).collect()}
