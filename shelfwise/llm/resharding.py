@@ -12,10 +12,10 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfwise.llm.columns import written
+from shelfwise.session import scratch_dir
 
 BLOCKS = 8192
-#: Rows are numbered in units of at most about this share of all rows.
+#: Texts that fill more than half a shard are spread in units of about this share of all rows.
 UNITS = 1024
 
 
@@ -79,58 +79,81 @@ def place_blocks(blocks: list[tuple[int, int, int]], shards: int) -> dict[int, i
     return placed
 
 
-def reshard(documents: DataFrame, old_shards: int, shards: int) -> DataFrame:
-    """One row per document with its old_shard, its shard, and its slot there, gapless from 0.
+def reshard(documents: DataFrame, old_shards: int, shards: int, folder: str | None = None) -> DataFrame:
+    """Moves the documents to their new shards, and returns the new layout with each document's place.
 
-    Columns doc_id, size, text_crc32, old_shard, shard, slot. ``size`` is the
-    text's UTF-8 bytes plus one; a null text counts as empty. The old layout
-    deals texts to ``old_shards`` by hash. Equal texts share a shard, unless
-    they alone exceed half of one: then they are spread by row. Repeated rows keep a slot each.
+    Shards that gain or lose rows are written with all columns to ``folder``,
+    by default a new one among the shared checkpoints. The rows returned are
+    read from there, those of unchanged shards from ``documents``: the
+    documents' columns, size, text_crc32, old_shard, shard, and slot, the
+    position in the shard, gapless from 0. ``size`` is the text's UTF-8 bytes
+    plus one; a null text counts as empty. The old layout deals texts to
+    ``old_shards`` by hash. Equal texts share a shard, unless they alone exceed
+    half of one: then they are spread by row. Repeated rows keep a slot each.
     """
+    spark, documents = documents.sparkSession, documents.drop("old_shard", "shard", "slot")
     text = F.coalesce("text", F.lit(""))
-    place = F.pmod(F.xxhash64(text), F.lit(old_shards * max(BLOCKS // old_shards, 1)))
-    rows = written(documents.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-                                    F.crc32(text.cast("binary")).alias("text_crc32"), place.alias("block"),
-                                    F.monotonically_increasing_id().alias("row")), "row_sizes")
-    blocks = rows.groupBy("block").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
+    size = (F.octet_length(text) + F.lit(1)).cast("long")
+    block = F.pmod(F.xxhash64(text), F.lit(old_shards * max(BLOCKS // old_shards, 1)))
+    total = [F.count("*").alias("rows"), F.sum("size").alias("bytes")]
+    blocks = documents.select(block.alias("block"), size.alias("size")).groupBy("block").agg(*total).collect()
     all_rows, all_bytes = (sum(b[k] for b in blocks) for k in ("rows", "bytes"))
-    # large blocks are numbered in several units
-    parts = {b["block"]: max(-(-b["rows"] * UNITS // all_rows), -(-b["bytes"] * UNITS // all_bytes)) for b in blocks}
+    parts = {b["block"]: max(-(-b["rows"] * UNITS // all_rows), -(-b["bytes"] * UNITS // all_bytes)) for b in blocks
+             if 2 * b["bytes"] * shards > all_bytes}
     parts = {k: n for k, n in parts.items() if n > 8}
     unit = F.lit(0)
     if parts:
         many = F.create_map(*(F.lit(int(x)) for pair in parts.items() for x in pair))
-        unit = F.pmod(F.xxhash64("row"), F.coalesce(many[F.col("block")], F.lit(1))).cast("int")
-    rows = rows.withColumn("unit", unit)
-    units = rows.groupBy("block", "unit").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
-
-    whole = {b["block"]: b["bytes"] for b in blocks}
-    apart = {k for k, size in whole.items() if 2 * size * shards > all_bytes and k in parts}
-    keys = sorted({(u["block"], u["unit"] if u["block"] in apart else -1) for u in units})
-    numbers = {k: i for i, k in enumerate(keys)}
-    weight: dict[int, int] = defaultdict(int)
-    for u in units:
-        weight[numbers[u["block"], u["unit"] if u["block"] in apart else -1]] += u["bytes"]
-    placed = place_blocks([(i, k[0] % old_shards, weight[i]) for k, i in numbers.items()], shards)
-    before, plan = [0] * shards, []
-    for u in sorted(units, key=lambda u: (u["block"], u["unit"])):
-        shard = placed[numbers[u["block"], u["unit"] if u["block"] in apart else -1]]
-        plan.append((u["block"], u["unit"], shard, before[shard]))
-        before[shard] += u["rows"]
-    plan = rows.sparkSession.createDataFrame(plan, "block bigint, unit int, shard int, earlier bigint")
-    number = F.row_number().over(Window.partitionBy("block", "unit").orderBy("row"))
-    return (rows.withColumn("number", number).join(F.broadcast(plan), ["block", "unit"])
-            .select("doc_id", "size", "text_crc32", F.pmod("block", F.lit(old_shards)).cast("int").alias("old_shard"), "shard",
-                    (F.col("earlier") + F.col("number") - 1).alias("slot")))
-
-
-def write_changed_shards(rows: DataFrame, folder: str) -> list[int]:
+        unit = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(many[block], F.lit(1))).cast("int")
+    weight = {(b["block"], 0): b["bytes"] for b in blocks if b["block"] not in parts}
+    if parts:
+        units = documents.select(block.alias("block"), unit.alias("unit"), size.alias("size")).groupBy("block", "unit").agg(*total)
+        weight |= {(u["block"], u["unit"]): u["bytes"] for u in units.where(F.col("block").isin(*parts)).collect()}
+    keys = sorted(weight)
+    placed = place_blocks([(i, k[0] % old_shards, weight[k]) for i, k in enumerate(keys)], shards)
+    changed = sorted({x for i, k in enumerate(keys) if placed[i] != k[0] % old_shards for x in (placed[i], k[0] % old_shards)})
+
+    plan = spark.createDataFrame([(*k, placed[i]) for i, k in enumerate(keys)], "block bigint, unit int, shard int")
+    rows = (documents.select(F.struct("*").alias("row"), block.alias("block"), unit.alias("unit"))
+            .join(F.broadcast(plan), ["block", "unit"])
+            .select("row.*", F.pmod("block", F.lit(old_shards)).cast("int").alias("old_shard"), "shard"))
+    folder = folder or scratch_dir(spark, "shards")
+    write_changed_shards(rows, folder, changed)
+    layout = _stored_places(spark.read.schema(rows.drop("old_shard").schema).parquet(folder))
+    if len(changed) < shards:
+        kept = rows.where(~F.col("shard").isin(changed)).drop("old_shard")
+        layout = layout.unionByName(_places(kept, block))
+    return layout.withColumns({"size": size, "text_crc32": F.crc32(text.cast("binary")),
+                               "old_shard": F.pmod(block, F.lit(old_shards)).cast("int")})
+
+
+def _stored_places(layout: DataFrame) -> DataFrame:
+    """The stored rows with their slot: where they stand in their shard's files, taken by name."""
+    rows = layout.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    before = (rows.groupBy("shard", "_file").count()
+              .selectExpr("_file", "sum(count) over (partition by shard order by _file) - count as _before"))
+    return rows.join(F.broadcast(before), "_file").withColumn("slot", F.col("_before") + F.col("_index")).drop("_file", "_index", "_before")
+
+
+def _places(rows: DataFrame, block: F.Column) -> DataFrame:
+    """Rows of unchanged shards with their slot, numbered block by block."""
+    rows = rows.withColumns({"_block": block, "_row": F.monotonically_increasing_id()})
+    before = (rows.groupBy("shard", "_block").count()
+              .selectExpr("_block", "sum(count) over (partition by shard order by _block) - count as _before"))
+    number = F.row_number().over(Window.partitionBy("_block").orderBy("_row"))
+    return (rows.withColumn("_number", number).join(F.broadcast(before), "_block")
+            .withColumn("slot", F.col("_before") + F.col("_number") - 1).drop("_block", "_row", "_number", "_before"))
+
+
+def write_changed_shards(rows: DataFrame, folder: str, changed: list[int] | None = None) -> list[int]:
     """Writes the shards that gain or lose rows to ``folder`` as shard=N, and returns their numbers.
 
     ``rows`` has old_shard and shard besides the data. All other shards' files stay valid as they are.
+    ``changed`` gives the numbers if they are known.
     """
-    moves = rows.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    changed = sorted(r["shard"] for r in moves.collect())
+    if changed is None:
+        moves = rows.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+        changed = sorted(r["shard"] for r in moves.collect())
     (rows.where(F.col("shard").isin(changed)).drop("old_shard").hint("rebalance", "shard")
      .write.partitionBy("shard").parquet(folder))
     return changed

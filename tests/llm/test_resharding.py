@@ -57,3 +57,21 @@ def test_only_changed_shards_are_written(spark, tmp_path):
     rows = spark.createDataFrame([(1, 0, 0), (2, 1, 1), (3, 1, 2), (4, 3, 3)], "doc_id bigint, old_shard int, shard int")
     assert write_changed_shards(rows, str(tmp_path / "out")) == [1, 2]
     assert {(r["doc_id"], r["shard"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {(2, 1), (3, 2)}
+
+
+def test_documents_move_with_all_their_columns(spark, documents, tmp_path):
+    folder = str(tmp_path / "shards")
+    got = {r["doc_id"]: r for r in reshard(documents, 12, 16, folder).collect()}
+    stored = {r["doc_id"]: r for r in spark.read.parquet(folder).collect()}
+    assert any(r["old_shard"] != r["shard"] for r in got.values())
+    for row in documents.collect():
+        new = got[row["doc_id"]]
+        assert all(new[c] == row[c] for c in documents.columns)
+        if new["old_shard"] != new["shard"] or row["doc_id"] in stored:
+            assert all(stored[row["doc_id"]][c] == new[c] for c in [*documents.columns, "shard"])
+
+
+def test_unchanged_shards_are_not_written(spark, documents, tmp_path):
+    folder = tmp_path / "shards"
+    got = reshard(documents, 1, 1, str(folder)).toPandas()
+    assert sorted(got["slot"]) == list(range(documents.count())) and not list(folder.glob("shard=*"))
