@@ -2,9 +2,10 @@
 
 Pages of one host come from one template. Their DOM trees are aligned with a
 reference page of the host by simple tree matching: text that stays the same
-from page to page belongs to the template, text that varies is a slot with
-content. Elements that say what they are need no such evidence: an article is
-a slot, and navigation, adverts, forms or comments are template.
+from page to page belongs to the template, inside articles too, and text that
+varies is a slot with content. Tags add what alignment cannot see: menus and
+footers are template even if they vary, and a page's article is its content.
+Class names count only until the alignment shows a slot.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMBER = re.compile(r"\d+")
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
                    "h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,7 +41,7 @@ DEEPEST = 60
 
 @dataclass
 class Node:
-    """An element with its children; a leaf may hold one block of text."""
+    """An element with its children; a leaf may hold one block of text. Its path is negative where class names speak of template."""
 
     label: int
     path: int
@@ -49,18 +51,19 @@ class Node:
 
 @dataclass
 class Page:
-    """The text blocks in page order, each with its slot, and the tree of what is neither article nor known template."""
+    """The text blocks in page order (text, in an article, key of text and place, path), and the tree of all of them."""
 
-    blocks: list[tuple[str, bool, int]]
+    blocks: list[tuple[str, bool, int, int]]
     root: Node
     has_article: bool
 
 
 def parse(source: str) -> Page:
     """Reads markup as browsers do where it matters: missing end tags, raw elements, cut-off pages."""
-    blocks: list[tuple[str, bool, int]] = []
+    blocks: list[tuple[str, bool, int, int]] = []
     root = Node(0, 0)
-    stack: list[tuple[str, bool, bool, Node]] = [("", False, False, root)]  # tag, template, in an article, nearest node
+    # tag, template by tag, template by class names, in an article, nearest node
+    stack: list[tuple[str, bool, bool, bool, Node]] = [("", False, False, False, root)]
     parts: list[str] = []
     has_article, at = False, 0
 
@@ -68,12 +71,12 @@ def parse(source: str) -> Page:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
-            _, template, article, node = stack[-1]
+            _, template, named, article, node = stack[-1]
             if text and not template:
                 key = zlib.crc32(text.encode("utf-8", "replace"), node.path) + 1
-                blocks.append((text, article, key))
-                if not article:
-                    node.children.append(Node(1, node.path, key))
+                path = -node.path - 1 if named else node.path
+                blocks.append((text, article, key, path))
+                node.children.append(Node(1, path, key))
 
     while True:
         tag = _TAG.search(source, at)
@@ -92,7 +95,7 @@ def parse(source: str) -> Page:
         if tag[1]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == name:
-                    flush() if stack[k][1] != stack[k - 1][1] else None
+                    flush() if stack[k][1:3] != stack[k - 1][1:3] else None
                     del stack[k:]
                     break
                 if name not in BLOCKS and stack[k][0] in BLOCKS:
@@ -112,20 +115,25 @@ def parse(source: str) -> Page:
                     break
                 if stack[k][0] in BLOCKS:
                     break
-        _, template, article, node = stack[-1]
+        _, template, named, article, node = stack[-1]
         marks = " ".join(m[2] or m[3] or m[4] or "" for m in _MARKS.finditer(tag[3])) if tag[3] else ""
         said = {x.lower() for x in _WORD.findall(marks)}
-        template = template or name not in ("html", "body", "article", "main") and (
-            name in TEMPLATE_TAGS or bool(said & TEMPLATE_WORDS) or not article and (name == "header" or "header" in said))
-        if template and not stack[-1][1]:
+        template = template or name in TEMPLATE_TAGS or not article and name == "header"
+        says_template = bool(said & TEMPLATE_WORDS) or not article and "header" in said
+        if name in ("article", "main") or "main" in said and name in BLOCKS and not says_template:
+            # what stands around an article says nothing about it
+            named = named and (article or says_template)
+            article = article or not template
+            has_article = has_article or article and not named
+        elif name not in ("html", "body"):
+            named = named or says_template
+        if (template, named) != stack[-1][1:3]:
             flush()
-        if not template and (name in ("article", "main") or "main" in said and name in BLOCKS):
-            article = has_article = True
-        if name in BLOCKS and not template and not article and len(stack) < DEEPEST:
-            label = zlib.crc32(f"{name} {marks}".encode("utf-8", "replace"))
+        if name in BLOCKS and name not in ("html", "body") and not template and len(stack) < DEEPEST:
+            label = zlib.crc32(f"{name} {_NUMBER.sub('', marks)}".encode("utf-8", "replace"))
             node.children.append(child := Node(label, zlib.crc32(label.to_bytes(4, "little"), node.path)))
             node = child
-        stack.append((name, template, article, node))
+        stack.append((name, template, named, article, node))
     flush()
     return Page(blocks, root, has_article)
 
@@ -139,15 +147,15 @@ def match_trees(a: Node, b: Node) -> tuple[float, list[tuple[Node, Node]]]:
         return 0.0, []
     if not a.children or not b.children:
         return 1.0 + 0.5 * (a.text == b.text != 0), [(a, b)]
-    pairs = [[match_trees(x, y) if x.children and y.children else None for y in b.children] for x in a.children]
+    inner = [j for j, y in enumerate(b.children) if y.children]
+    pairs = [{j: match_trees(x, b.children[j]) for j in inner} if x.children else {} for x in a.children]
     labels, texts = (np.array([[getattr(y, k) for y in b.children]]) for k in ("label", "text"))
     best = np.zeros((len(a.children) + 1, len(b.children) + 1))
     weights = np.zeros((len(a.children), len(b.children)))
     for i, x in enumerate(a.children):
         weights[i] = (labels == x.label) * (1.0 + 0.5 * ((texts == x.text) & (texts != 0)))[0]
-        for j, found in enumerate(pairs[i]):
-            if found:
-                weights[i, j] = found[0]
+        for j, found in pairs[i].items():
+            weights[i, j] = found[0]
         best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + weights[i]))
     matched = [(a, b)]
     i, j = len(a.children), len(b.children)
@@ -158,16 +166,18 @@ def match_trees(a: Node, b: Node) -> tuple[float, list[tuple[Node, Node]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            matched += pairs[i][j][1] if pairs[i][j] else [(a.children[i], b.children[j])]
+            matched += pairs[i][j][1] if j in pairs[i] else [(a.children[i], b.children[j])]
     return 1.0 + best[-1, -1], matched
 
 
 def _flat(root: Node) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Depth, label, path and text of the nodes in page order."""
+    """Depth, label, path and text of the nodes in page order; an element with one block of text alone is one node."""
     out: tuple[list[int], list[int], list[int], list[int]] = ([], [], [], [])
     todo = [(root, 0)]
     while todo:
         node, depth = todo.pop()
+        if len(node.children) == 1 and node.children[0].text:
+            node = Node(node.label, node.children[0].path, node.children[0].text)
         for values, x in zip(out, (depth, node.label, node.path, node.text), strict=True):
             values.append(x)
         todo += [(x, depth + 1) for x in reversed(node.children)]
@@ -208,11 +218,13 @@ def _with_value_of_host(pages: DataFrame, values: DataFrame, large: DataFrame) -
 
 
 def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) -> DataFrame:
-    """Columns host and value: the text blocks that are the same on the host's pages.
+    """Columns host and value: the text blocks that are the same on the host's pages, and the negative paths whose text varies.
 
     Every page is aligned with one reference page of its host. A block counts
     as template if at least ``pages_needed`` pages with other text besides have
-    it in the same place, and nine tenths of all pages that have the place.
+    it in the same place, and nine tenths of all pages that have the place. The
+    same numbers of pages with differing text make a slot of a path that class
+    names call template.
     """
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,6 +245,10 @@ def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) ->
                         hosts.append(row["host"])
                         places.append(b.text)
                         same.append(int(a.text == b.text))
+                        if b.path < 0:
+                            hosts.append(row["host"])
+                            places.append(b.path)
+                            same.append(int(a.text != b.text))
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.int64()), pa.array(same, pa.int64())],
                                              ["host", "place", "same"])
 
@@ -249,9 +265,13 @@ def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) ->
 
 
 def page_text(source: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """Blocks of the page's article, or without one all blocks that are no template, two line feeds apart."""
+    """Blocks of the page's article, or without one of the whole page, that are no template, two line feeds apart.
+
+    Class names alone never leave a page without text.
+    """
     page = parse(source or "")
-    return "\n\n".join(text for text, article, key in page.blocks if article or not page.has_article and key not in template)
+    blocks = [(text, path) for text, article, key, path in page.blocks if (article or not page.has_article) and key not in template]
+    return "\n\n".join([text for text, path in blocks if path >= 0 or path in template] or [text for text, _ in blocks])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -59,3 +59,12 @@ def test_tree_matching_counts_common_nodes():
     score, pairs = match_trees(a, b)
     assert score > 5 and len(pairs) >= 6
     assert match_trees(a, a)[0] >= score
+
+
+def test_alignment_decides_inside_articles(spark):
+    def page(i: int) -> str:
+        return (f"<body class='post-{i}'><article id='post-{i}'><p>Story {i} begins</p><p>Read our guide to the harbour</p>"
+                f"<div class='notice'><p>Tide {i} is high</p></div><div class='alert'><p>Sign up</p></div></article></body>")
+    rows = [(i, f"https://a.example/{i}", page(i)) for i in range(8)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} begins\n\nTide {i} is high" for i in range(8)}
