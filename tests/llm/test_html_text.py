@@ -61,6 +61,13 @@ def test_tree_matching_counts_common_nodes():
     assert match_trees(a, a)[0] >= score
 
 
+def test_class_names_do_not_discard_the_article():
+    article = "<article><p>The story</p><div class='share'>No</div></article>"
+    for around in ("class='content has-sidebar'", "id='page' class='nav-fixed'"):
+        assert page_text(f"<body><div class='menu'>No</div><div {around}>{article}</div></body>") == "The story"
+        assert page_text(f"<div {around}><p>The story</p></div>") == "The story"
+
+
 def test_alignment_decides_inside_articles(spark):
     def page(i: int) -> str:
         return (f"<body class='post-{i}'><article id='post-{i}'><p>Story {i} begins</p><p>Read our guide to the harbour</p>"
