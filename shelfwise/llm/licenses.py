@@ -34,6 +34,12 @@ TEMPLATES = (
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
     Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("general public license version 3",)),
     Template("gpl-2.0", "licensed under the GNU General Public License, version 2", ("general public license version 2",)),
+    Template("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of "
+             "the License, or (at your option) any later version",
+             ("gnu general public license as published by", "either version 3 of the license")),
+    Template("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of "
+             "the License, or (at your option) any later version",
+             ("gnu general public license as published by", "either version 2 of the license")),
     Template("lgpl", "licensed under the GNU Lesser General Public License, version", ("lesser general public license",)),
     Template("agpl-3.0", "licensed under the GNU Affero General Public License, version 3", ("affero general public license",)),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license",)),

@@ -37,3 +37,13 @@ def test_notices_are_found_inside_other_text_and_need_their_phrases(spark):
     for i, template in enumerate(TEMPLATES):
         assert template.label in got[i]["labels"].split(","), template
     assert got[100]["labels"] == "" and got[101]["labels"] == ""
+
+
+def test_gpl_file_notices_name_their_version(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+              "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    rows = [(2, notice.format("", 2)), (3, notice.format("", 3)), (4, notice.format("Lesser ", 3))]
+    got = {r["doc_id"]: r["labels"].split(",") for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert "gpl-2.0" in got[2] and "gpl-3.0" not in got[2]
+    assert "gpl-3.0" in got[3] and "gpl-2.0" not in got[3]
+    assert not {"gpl-2.0", "gpl-3.0"} & set(got[4])
