@@ -5,7 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -19,12 +18,7 @@ TESTS = Path(__file__).resolve().parent
 if str(TESTS) not in sys.path:
     sys.path.insert(0, str(TESTS))
 
-
-def data_dir() -> Path:
-    value = os.environ.get("TEST_DATA_DIR")
-    if not value:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return Path(value)
+from rawrows import data_dir
 
 
 @pytest.fixture(scope="session")

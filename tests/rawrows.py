@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conftest import data_dir
+
+def data_dir() -> Path:
+    """The folder of the test tables, from TEST_DATA_DIR."""
+    value = os.environ.get("TEST_DATA_DIR")
+    if not value:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return Path(value)
 
 
 def raw_schema(spark: SparkSession, table: str):
