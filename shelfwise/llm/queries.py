@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm import factorisation, quality_rules, toxicity
+from shelfwise.llm.clustering import cluster_vectors
+from shelfwise.llm.collocations import mine_collocations
 from shelfwise.llm.columns import remainder
 from shelfwise.llm.decontamination import find_leaks
 from shelfwise.llm.html_text import extract_pages
@@ -83,3 +85,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_pages(_table(spark, folder, "pages"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that most surely belong together."""
+    return mine_collocations(_table(spark, folder, "documents"))
+
+
+def by_digest(column: str) -> F.Column:
+    """A fixed, arbitrary order of vectors: the SHA-256 of their numbers."""
+    return F.sha2(F.concat(F.lit("2:"), F.col(column).cast("string")), 256)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster, of 40 after five rounds."""
+    return cluster_vectors(_table(spark, folder, "embeddings"), 40, 5, seed_order=by_digest)

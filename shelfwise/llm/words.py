@@ -95,8 +95,8 @@ def sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def split(data: np.ndarray, cuts: np.ndarray, separators: np.ndarray, fold: np.ndarray = SAME) -> Words:
-    """Maximal runs of bytes that are no separators, within each text."""
+def runs(data: np.ndarray, cuts: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of bytes that are no separators, within each text."""
     word = ~separators[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
@@ -104,7 +104,12 @@ def split(data: np.ndarray, cuts: np.ndarray, separators: np.ndarray, fold: np.n
     inner = cuts[(cuts > 0) & (cuts < len(data))]
     first[inner] = word[inner]
     last[inner - 1] = word[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def split(data: np.ndarray, cuts: np.ndarray, separators: np.ndarray, fold: np.ndarray = SAME) -> Words:
+    """The runs between separators as words."""
+    starts, ends = runs(data, cuts, separators)
     return Words(data, cuts, _hashes(data, starts, ends, fold), starts, ends, np.searchsorted(starts, cuts))
 
 
@@ -127,7 +132,7 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, low + 2 * SLICE, "right")))
         high = int(ends[to - 1])
-        powers, inverse = _tables(high - int(low))
+        powers, inverse = power_tables(high - int(low))
         total = np.zeros(high - int(low) + 1, np.uint64)
         np.cumsum((fold[data[low:high]].astype(np.uint64) + np.uint64(1)) * powers[:len(total) - 1], out=total[1:])
         first, last = starts[at:to] - low, ends[at:to] - low
@@ -138,7 +143,7 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np
     return out
 
 
-def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, at least ``size`` of them."""
     global _powers
     if len(_powers[0]) < size:
