@@ -220,9 +220,13 @@ def score_runs(runs: DataFrame, covered: int = 50) -> DataFrame:
 
 def best_phrases(runs: DataFrame, top: int = 2000) -> DataFrame:
     """Each language's best phrases: lang, rank, phrase, a, l, r, n, score, ordered by score, then a, then phrase."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (score_runs(runs).withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    def ranked(phrases: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return phrases.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+
+    # A large language is ranked in parts first, so its last task gets few rows.
+    parts = ranked(score_runs(runs).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64))), "lang", "part")
+    return ranked(parts, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_collocations(documents: DataFrame, top: int = 2000, longest: int = 3, least: int = 10) -> DataFrame:
