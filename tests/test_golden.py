@@ -100,7 +100,7 @@ def raw_lines_schema():
             "qty double, unit_price double, discount_amt double, line_total double, unit_cost double, warehouse_id string")
 
 
-def test_lot_ledger_semantics(spark, small_dir):
+def test_lot_ledger_semantics(spark, small_dir, tmp_path):
     # Made-up ledger requests covering replay, key conflict, zero delta,
     # negative balance and correction.
     t0 = datetime(2026, 1, 1)
@@ -120,10 +120,28 @@ def test_lot_ledger_semantics(spark, small_dir):
     assert (r.remaining, r.applied, r.rejected, r.status) == (Decimal("3.500"), 3, 3, "active")
     unused = _lake(spark, small_dir, lot_requests=rows[3:4], lots=[{**lots[0], "lot_id": "L2"}])
     assert ledger.lot_ledger_fold(unused).first().remaining == Decimal("10.000")
-    reasons = {v.request_id: v.reason for v in ledger.lot_violations(lake).collect()}
+    ledger.lot_ledger_fold(lake, str(tmp_path / "violations"))
+    reasons = {v.request_id: v.reason for v in spark.read.parquet(str(tmp_path / "violations")).collect()}
     assert reasons == {4: "key_conflict", 5: "zero_delta", 6: "negative_balance"}
-    again = _lake(spark, small_dir, lot_requests=rows + rows, lots=lots)
-    assert ledger.lot_ledger_fold(again).first().remaining == Decimal("3.500")
+    # The whole log twice, also without the correction at its end, changes nothing.
+    for log in (rows, rows[:6]):
+        once, twice = (ledger.lot_ledger_fold(_lake(spark, small_dir, lot_requests=x, lots=lots)).first() for x in (log, log + log))
+        assert once == twice and once.applied == len(log) - 4
+    # Requests without a key each stand for themselves.
+    unkeyed = [{**rows[1], "request_id": i, "idempotency_key": None} for i in (8, 9)]
+    assert ledger.lot_ledger_fold(_lake(spark, small_dir, lot_requests=unkeyed * 2, lots=lots)).first().remaining == Decimal("2.000")
+
+
+def test_lots_of_a_tenant_by_expiry(spark, small_dir):
+    # Made-up lots of two tenants.
+    lot = lambda i, tenant, day, received: {"lot_id": f"L{i}", "tenant": tenant, "product_id": " P1\n", "lot_code": "X", "received_on": date(2026, 1, 1),
+                                            "expires_on": day, "received_quantity": Decimal(received), "created_at": datetime(2026, 1, 1)}
+    lake = _lake(spark, small_dir, lot_requests=[], lots=[
+        lot(1, "a", None, "1"), lot(2, "a", date(2026, 8, 1), "2"), lot(3, "a", date(2026, 7, 1), "0"), lot(4, "b", date(2026, 7, 1), "4")])
+    listed = lambda **by: [(r.position, r.lot_id, r.product_id) for r in ledger.lot_list(lake, **by).orderBy("position").collect()]
+    assert listed() == [(1, "L3", "P1"), (2, "L2", "P1"), (3, "L1", "P1")]
+    assert listed(status="active", product_id="P1 ") == [(1, "L2", "P1"), (2, "L1", "P1")]
+    assert listed(expires_before=date(2026, 7, 31)) == [(1, "L3", "P1")] and listed(tenant="b") == [(1, "L4", "P1")]
 
 
 def test_json_export_round_trip(spark, small_dir, tmp_path):
