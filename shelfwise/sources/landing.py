@@ -1,16 +1,18 @@
 """Raw layer landing: every extract stored unchanged under its ingest date.
 
-A stored partition is replaced, never appended to (dynamic partition
-overwrite), so re-running or resuming after a stop stores the same rows.
-Rows are repartitioned by ingest date before the write, so each stored date
-is one file written by one task.
+Pending dates are landed in date order, a group of dates at a time, so a run
+that stops halfway leaves all dates up to one and the next run goes on from
+there. A stored partition is replaced, never appended to. Rows are counted
+while they are written; a date is landed once the manifest, a table beside the
+landed ones, says that as many rows were stored.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shelfwise.sources.raw import VERSIONED_TABLES
@@ -18,54 +20,76 @@ from shelfwise.sources.raw import VERSIONED_TABLES
 MANIFEST_SCHEMA = "table_name string, ingest_date date, row_count bigint, column_count int, count_check string"
 
 
-def landed_dates(spark: SparkSession, path: str) -> DataFrame | None:
-    """Ingest dates already stored at ``path`` (None when nothing is)."""
-    try:
-        return spark.read.parquet(path).select("ingest_date").distinct()
-    except AnalysisException:
-        return None
+class LandingError(RuntimeError):
+    """Stored rows of a table differ from those that were written."""
 
 
-def land_table(df: DataFrame, path: str, force: bool = False) -> DataFrame:
-    """Store the pending ingest dates of one raw table at ``path``; returns
-    the rows read per stored date."""
-    spark = df.sparkSession
-    done = None if force else landed_dates(spark, path)
-    todo = df if done is None else df.join(done, "ingest_date", "left_anti")
-    read_counts = todo.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("read_rows"))
-    (todo.hint("rebalance", "ingest_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
-    return read_counts
+def read_manifest(spark: SparkSession, target: str, table: str | None = None) -> DataFrame:
+    """One row for each landed date of each table (or of one)."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_manifest").select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
+    except AnalysisException:
+        rows = spark.createDataFrame([], MANIFEST_SCHEMA)
+    return rows if table is None else rows.filter(F.col("table_name") == table)
+
+
+def read_landed(spark: SparkSession, target: str, table: str, ingest_date: date | None = None) -> DataFrame:
+    """The extract of one landed date (default: the latest); reads that partition only."""
+    rows = spark.read.parquet(f"{target}/{table}")
+    latest = read_manifest(spark, target, table).filter("count_check = 'OK'").agg(F.max("ingest_date")).first()[0]
+    return rows.filter(F.col("ingest_date") == F.lit(ingest_date or latest))
+
+
+def stored_counts(spark: SparkSession, path: str, dates: list[date]) -> dict[date, int]:
+    """Rows stored under each of the dates."""
+    rows = spark.read.parquet(path).filter(F.col("ingest_date").isin(dates)).groupBy("ingest_date").count()
+    return {r.ingest_date: r["count"] for r in rows.collect()}
+
+
+def land_table(df: DataFrame, target: str, table: str, force: bool = False, dates_per_write: int = 120) -> None:
+    """Store the pending ingest dates of one raw table (all with ``force``)
+    under ``target/table`` and note them in the manifest.
+
+    Raises LandingError at the first group of dates of which not all rows are
+    stored; later dates then stay pending.
+    """
+    spark, path = df.sparkSession, f"{target}/{table}"
+    # One entry for each day of extracts, whatever their size.
+    known = {r.ingest_date: r for r in read_manifest(spark, target, table).collect()}
+    landed = set() if force else {d for d, r in known.items() if r.count_check == "OK"}
+    dates = [r[0] for r in df.select("ingest_date").distinct().orderBy("ingest_date").collect() if r[0] not in landed]
+    for first in range(0, len(dates), dates_per_write):
+        group = dates[first:first + dates_per_write]
+        seen = Observation()
+        # The rows are observed behind the shuffle, in the tasks that write them.
+        rows = df.filter(F.col("ingest_date").between(group[0], group[-1]) & F.col("ingest_date").isin(group)).hint("rebalance", "ingest_date")
+        (rows.observe(seen, *[F.count_if(F.col("ingest_date") == d).alias(d.isoformat()) for d in group])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
+        read, stored = seen.get, stored_counts(spark, path, group)
+        wrong = [d for d in group if read[d.isoformat()] != stored.get(d, 0)]
+        known |= {d: (table, d, stored.get(d, 0), len(df.columns) - 1, "MISMATCH" if d in wrong else "OK") for d in group}
+        (spark.createDataFrame([known[d] for d in sorted(known)], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(f"{target}/_manifest"))
+        if wrong:
+            raise LandingError(f"{table}: stored rows differ from those written on {', '.join(map(str, wrong[:10]))}")
 
 
 def raw_extract_landing(lake, target: str | None = None, force: bool = False,
                         tables=VERSIONED_TABLES) -> DataFrame:
     """Land every versioned raw table under ``target/<table>`` by ingest date
-    and return the manifest with a count check per (table, ingest_date)."""
+    and return the manifest. A table whose counts differ stops there; the
+    others are landed before the error is raised."""
     from shelfwise.session import scratch_dir
-    spark = lake.spark
-    target = target or scratch_dir(spark, "raw-landing")
-    rows = []
-    for t in tables:
-        src = lake.raw(t)
-        path = f"{target}/{t}"
-        land_table(src, path, force)
-        read = src.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("read_rows"))
-        stored = spark.read.parquet(path).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("row_count"))
-        ncols = len([c for c in src.columns if c != "ingest_date"])
-        m = read.join(stored, "ingest_date", "full").select(
-            F.lit(t).alias("table_name"), "ingest_date", F.coalesce("row_count", F.lit(0)).alias("row_count"),
-            F.lit(ncols).alias("column_count"),
-            F.when(F.col("row_count") == F.col("read_rows"), "OK").otherwise("MISMATCH").alias("count_check"))
-        rows.append(m)
-    return reduce(DataFrame.unionByName, rows)
-
-
-def assert_landed(manifest: DataFrame) -> None:
-    """Fail when any stored partition differs from what was read."""
-    bad = manifest.filter(F.col("count_check") != "OK").select("table_name", "ingest_date").limit(10).collect()
-    if bad:
-        raise RuntimeError("landed counts differ: " + ", ".join(f"{r.table_name}@{r.ingest_date}" for r in bad))
+    target = target or scratch_dir(lake.spark, "raw-landing")
+    failed = []
+    for table in tables:
+        try:
+            land_table(lake.raw(table), target, table, force)
+        except LandingError as error:
+            failed.append(str(error))
+    if failed:
+        raise LandingError("; ".join(failed))
+    return read_manifest(lake.spark, target)
 
 
 def manifest_count_check(lake, counts: DataFrame | None = None) -> DataFrame:

@@ -15,18 +15,39 @@ from shelfwise.sources import landing
 AS_OF = date(2026, 6, 30)
 
 
-def test_landing_replaces_partitions_and_skips_landed_dates(spark, small_dir, tmp_path):
+def test_landing_resumes_in_date_order(spark, small_dir, tmp_path, monkeypatch):
     raw = spark.read.parquet(f"{small_dir}/invoice_headers.parquet")
     dates = [r[0] for r in raw.select("ingest_date").distinct().orderBy("ingest_date").limit(6).collect()]
-    part = raw.filter(F.col("ingest_date").isin(dates))
-    path = str(tmp_path / "landed")
-    landing.land_table(part.filter(F.col("ingest_date").isin(dates[:3])), path)
-    landing.land_table(part, path)                 # lands the three pending dates only
-    landing.land_table(part, path, force=True)     # replaces, never appends
-    landing.land_table(part, path)                 # nothing pending
-    stored = spark.read.parquet(path)
-    assert stored.count() == part.count()
-    assert stored.exceptAll(part.select(*stored.columns)).count() == 0
+    part, target = raw.filter(F.col("ingest_date").isin(dates)), str(tmp_path)
+    land = lambda df, **how: landing.land_table(df, target, "invoice_headers", dates_per_write=2, **how)
+    manifest = lambda: {r.ingest_date: r.count_check for r in landing.read_manifest(spark, target, "invoice_headers").collect()}
+    # A write that loses rows of the fourth date: the run stops there.
+    count = landing.stored_counts
+    monkeypatch.setattr(landing, "stored_counts", lambda *a: {d: n - (d == dates[3]) for d, n in count(*a).items()})
+    with pytest.raises(landing.LandingError, match=str(dates[3])):
+        land(part)
+    assert manifest() == dict(zip(dates, ["OK", "OK", "OK", "MISMATCH"]))
+    monkeypatch.undo()
+    land(part)                 # lands the three pending dates only
+    land(part, force=True)     # replaces, never appends
+    land(part)                 # nothing pending
+    stored = spark.read.parquet(f"{target}/invoice_headers")
+    assert manifest() == dict.fromkeys(dates, "OK")
+    assert stored.count() == part.count() and stored.exceptAll(part.select(*stored.columns)).count() == 0
+    for day in (dates[0], None):
+        want = part.filter(F.col("ingest_date") == F.lit(day or dates[-1]))
+        assert landing.read_landed(spark, target, "invoice_headers", day).count() == want.count() > 0
+
+
+def test_manifest_check_finds_missing_and_short_dates(spark, small_dir):
+    lake = Lake(spark, small_dir, AS_OF)
+    right = landing.manifest_count_check(lake).collect()
+    assert {(r.status, r.overall) for r in right} == {("OK", "PASS")} and len({r.table_name for r in right}) == 5
+    counts = spark.createDataFrame([(r.table_name, r.ingest_date, r.actual - (r.table_name == "stock_moves")) for r in right if r.table_name != "purchase_docs"],
+                                   "table_name string, ingest_date date, row_count bigint")
+    got = {r.table_name: (r.status, r.overall) for r in landing.manifest_count_check(lake, counts).collect()}
+    assert got == {"invoice_headers": ("OK", "FAIL"), "invoice_lines": ("OK", "FAIL"), "purchase_lines": ("OK", "FAIL"),
+                   "stock_moves": ("MISMATCH", "FAIL"), "purchase_docs": ("MISSING", "FAIL")}
 
 
 def test_silver_gate_fails_on_duplicate_keys(spark, small_dir):
