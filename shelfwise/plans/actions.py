@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.operators import latest_by, page
 from shelfwise.plans.params import as_date
+from shelfwise.plans.rebuild import read_table, write_table
+from shelfwise.session import scratch_dir
 
 PAYLOAD_SCHEMA = "product_id string, qty bigint, reason string"
 
@@ -41,15 +43,16 @@ def action_payload_items(lake) -> DataFrame:
         F.when(pid.isNotNull(), F.sum("_p.qty")).alias("qty"))
 
 
-def action_log_monthly_layout(lake) -> DataFrame:
-    """Rows and time span per calendar month of the action log (retries
-    included)."""
-    a = lake.raw("app_actions")
-    return a.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+def write_action_log(lake, path: str) -> DataFrame:
+    """The action log as it came, retries included, written with one partition for each month of created_at."""
+    log = lake.raw("app_actions").withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+    write_table(log, path, "month")
+    return read_table(lake.spark, path, log)
 
 
-def write_action_log(lake, path: str) -> None:
-    """Write the raw action log partitioned by month of created_at."""
-    a = lake.raw("app_actions").withColumn("month", F.date_format("created_at", "yyyy-MM"))
-    a.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+def action_log_monthly_layout(lake, out: str | None = None) -> DataFrame:
+    """Rows and time span of each month of the log, as written under ``out``
+    (default: a new folder beside the checkpoints)."""
+    log = write_action_log(lake, out or scratch_dir(lake.spark, "action-log"))
+    return log.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.min("created_at").alias("first_at"),
+                                    F.max("created_at").alias("last_at"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shelfwise.functions import abs_pct_error, resum, sym_pct_error
 from shelfwise.operators import append_once, latest_by, top_n
 from shelfwise.plans.params import as_text
+from shelfwise.session import scratch_dir, stored
 
 
 def _week(c="business_date") -> F.Column:
@@ -29,7 +30,7 @@ def _level(ratio: F.Column, base: F.Column, value: F.Column) -> F.Column:
             .when(ratio > 1.5, "HIGH").when(ratio > 1.3, "MEDIUM").otherwise("OK"))
 
 
-def forecast_drift_monitor(lake, days: int = 56) -> DataFrame:
+def weekly_drift(lake, days: int = 56) -> DataFrame:
     """Weekly WAPE of the baseline over the last ``days`` days against the
     mean of the previous four weeks, with a drift level."""
     f = lake.seasonal_baseline_forecast.filter(
@@ -46,17 +47,29 @@ def forecast_drift_monitor(lake, days: int = 56) -> DataFrame:
                     _level(ratio, F.col("prev4_mean"), F.col("wape")).alias("level"))
 
 
-def append_drift_alerts(history: DataFrame, weekly: DataFrame, as_of) -> DataFrame:
-    """Alert history plus the weeks not yet in it; a bootstrap 'UNKNOWN' row
-    for the as_of week when there is no data at all."""
-    new = weekly.join(history.select("week_start"), "week_start", "left_anti")
+DRIFT_SCHEMA = "week_start date, wape double, prev4_mean double, ratio double, level string"
+
+
+def new_drift_alerts(history: DataFrame, weekly: DataFrame, as_of) -> DataFrame:
+    """The weeks that the alert history does not have yet; without any data,
+    an 'UNKNOWN' row for the week of as_of, so that the silence is on record."""
     has_data = weekly.select(F.lit(1)).limit(1).exists()
-    boot = (weekly.sparkSession.range(1)
-            .select(F.date_trunc("week", F.lit(as_of)).cast("date").alias("week_start"),
-                    F.lit(None).cast("double").alias("wape"), F.lit(None).cast("double").alias("prev4_mean"),
-                    F.lit(None).cast("double").alias("ratio"), F.lit("UNKNOWN").alias("level"))
-            .filter(~has_data).join(history.select("week_start"), "week_start", "left_anti"))
-    return history.unionByName(new.select(*history.columns)).unionByName(boot.select(*history.columns))
+    silent = (weekly.sparkSession.range(1)
+              .select(F.date_trunc("week", F.lit(as_of)).cast("date").alias("week_start"),
+                      *[F.lit(None).cast("double").alias(c) for c in ("wape", "prev4_mean", "ratio")], F.lit("UNKNOWN").alias("level"))
+              .filter(~has_data))
+    return weekly.unionByName(silent).join(history.select("week_start"), "week_start", "left_anti")
+
+
+def forecast_drift_monitor(lake, days: int = 56, out: str | None = None) -> DataFrame:
+    """Drift of the baseline forecast by week; weeks that the alert history
+    under ``out`` does not have yet are added to it and never change after."""
+    from shelfwise.plans.snapshots import read_history
+    weekly = stored(weekly_drift(lake, days), "drift")
+    out = out or scratch_dir(lake.spark, "drift-alerts")
+    new = new_drift_alerts(read_history(lake.spark, out, DRIFT_SCHEMA), weekly, lake.as_of)
+    (new.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(out))
+    return weekly
 
 
 def category_drift(lake, days: int = 30) -> DataFrame:
@@ -182,9 +195,10 @@ def candidate_forecasts(lake) -> DataFrame:
         "product_id", "business_date", "m.horizon", "m.model", "m.predicted")
 
 
-def model_selection(lake, forecasts: DataFrame | None = None) -> DataFrame:
+def model_selection(lake, forecasts: DataFrame | None = None, out: str | None = None) -> DataFrame:
     """Best model per (product, horizon) by WAPE over all its points with
-    actual demand > 0 (ties: model name)."""
+    actual demand > 0 (ties: model name). The chosen model's forecasts are
+    written to ``out`` (default: a new folder beside the checkpoints)."""
     fc = forecasts if forecasts is not None else candidate_forecasts(lake)
     actual = lake.sales_days.groupBy("product_id", "business_date").agg(resum("qty").cast("double").alias("actual"))
     j = fc.join(actual, ["product_id", "business_date"]).filter(F.col("actual") > 0)
@@ -192,15 +206,17 @@ def model_selection(lake, forecasts: DataFrame | None = None) -> DataFrame:
     m = j.groupBy("product_id", "horizon", "model").agg(
         (F.sum(err) / F.sum("actual") * 100).alias("wape"), F.count(F.lit(1)).alias("points"))
     best = latest_by(m, ["product_id", "horizon"], ["wape", "model"], pick="min")
-    return best.select("product_id", F.col("horizon").cast("int").alias("horizon"), F.col("model").alias("best_model"),
-                       F.round("wape", 2).alias("best_wape"), "points")
+    chosen = stored(best.select("product_id", F.col("horizon").cast("int").alias("horizon"), F.col("model").alias("best_model"),
+                                F.round("wape", 2).alias("best_wape"), "points"), "chosen-models")
+    best_forecasts(fc, chosen).write.mode("overwrite").parquet(out or scratch_dir(lake.spark, "best-forecasts"))
+    return chosen
 
 
 def best_forecasts(forecasts: DataFrame, selection: DataFrame) -> DataFrame:
     """Forecast rows of the chosen model per (product, horizon), clipped at 0."""
     s = selection.select("product_id", "horizon", F.col("best_model").alias("model"))
     return (forecasts.join(s, ["product_id", "horizon", "model"])
-            .withColumn("predicted", F.greatest(F.col("predicted"), F.lit(0.0))))
+            .withColumn("predicted", F.greatest(F.coalesce("predicted", F.lit(0.0)), F.lit(0.0))))
 
 
 def forecast_lookup(lake, product_id=None) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shelfwise.functions import dsum
 from shelfwise.plans.joins import join_ns
 from shelfwise.plans.marts import month_of
+from shelfwise.plans.rebuild import read_table, write_table
+from shelfwise.session import scratch_dir
 
 
 def abc_class_migration(lake) -> DataFrame:
@@ -42,8 +44,9 @@ def stock_month_history(lake, out: str | None = None) -> DataFrame:
     and days that the stock would last.
 
     Stock is constant between two movements, so each such span is split at the
-    month ends and weighs its days; no row per day is made. With ``out``, the
-    mart is written there by month and months produced before are replaced.
+    month ends and weighs its days; no row per day is made. The mart is written
+    by month to ``out`` (default: a new folder beside the checkpoints), where
+    months produced before are replaced.
     """
     key = ["product_id", "warehouse_id"]
     zero = F.coalesce("qty", F.lit(0.0))
@@ -66,8 +69,6 @@ def stock_month_history(lake, out: str | None = None) -> DataFrame:
     result = j.select("month", *key, "days", F.coalesce(opening, F.lit(0)).cast("double").alias("opening"),
                       F.col("closing").cast("double").alias("closing"), avg.alias("avg_stock"), "days_out", units.alias("units_sold"),
                       F.when(units > 0, F.col("days") * avg / units).alias("days_in_stock"))
-    if out is None:
-        return result
-    from shelfwise.plans.rebuild import read_table, write_table
+    out = out or scratch_dir(lake.spark, "stock-months")
     write_table(result, out, "month")
     return read_table(lake.spark, out, result)

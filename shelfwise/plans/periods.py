@@ -8,7 +8,9 @@ from shelfwise.defaults import MIN_BUSINESS_DATE
 from shelfwise.functions import dsum, payment_label
 from shelfwise.plans.marts import month_of
 from shelfwise.plans.params import as_date, month_start
+from shelfwise.plans.rebuild import read_table, write_table
 from shelfwise.plans.silver import dim_calendar
+from shelfwise.session import scratch_dir
 
 
 def _amount(total: Column, digits: int = 2) -> Column:
@@ -20,9 +22,14 @@ def _share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.round(part * 100 / whole, 2).cast("double"))
 
 
-def trading_calendar(lake) -> DataFrame:
-    """Every date with weekend and national-holiday flags and its valid sales."""
+def trading_calendar(lake, out: str | None = None) -> DataFrame:
+    """Every date with weekend and national-holiday flags and its valid sales.
+    The calendar itself is written as the dimension dim_calendar under ``out``
+    (default: a new folder beside the checkpoints)."""
     days = dim_calendar(lake.spark, MIN_BUSINESS_DATE, F.date_add(lake.as_of_col, 365))
+    path = f"{out or scratch_dir(lake.spark, 'calendar')}/dim_calendar"
+    write_table(days, path)
+    days = read_table(lake.spark, path, days)
     sales = lake.valid_headers.groupBy("business_date").agg(F.count(F.lit(1)).alias("docs"), dsum("doc_total").alias("total"))
     return days.join(sales, "business_date", "left").select(
         "business_date", "year", "quarter", "month", F.col("day").alias("day_of_month"), F.dayofweek("business_date").alias("day_of_week"),
