@@ -13,7 +13,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import actions, briefing, finance, forecast, history, ledger, marts, ml, operations, periods, products, purchases, quality, rebuild, sales, search, snapshots
+from shelfwise.plans import actions, briefing, finance, forecast, history, ledger, lineage, marts, ml, operations, periods, products, purchases, quality, rebuild, sales, search, snapshots
 from shelfwise.sources import extract, landing
 from shelfwise.streaming import capture
 from shelfwise.plans.lake import Lake
@@ -153,6 +153,7 @@ chunk_coverage_audit = _job(quality.chunk_coverage_audit)
 layer_row_counts = _job(quality.layer_row_counts)
 required_schema_check = _job(quality.required_schema_check)
 table_catalog = _job(quality.table_catalog)
+table_lineage = _job(lineage.table_lineage)
 
 forecast_drift_monitor = _job(forecast.forecast_drift_monitor)
 category_drift = _job(forecast.category_drift)

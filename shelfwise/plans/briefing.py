@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.functions import dsum, r, resum
+from shelfwise.functions import dsum, payment_label, r, resum
 from shelfwise.operators import top_n
 from shelfwise.plans import silver
 from shelfwise.plans.params import as_date
@@ -170,30 +170,39 @@ def unsupported_numbers(lake, texts: DataFrame | None = None, context: DataFrame
 
 
 def day_detail(lake, day=None) -> DataFrame:
-    """One sales day (default: the latest) in one row: KPIs, margin with cost
-    fallback, peak hour, product and seller counts, payment mix and
-    comparisons with 7, 30 and 365 days earlier."""
+    """One sales day (default: the latest) in full: section, rank, item, name,
+    value, docs, qty.
+
+    Sections: kpi (revenue, tickets, margin with cost fallback, comparisons
+    with 7, 30 and 365 days earlier in percent), hour (hours with sales),
+    product (all products sold), seller (the ten with most revenue) and payment.
+    """
     d = as_date(day, lake.header_days.agg(F.max("business_date")).scalar())
     h = lake.valid_headers.filter(F.col("business_date") == d)
     el = lake.effective_line_cost.filter(F.col("business_date") == d)
     rev, docs = _day_totals(lake, d)
-    cmp_ = {k: _day_totals(lake, F.date_sub(d, k))[0] for k in (7, 30, 365)}
-    lines = el.agg(dsum("line_total").alias("sales"), F.sum((F.col("effective_cost") * F.col("qty")).cast("decimal(18,4)")).alias("cost"),
-                   F.count(F.lit(1)).alias("lines"), F.count_distinct("product_id").alias("products"))
-    peak = (h.groupBy(F.hour("doc_ts").alias("hr")).agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), "hr").select("hr").limit(1).scalar())
-    mix = (h.groupBy(F.coalesce("payment_id", F.lit("SIN_COD")).alias("p")).agg(F.round(dsum("doc_total"), 2).alias("v"))
-           .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("p", F.col("v").cast("double")))))).scalar())
-    sellers = h.agg(F.count_distinct("seller_id")).scalar()
-    max_ticket = h.agg(F.max("doc_total")).scalar()
-    return lines.select(
-        d.alias("business_date"), rev.cast("double").alias("revenue"), docs.alias("docs"),
-        F.round(F.try_divide(rev, docs), 2).cast("double").alias("avg_ticket"), max_ticket.alias("max_ticket"),
-        F.round(F.try_divide(F.col("lines"), docs), 2).cast("double").alias("items_per_doc"),
-        r("cost").alias("cost"), r(F.col("sales") - F.col("cost")).alias("gross_margin"),
-        F.round(F.try_divide((F.col("sales") - F.col("cost")).cast("double"), F.col("sales").cast("double")) * 100, 1).alias("margin_pct"),
-        peak.alias("peak_hour"), F.col("products"), sellers.alias("sellers"), mix.alias("payment_mix"),
-        *[_pct_change(rev, v).alias(f"vs_{k}d_pct") for k, v in cmp_.items()])
+    sums = el.agg(dsum("line_total").alias("sales"), F.sum((F.col("effective_cost") * F.col("qty")).cast("decimal(18,4)")).alias("cost"),
+                  F.count(F.lit(1)).alias("lines"), F.count_distinct("product_id").alias("products"))
+    margin = F.col("sales") - F.col("cost")
+    figures = {"revenue": rev, "docs": docs, "avg_ticket": F.round(F.try_divide(rev, docs), 2), "max_ticket": h.agg(F.max("doc_total")).scalar(),
+               "items_per_doc": F.round(F.try_divide(F.col("lines"), docs), 2), "products": F.col("products"),
+               "sellers": h.agg(F.count_distinct("seller_id")).scalar(), "cost": F.round("cost", 2), "gross_margin": F.round(margin, 2),
+               "margin_pct": F.round(F.try_divide(margin.cast("double"), F.col("sales").cast("double")) * 100, 1),
+               **{f"vs_{k}d_pct": _pct_change(rev, _day_totals(lake, F.date_sub(d, k))[0]) for k in (7, 30, 365)}}
+    kpis = sums.select(*[v.cast("double").alias(k) for k, v in figures.items()]).unpivot([], list(figures), "item", "value")
+    money = F.round(dsum("doc_total"), 2).cast("double").alias("value")
+    by = lambda item: h.groupBy(item.cast("string").alias("item")).agg(money, F.count(F.lit(1)).alias("docs"))
+    products = (el.groupBy(F.col("product_id").alias("item")).agg(
+        F.round(dsum("line_total"), 2).cast("double").alias("value"), F.count_distinct("doc_id", "doc_class").alias("docs"),
+        F.round(dsum("qty"), 3).cast("double").alias("qty"))
+        .join(lake.dim_product.select(F.col("product_id").alias("item"), F.col("product_name").alias("name")), "item", "left"))
+    payment = by(F.coalesce("payment_id", F.lit("SIN_COD"))).withColumn("name", payment_label(F.col("item")))
+    sellers = top_n(by(F.coalesce("seller_id", F.lit("SIN_ASIGNAR"))), 10, [F.col("value").desc(), F.col("item")])
+    parts = {"kpi": kpis, "hour": by(F.hour("doc_ts")), "product": products, "seller": sellers, "payment": payment}
+    columns = {"rank": "int", "item": "string", "name": "string", "value": "double", "docs": "bigint", "qty": "double"}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(section).alias("section"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+        for section, df in parts.items()])
 
 
 def day_invoices_nested(lake, day=None) -> DataFrame:

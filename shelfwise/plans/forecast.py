@@ -9,6 +9,7 @@ period at most, whatever the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 import numpy as np
@@ -280,58 +281,63 @@ def forecast_archive(lake, archived_at: datetime | None = None, archive: DataFra
 
 SERIES_SCHEMA = ("product_id string, horizon int, forecast double, lower double, upper double, "
                  "holdout_wape double, history_days int, method string")
-
-
 HORIZONS = (7, 14, 30)
 HOLDOUT_DAYS = 30
 MIN_HISTORY_DAYS = 60
 
-
-def _forecast_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Seasonal (day-of-week) level model of one product's daily demand."""
-    horizons, holdout, min_days = HORIZONS, HOLDOUT_DAYS, MIN_HISTORY_DAYS
-    pid = pdf["product_id"].iloc[0]
-    s = pdf.set_index("business_date")["demand"].astype(float)
-    s.index = pd.to_datetime(s.index)
-    s = s.resample("D").sum().fillna(0.0)
-    if len(s) < min_days or float(s.sum()) == 0.0:
-        return pd.DataFrame(columns=SERIES_SCHEMA_COLS)
-
-    def fit(hist: pd.Series):
-        recent = hist.iloc[-56:]
-        level = recent.mean()
-        prof = recent.groupby(recent.index.dayofweek).mean()
-        prof = (prof / level).reindex(range(7)).fillna(1.0) if level > 0 else pd.Series(1.0, index=range(7))
-        resid = recent.values - level * prof.reindex(recent.index.dayofweek).values
-        return level, prof, float(np.std(resid))
-
-    def predict(level, prof, start, n):
-        idx = pd.date_range(start, periods=n, freq="D")
-        return level * prof.reindex(idx.dayofweek).values
-
-    train, test = s.iloc[:-holdout], s.iloc[-holdout:]
-    wape = None
-    if len(train) >= 28 and test.sum() > 0:
-        lv, pf, _ = fit(train)
-        p = predict(lv, pf, test.index[0], holdout)
-        wape = float(np.abs(test.values - p).sum() / test.sum() * 100)
-    level, prof, sigma = fit(s)
+#: From a daily series and a number of days ahead to the forecast of each of them and the spread of one day's error.
+Fitter = Callable[[np.ndarray, int], tuple[np.ndarray, float]]
+
+
+def trend_and_weekday(history: np.ndarray, ahead: int) -> tuple[np.ndarray, float]:
+    """Exponential smoothing of level and trend (Holt) on a weekday profile.
+
+    The two smoothing rates are those of a small grid that would have forecast
+    the series best, one day ahead each time.
+    """
+    day = np.arange(len(history) + ahead) % 7
+    recent, mean = history[-56:], history[-56:].mean()
+    profile = np.array([recent[day[len(history) - len(recent):len(history)] == k].mean() for k in range(7)]) / mean if mean > 0 else np.ones(7)
+    profile = np.maximum(profile, 0.05)
+    plain = history / profile[day[:len(history)]]
+    best = None
+    for rate in (0.05, 0.15, 0.4):
+        for turn in (0.0, 0.02, 0.1):
+            level, trend, errors = plain[:7].mean(), (plain[-28:].mean() - plain[:28].mean()) / max(len(plain) - 28, 1), []
+            for value in plain:
+                step = value - (level + trend)
+                errors.append(step)
+                level += trend + rate * step
+                trend += turn * rate * step
+            score = float(np.mean(np.square(errors[7:])))
+            if best is None or score < best[0]:
+                best = score, level, trend
+    score, level, trend = best
+    return np.maximum(level + trend * np.arange(1, ahead + 1), 0) * profile[day[len(history):]], float(np.sqrt(score))
+
+
+def _forecast_one(pdf: pd.DataFrame, fitter: Fitter) -> pd.DataFrame:
+    """Forecasts of one product's daily demand at all horizons, and the fitter's error on its last days."""
+    names = [c.split()[0] for c in SERIES_SCHEMA.split(", ")]
+    s = pdf.set_index(pd.to_datetime(pdf["business_date"]))["demand"].astype(float).resample("D").sum().to_numpy()
+    if len(s) < MIN_HISTORY_DAYS or not s.sum():
+        return pd.DataFrame(columns=names)
+    train, test = s[:-HOLDOUT_DAYS], s[-HOLDOUT_DAYS:]
+    wape = float(np.abs(test - fitter(train, HOLDOUT_DAYS)[0]).sum() / test.sum() * 100) if len(train) >= 28 and test.sum() > 0 else None
+    days, spread = fitter(s, max(HORIZONS))
     rows = []
-    for h in horizons:
-        total = float(predict(level, prof, s.index[-1] + pd.Timedelta(days=1), h).sum())
-        band = 1.96 * sigma * np.sqrt(h)
-        rows.append((pid, h, total, max(total - band, 0.0), total + band, wape, len(s), "dow_level"))
-    return pd.DataFrame(rows, columns=SERIES_SCHEMA_COLS)
-
-
-SERIES_SCHEMA_COLS = [c.split()[0] for c in SERIES_SCHEMA.split(", ")]
+    for h in HORIZONS:
+        total, band = float(days[:h].sum()), 1.96 * spread * np.sqrt(h)
+        rows.append((pdf["product_id"].iloc[0], h, total, max(total - band, 0.0), total + band, wape, len(s), fitter.__name__))
+    return pd.DataFrame(rows, columns=names)
 
 
-def per_product_seasonal_forecast(lake, top: int = 50) -> DataFrame:
+def per_product_seasonal_forecast(lake, top: int = 50, fitter: Fitter = trend_and_weekday) -> DataFrame:
     """Per-series forecasts for the ``top`` products by revenue at horizons 7,
-    14 and 30 days with intervals; short or all-zero series are skipped."""
+    14 and 30 days with intervals; short or all-zero series are skipped.
+    ``fitter`` may be any function from a series to its next days."""
     rev = lake.sales_days.groupBy("product_id").agg(resum("line_total").alias("v"))
     chosen = top_n(rev, top, [F.col("v").desc(), F.col("product_id")]).select("product_id")
     demand = (lake.demand_features.select("product_id", "business_date", "demand")
               .join(chosen, "product_id", "left_semi"))
-    return demand.groupBy("product_id").applyInPandas(_forecast_one, SERIES_SCHEMA)
+    return demand.groupBy("product_id").applyInPandas(lambda pdf: _forecast_one(pdf, fitter), SERIES_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfwise.defaults import MIN_BUSINESS_DATE
 from shelfwise.plans import quality, silver
 from shelfwise.plans.lake import Lake
+from shelfwise.plans.search import product_vectors
 
 SILVER_TABLES = ("clean_sales_headers", "clean_sales_lines", "clean_purchase_docs", "clean_purchase_lines",
                  "clean_stock_moves", "dim_product", "dim_party", "dim_warehouse", "dim_calendar")
@@ -74,7 +75,10 @@ def nightly_rebuild(lake: Lake, out: str | None = None, enforce_gold: bool = Tru
     out = out or scratch_dir(spark, "nightly")
     written: dict[str, DataFrame] = {}
     try:  # vectors that the embedding job filled stay with their products
-        kept = spark.read.parquet(f"{out}/dim_product").select("product_id", "embedding").checkpoint()
+        before = spark.read.parquet(f"{out}/dim_product").select("product_id", "embedding")
+        filled = product_vectors(spark, out).withColumnRenamed("embedding", "filled")
+        kept = (before.join(filled, "product_id", "left").select("product_id", F.coalesce("filled", "embedding").alias("embedding"))
+                .checkpoint())
         lake = Lake(spark, lake.base, lake.as_of, tables={**lake.given_tables, "prev_dim_product": kept})
     except AnalysisException:
         pass  # the first run into this folder

@@ -5,20 +5,19 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-from shelfwise.sources.raw import RAW_TABLES
-
 ABS_TOL = 0.011
 REL_TOL = 1e-6
 
 
 def duckdb_frame(sql: str, base: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    for path in Path(base).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import quality, rebuild
+from shelfwise.plans import quality, rebuild, search
 from shelfwise.plans.lake import Lake
 from shelfwise.sources import landing
 
@@ -71,7 +71,11 @@ def test_nightly_rebuild_twice_gives_the_same_tables(spark, small_dir, tmp_path)
     out = str(tmp_path / "lake")
     first = {r.table_name: r.row_count for r in rebuild.nightly_rebuild(lake, out).collect()}
     snap = {n: spark.read.parquet(f"{out}/{n}").toPandas() for n in ("clean_sales_lines", "daily_sales_sku", "abc_monthly")}
+    filled = search.embedding_refresh(rebuild.built_lake(spark, small_dir, out, AS_OF), out=out)
+    missing = [r.product_id for r in filled.where("source = 'encoded' and embedding is not null").collect()]
     rebuild.nightly_rebuild(Lake(spark, small_dir, AS_OF, tables=tables), out)
+    vectors = spark.read.parquet(f"{out}/dim_product").where(F.col("product_id").isin(missing))
+    assert vectors.where("embedding is not null").count() == len(missing) > 0  # they survive the next rebuild
     ledger = spark.read.parquet(f"{out}/_run_ledger")
     assert ledger.count() == 2 * len(first)
     for n, before in snap.items():

@@ -91,3 +91,50 @@ def test_assistant_figures_of_a_small_month(spark, small_dir):
             ("period_comparison", "prev_month_same_days"): 90.0, ("period_comparison", "change_pct"): 100.0,
             ("sellers", "S1"): 130.0, ("sellers", "S2"): 50.0}
     assert {k: got[k] for k in want} == want
+
+
+def test_day_in_full(spark, small_dir):
+    heads = spark.createDataFrame(
+        [("1", "FV", datetime(2026, 6, 9, 10, 5), date(2026, 6, 9), "S1", "F01", 100.0, "B"), ("2", "FV", datetime(2026, 6, 9, 10, 50), date(2026, 6, 9), None, None, 50.0, "B"),
+         ("3", "FV", datetime(2026, 6, 9, 18, 0), date(2026, 6, 9), "S1", "F01", 30.0, "B"), ("4", "FV", datetime(2026, 6, 2, 9, 0), date(2026, 6, 2), "S1", "F01", 90.0, "B")],
+        "doc_id string, doc_class string, doc_ts timestamp_ntz, business_date date, seller_id string, payment_id string, doc_total double, status string")
+    lines = spark.createDataFrame([("1", "FV", "P1", date(2026, 6, 9), 2.0, 100.0, 30.0), ("2", "FV", "P1", date(2026, 6, 9), 1.0, 50.0, 30.0),
+                                   ("3", "FV", "P2", date(2026, 6, 9), 0.5, 30.0, 20.0)],
+                                  "doc_id string, doc_class string, product_id string, business_date date, qty double, line_total double, effective_cost double")
+    names = spark.createDataFrame([("P1", "chain")], "product_id string, product_name string")
+    lake = Lake(spark, small_dir, AS_OF, tables={"clean_sales_headers": heads, "effective_line_cost": lines, "dim_product": names})
+    from shelfwise.plans import briefing
+    got = {(r.section, r["item"]): tuple(r)[1:] for r in briefing.day_detail(lake).collect()}
+    kpi = {k[1]: v[3] for k, v in got.items() if k[0] == "kpi"}
+    assert kpi == {"revenue": 180.0, "docs": 3.0, "avg_ticket": 60.0, "max_ticket": 100.0, "items_per_doc": 1.0, "products": 2.0, "sellers": 1.0,
+                   "cost": 100.0, "gross_margin": 80.0, "margin_pct": 44.4, "vs_7d_pct": 100.0, "vs_30d_pct": None, "vs_365d_pct": None}
+    assert {k: v for k, v in got.items() if k[0] != "kpi"} == {
+        ("hour", "10"): (None, "10", None, 150.0, 2, None), ("hour", "18"): (None, "18", None, 30.0, 1, None),
+        ("product", "P1"): (None, "P1", "chain", 150.0, 2, 3.0), ("product", "P2"): (None, "P2", None, 30.0, 1, 0.5),
+        ("seller", "S1"): (1, "S1", None, 130.0, 2, None), ("seller", "SIN_ASIGNAR"): (2, "SIN_ASIGNAR", None, 50.0, 1, None),
+        ("payment", "F01"): (None, "F01", got["payment", "F01"][2], 130.0, 2, None), ("payment", "SIN_COD"): (None, "SIN_COD", "Sin clasificar", 50.0, 1, None)}
+
+
+def test_forecast_follows_trend_and_weekdays():
+    import numpy as np
+    from shelfwise.plans.forecast import trend_and_weekday
+    day = np.arange(230)
+    demand = (20 + 0.2 * day) * np.array([1, 1, 1, 1, 1.5, 2, 0.5])[day % 7]
+    days, spread = trend_and_weekday(demand[:200], 30)
+    assert np.abs(days - demand[200:]).sum() / demand[200:].sum() < 0.05 and spread < 10
+    flat, _ = trend_and_weekday(np.full(200, 4.0), 7)
+    assert np.allclose(flat, 4, atol=0.01)
+
+
+def test_series_forecaster_takes_any_fitter(spark, small_dir):
+    rows = [(p, date.fromordinal(AS_OF.toordinal() - k), 3.0) for p, n in (("LONG", 100), ("SHORT", 20)) for k in range(n)]
+    days = spark.createDataFrame(rows, "product_id string, business_date date, demand double")
+    lake = Lake(spark, small_dir, AS_OF, tables={
+        "demand_features": days, "sales_days": days.select("product_id", "business_date", F.lit(1).cast("decimal(20,4)").alias("line_total"))})
+    from shelfwise.plans.forecast import per_product_seasonal_forecast
+    def always_five(history, ahead):
+        import numpy as np
+        return np.full(ahead, 5.0), 0.0
+    got = {r.horizon: (r.product_id, r.forecast, r.lower, round(r.holdout_wape, 2), r.method) for r in per_product_seasonal_forecast(lake, fitter=always_five).collect()}
+    assert got == {h: ("LONG", 5.0 * h, 5.0 * h, 66.67, "always_five") for h in (7, 14, 30)}
+    assert all(abs(r.forecast - 3 * r.horizon) < 0.1 for r in per_product_seasonal_forecast(lake).collect())
