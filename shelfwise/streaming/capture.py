@@ -1,27 +1,40 @@
 """Streaming capture of sales documents and lines.
 
-Extract files arrive in an inbox folder; a file-source stream picks up new
-files and its checkpoint replaces the high-water mark of a polling loader
-(no row is skipped when several rows share a timestamp, and a restart
-resumes exactly after the last committed batch).
-
-Each micro-batch adds the versions it brings to a *state table*, as one
-partition per batch; nothing stored before is written again. Replaying a
-batch after a failure replaces its own partition, and readers take the latest
-version of each record, so the state never sits in executor memory and late
-headers can arrive any time. Derived tables (daily mart, hourly sales) are
-recomputed for the dates and hours the batch touched.
+Extract files arrive in inbox folders; file-source streams pick up new files
+and their checkpoints replace the high-water mark of a polling loader (no row
+is skipped when several rows share a timestamp, and a restart resumes exactly
+after the last committed batch).
+
+Headers and lines may arrive in any order. Each stream keeps the latest version
+of its records in a table that is partitioned by document, so nothing waits in
+a stream's memory: a line without header lies in its table until the header
+comes, however late, and a batch reads and writes only the partitions of its
+own documents. Documents that have both are put into the cleansed tables by
+business date, from which the daily mart and the hourly sales are recomputed
+for the dates that the batch touched. All of it can be repeated: replaying a
+batch after a failure gives the same tables.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.defaults import MIN_BUSINESS_DATE
 from shelfwise.functions import dsum, r
 from shelfwise.operators import latest_by
 from shelfwise.plans import silver
 from shelfwise.plans.lake import Lake
+from shelfwise.session import checkpoint_dir, scratch_dir, stored
+
+#: Partitions of the version tables. On a cluster, choose it so that one holds about a hundred megabytes.
+BUCKETS = 32
+LEDGER_SCHEMA = "rows_in bigint, seconds double, status string, error string"
+
 
 def stage_extracts(df: DataFrame, inbox: str) -> None:
     """Split a raw table into one extract folder per ingest month, the way
@@ -37,30 +50,35 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-HEADER_ORDER = ["ingest_date", "doc_total", "status"]
-LINE_ORDER = ["ingest_date", "line_total"]
+def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
-def add_versions(batch_latest: DataFrame, state_path: str, batch_id: int) -> DataFrame | None:
-    """Store the batch's latest versions in the state table; returns the
-    versions of other batches (None: there are none)."""
-    (batch_latest.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(state_path))
-    others = _read_or_none(batch_latest.sparkSession, state_path)
-    return None if others is None else others.filter(F.col("_batch") != batch_id).drop("_batch")
+class VersionTable:
+    """The latest version of every record of a document table, partitioned by document."""
 
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], buckets: int = BUCKETS):
+        self.spark, self.path, self.keys, self.order, self.buckets = spark, path, keys, order, buckets
 
-def latest_versions(spark: SparkSession, state_path: str, keys, order) -> DataFrame:
-    """The latest version of every record in the state table."""
-    return latest_by(spark.read.parquet(state_path).drop("_batch"), keys, order)
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*silver.DOC_KEY), F.lit(self.buckets)).cast("int"))
 
+    def read(self, documents: DataFrame | None = None) -> DataFrame | None:
+        """All records, or those of the given documents from their partitions only; None while there are none."""
+        rows = _read_or_none(self.spark, self.path)
+        if rows is None or documents is None:
+            return rows and rows.drop("_bucket")
+        touched = [x[0] for x in self.with_bucket(documents).select("_bucket").distinct().collect()]  # at most one number for each bucket
+        return rows.filter(F.col("_bucket").isin(touched)).drop("_bucket").join(documents, silver.DOC_KEY, "left_semi")
 
-def current_headers(spark: SparkSession, state_path: str, as_of) -> DataFrame:
-    """The cleansed header table from the header state."""
-    s = latest_versions(spark, state_path, silver.DOC_KEY, HEADER_ORDER)
-    return silver.keep_current(s, as_of).select(
-        "doc_id", "doc_class", "doc_ts", "business_date", "customer_id", "seller_id", "payment_id",
-        "payment_days", "doc_total", "status")
+    def merge(self, latest: DataFrame) -> None:
+        """Keep the later of the stored and the given version of each record; other partitions stay as they are."""
+        new = self.with_bucket(latest)
+        touched = [x[0] for x in new.select("_bucket").distinct().collect()]
+        old = _read_or_none(self.spark, self.path)
+        both = new if old is None else old.filter(F.col("_bucket").isin(touched)).select(*new.columns).unionByName(new)
+        _replace_partitions(stored(latest_by(both, [*self.keys, "_bucket"], self.order), "versions"), self.path, "_bucket")
 
 
 def hourly_sales(headers: DataFrame) -> DataFrame:
@@ -72,138 +90,140 @@ def hourly_sales(headers: DataFrame) -> DataFrame:
                     r(F.col("_rev") / F.col("docs")).alias("avg_ticket"))
 
 
-class HeaderCapture:
-    """foreachBatch handler of the invoice header stream.
+class SalesCapture:
+    """Tables that the header and line streams maintain under ``out``.
+
+    ``on_headers`` and ``on_lines`` take the streams' batches. They write the
+    same tables, so the two streams run in turn. The daily mart is kept if the
+    product and warehouse dimensions are given.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, as_of: date, products: DataFrame | None = None, warehouses: DataFrame | None = None):
+        self.spark, self.out, self.as_of, self.products, self.warehouses = spark, out, as_of, products, warehouses
+        self.headers = VersionTable(spark, f"{out}/header_versions", silver.DOC_KEY, ["ingest_date", "doc_total", "status"])
+        self.lines = VersionTable(spark, f"{out}/line_versions", silver.LINE_KEY, ["ingest_date", "line_total"])
+
+    def on_headers(self, batch: DataFrame, batch_id: int) -> None:
+        latest = stored(silver.latest_sales_headers(batch.drop("ingest_month")), "headers")
+        documents = latest.select(*silver.DOC_KEY)
+        # Dates of the documents as they were and as they are. They are noted before anything changes: a replay no longer sees the old ones.
+        dates = latest.select(F.to_date("doc_ts").alias("day"))
+        for known in (self.headers.read(documents), _read_or_none(self.spark, f"{self.out}/_touched")):
+            if known is not None:
+                dates = dates.unionByName(known.select(F.to_date("doc_ts").alias("day")) if "doc_ts" in known.columns
+                                          else known.filter(F.col("batch") == batch_id).select("day"))
+        dates = stored(dates.filter(F.col("day").between(MIN_BUSINESS_DATE, self.as_of)).distinct(), "days")
+        _replace_partitions(dates.withColumn("batch", F.lit(batch_id)), f"{self.out}/_touched", "batch")
+        self.headers.merge(latest)
+        self._refresh(documents, [x[0] for x in dates.collect()])  # one value for each day
+
+    def on_lines(self, batch: DataFrame, batch_id: int) -> None:
+        latest = stored(silver.latest_sales_lines(batch.drop("ingest_month")), "lines")
+        self.lines.merge(latest)
+        documents = latest.select(*silver.DOC_KEY).distinct()
+        known = self.headers.read(documents)
+        if known is not None:
+            days = silver.keep_current(known, self.as_of).select("business_date").distinct().collect()
+            self._refresh(documents, [x[0] for x in days])
+
+    def _refresh(self, documents: DataFrame, days: list[date]) -> None:
+        """Bring the given documents, and all that is derived from their days, up to date."""
+        if not days:
+            return
+        headers = silver.keep_current(self.headers.read(documents), self.as_of).select(*HEADER_COLUMNS)
+        heads = self._replace_documents("clean_sales_headers", headers, documents, days)
+        self._write_days("hourly_sales", hourly_sales(heads).withColumn("business_date", F.to_date("window_start")), days)
+        lines = self.lines.read(documents)
+        if lines is not None:
+            dated = lines.join(headers.select(*silver.DOC_KEY, "business_date", "status"), silver.DOC_KEY).drop("ingest_date")
+            sold = self._replace_documents("clean_sales_lines", dated, documents, days)
+            if self.products is not None:
+                mart = Lake(self.spark, "", self.as_of, tables={
+                    "clean_sales_lines": sold, "dim_product": self.products, "dim_warehouse": self.warehouses}).daily_sales_sku
+                self._write_days("daily_sales_sku", mart, days)
+
+    def _replace_documents(self, table: str, rows: DataFrame, documents: DataFrame, days: list[date]) -> DataFrame:
+        """Put the documents' rows in place of their old ones; returns all rows of the days."""
+        before = self.read(table)
+        if before is not None:
+            others = before.filter(F.col("business_date").isin(days)).join(documents, silver.DOC_KEY, "left_anti")
+            rows = rows.unionByName(others.select(*rows.columns))
+        rows = stored(rows, table)
+        self._write_days(table, rows, days)
+        return rows
 
-    With the raw ``lines`` and the product and warehouse dimensions it also
-    keeps the daily sales mart."""
+    def _write_days(self, table: str, rows: DataFrame, days: list[date]) -> None:
+        """Replace the table's partitions of these days; a day without rows keeps a marker, so that its old rows go too."""
+        marker = self.spark.createDataFrame([(d, True) for d in days], "business_date date, _empty boolean")
+        _replace_partitions(rows.withColumn("_empty", F.lit(False)).unionByName(marker, allowMissingColumns=True), f"{self.out}/{table}", "business_date")
 
-    def __init__(self, spark: SparkSession, out: str, as_of, lines: DataFrame | None = None,
-                 products: DataFrame | None = None, warehouses: DataFrame | None = None):
-        self.spark, self.out, self.as_of = spark, out, as_of
-        self.state = f"{out}/header_state"
-        self.lines, self.products, self.warehouses = lines, products, warehouses
+    def read(self, table: str) -> DataFrame | None:
+        """A maintained table: clean_sales_headers, clean_sales_lines, hourly_sales or daily_sales_sku."""
+        rows = _read_or_none(self.spark, f"{self.out}/{table}")
+        return rows if rows is None else rows.filter("not _empty").drop("_empty")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        latest = silver.latest_sales_headers(batch.drop("ingest_month"))
-        before = add_versions(latest, self.state, batch_id)
-        # Days of the documents that the batch brings, as they are now and as they were.
-        days = latest.select(F.to_date("doc_ts").alias("hour_day"))
-        if before is not None:
-            known = before.join(latest.select(*silver.DOC_KEY), silver.DOC_KEY, "left_semi")
-            days = days.unionByName(known.select(F.to_date("doc_ts").alias("hour_day")))
-        days = days.filter(F.col("hour_day").isNotNull()).distinct().checkpoint()
-        dates = days.withColumnRenamed("hour_day", "business_date")
-        headers = current_headers(self.spark, self.state, self.as_of)
-        # Whole touched days are recomputed; a marker row per touched day makes
-        # a day that lost all its sales replace its old rows too.
-        touched = headers.withColumn("hour_day", F.to_date("doc_ts")).join(days, "hour_day", "left_semi")
-        hourly = hourly_sales(touched).withColumn("hour_day", F.to_date("window_start"))
-        marker = days.select(F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(0).cast("bigint").alias("docs"),
-                             F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("double").alias("avg_ticket"),
-                             "hour_day")
-        (hourly.unionByName(marker).hint("rebalance", "hour_day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("hour_day").parquet(f"{self.out}/hourly_sales"))
-        if self.lines is not None:
-            self._refresh_daily(headers, dates)
-        n = batch.count()
-        (self.spark.createDataFrame([(batch_id, n)], "batch_id long, rows_in long")
-         .withColumn("touched_dates", F.lit(dates.count())).withColumn("status", F.lit("success"))
-         .withColumn("finished_at", F.current_timestamp())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{self.out}/_run_ledger"))
-
-    def _refresh_daily(self, headers: DataFrame, dates: DataFrame) -> None:
-        """Recompute the daily sales mart for the touched business dates."""
-        hv = headers.join(dates, "business_date", "left_semi")
-        lines = silver.clean_sales_lines(self.lines, hv)
-        mart = Lake(self.spark, "", self.as_of, tables={
-            "clean_sales_lines": lines, "dim_product": self.products, "dim_warehouse": self.warehouses}).daily_sales_sku
-        marker = dates.withColumn("docs", F.lit(0).cast("bigint"))
-        (mart.unionByName(marker, allowMissingColumns=True).hint("rebalance", "business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("business_date").parquet(f"{self.out}/daily_sales_sku"))
-
-
-def read_hourly(out: str, spark: SparkSession) -> DataFrame:
-    """The hourly sales table maintained by the header capture."""
-    return spark.read.parquet(f"{out}/hourly_sales").filter(F.col("docs") > 0).select(
-        "window_start", "docs", "revenue", "avg_ticket")
-
-
-def read_daily(out: str, spark: SparkSession) -> DataFrame:
-    """The daily sales mart maintained by the header capture."""
-    return spark.read.parquet(f"{out}/daily_sales_sku").filter(F.col("docs") > 0).select(
-        "business_date", "product_id", "warehouse_id", "product_name", "warehouse_name", "qty", "revenue", "docs")
-
-
-class LineCapture:
-    """foreachBatch handler of the invoice line stream."""
-
-    def __init__(self, out: str):
-        self.state = f"{out}/line_state"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        latest = silver.latest_sales_lines(batch.drop("ingest_month"))
-        add_versions(latest, self.state, batch_id)
-
-
-def run_stream(spark: SparkSession, inbox: str, schema, handler, checkpoint: str, files_per_batch: int = 16):
+
+HEADER_COLUMNS = ["doc_id", "doc_class", "doc_ts", "business_date", "customer_id", "seller_id", "payment_id", "payment_days", "doc_total", "status"]
+
+
+def recorded(handler: Callable[[DataFrame, int], None], ledger: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """The handler, leaving one row for each batch in the run ledger: rows, seconds, status and error.
+
+    A batch that failed and succeeds when it is run again ends as 'success'."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        began, error = time.monotonic(), None
+        try:
+            handler(batch, batch_id)
+        except Exception as problem:
+            error = f"{type(problem).__name__}: {str(problem)[:200]}"
+            raise
+        finally:
+            row = (None if error else batch.count(), time.monotonic() - began, "failed" if error else "success", error)
+            (batch.sparkSession.createDataFrame([row], LEDGER_SCHEMA).withColumn("stream", F.lit(stream)).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream", "batch_id").parquet(ledger))
+    return run
+
+
+def run_stream(spark: SparkSession, inbox: str, schema, handler, out: str, stream: str, files_per_batch: int = 16) -> None:
     """Run a file-source stream over ``inbox`` until every available file is
-    processed (restartable from ``checkpoint``)."""
-    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-         .writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    processed. Its checkpoint and the run ledger lie under ``out``."""
+    (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+     .writeStream.foreachBatch(recorded(handler, f"{out}/_run_ledger", stream)).option("checkpointLocation", f"{out}/_checkpoint_{stream}")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def _staged_schema(df: DataFrame):
+def staged_schema(df: DataFrame):
     return df.withColumn("ingest_month", F.lit("").cast("string")).schema
 
 
+def _captured(lake, out: str, streams: dict[str, str], marts: bool = False) -> SalesCapture:
+    """Send the extracts of the raw tables through their streams, one stream after the other."""
+    checkpoint_dir(lake.spark)
+    capture = SalesCapture(lake.spark, out, lake.as_of, *((lake.dim_product, lake.dim_warehouse) if marts else ()))
+    for stream, table in streams.items():
+        inbox = f"{out}/inbox_{stream}"
+        stage_extracts(lake.raw(table), inbox)
+        run_stream(lake.spark, inbox, staged_schema(lake.raw(table)), getattr(capture, f"on_{stream}"), out, stream)
+    return capture
+
+
 def incremental_sales_capture(lake, out: str | None = None) -> DataFrame:
-    """Replay the header extracts through the capture stream and return the
-    final cleansed header table."""
-    from shelfwise.session import checkpoint_dir, scratch_dir
-    spark = lake.spark
-    checkpoint_dir(spark)
-    out = out or scratch_dir(spark, "capture")
-    raw = lake.raw("invoice_headers")
-    stage_extracts(raw, f"{out}/inbox_headers")
-    handler = HeaderCapture(spark, out, lake.as_of, lines=lake.raw("invoice_lines"),
-                            products=lake.dim_product, warehouses=lake.dim_warehouse)
-    run_stream(spark, f"{out}/inbox_headers", _staged_schema(raw), handler, f"{out}/_chk_headers")
-    return current_headers(spark, handler.state, lake.as_of)
+    """The cleansed header table after all extracts have gone through the
+    capture streams, which keep the daily sales mart as well."""
+    capture = _captured(lake, out or scratch_dir(lake.spark, "capture"), {"lines": "invoice_lines", "headers": "invoice_headers"}, marts=True)
+    return capture.read("clean_sales_headers").select(*HEADER_COLUMNS)
 
 
 def hourly_sales_stream(lake, out: str | None = None) -> DataFrame:
-    """Hourly valid sales maintained by the header capture stream."""
-    from shelfwise.session import checkpoint_dir, scratch_dir
-    spark = lake.spark
-    checkpoint_dir(spark)
-    out = out or scratch_dir(spark, "hourly")
-    raw = lake.raw("invoice_headers")
-    stage_extracts(raw, f"{out}/inbox_headers")
-    handler = HeaderCapture(spark, out, lake.as_of)
-    run_stream(spark, f"{out}/inbox_headers", _staged_schema(raw), handler, f"{out}/_chk_headers")
-    return read_hourly(out, spark)
+    """Hourly valid sales maintained by the header stream."""
+    return _captured(lake, out or scratch_dir(lake.spark, "hourly"), {"headers": "invoice_headers"}).read("hourly_sales").drop("business_date")
 
 
 def sales_lines_capture_stream(lake, out: str | None = None) -> DataFrame:
-    """Replay line and header extracts through their capture streams; lines
-    get their header's date and status once the header has landed."""
-    from shelfwise.session import checkpoint_dir, scratch_dir
-    spark = lake.spark
-    checkpoint_dir(spark)
-    out = out or scratch_dir(spark, "lines-capture")
-    rl, rh = lake.raw("invoice_lines"), lake.raw("invoice_headers")
-    stage_extracts(rl, f"{out}/inbox_lines")
-    stage_extracts(rh, f"{out}/inbox_headers")
-    lc = LineCapture(out)
-    run_stream(spark, f"{out}/inbox_lines", _staged_schema(rl), lc, f"{out}/_chk_lines")
-    hc = HeaderCapture(spark, out, lake.as_of)
-    run_stream(spark, f"{out}/inbox_headers", _staged_schema(rh), hc, f"{out}/_chk_headers")
-    return lines_with_headers(latest_versions(spark, lc.state, silver.LINE_KEY, LINE_ORDER), current_headers(spark, hc.state, lake.as_of))
+    """All current sales lines after their streams have run; lines have their
+    header's date and status once the header has landed, however late."""
+    capture = _captured(lake, out or scratch_dir(lake.spark, "lines-capture"), {"lines": "invoice_lines", "headers": "invoice_headers"})
+    return lines_with_headers(capture.lines.read(), capture.read("clean_sales_headers"))
 
 
 def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
