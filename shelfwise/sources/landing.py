@@ -9,6 +9,7 @@ landed ones, says that as many rows were stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -68,8 +69,8 @@ def land_table(df: DataFrame, target: str, table: str, force: bool = False, date
         read, stored = seen.get, stored_counts(spark, path, group)
         wrong = [d for d in group if read[d.isoformat()] != stored.get(d, 0)]
         known |= {d: (table, d, stored.get(d, 0), len(df.columns) - 1, "MISMATCH" if d in wrong else "OK") for d in group}
-        (spark.createDataFrame([known[d] for d in sorted(known)], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(f"{target}/_manifest"))
+        (spark.createDataFrame([known[d] for d in sorted(known)], MANIFEST_SCHEMA).drop("table_name").coalesce(1)
+         .write.mode("overwrite").parquet(f"{target}/_manifest/table_name={table}"))
         if wrong:
             raise LandingError(f"{table}: stored rows differ from those written on {', '.join(map(str, wrong[:10]))}")
 
@@ -81,12 +82,16 @@ def raw_extract_landing(lake, target: str | None = None, force: bool = False,
     others are landed before the error is raised."""
     from shelfwise.session import scratch_dir
     target = target or scratch_dir(lake.spark, "raw-landing")
-    failed = []
-    for table in tables:
+
+    def land(table: str) -> str | None:
         try:
             land_table(lake.raw(table), target, table, force)
         except LandingError as error:
-            failed.append(str(error))
+            return str(error)
+
+    # Much of the work is waiting for files to be put in place, so the tables are landed side by side.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        failed = [error for error in pool.map(land, tables) if error]
     if failed:
         raise LandingError("; ".join(failed))
     return read_manifest(lake.spark, target)
