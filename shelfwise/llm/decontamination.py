@@ -22,7 +22,7 @@ from shelfwise.llm.near_duplicates import distinct_shingles
 SHINGLE = 5
 #: Hash functions for items of up to so many shingles; an item with 80 % of its shingles in a document is missed with a chance of 0.2 to that power.
 PARTITIONS = ((16, 16), (128, 12), (1 << 62, 10))
-#: Bytes of item text that are searched for at a time; more items take more passes over the documents.
+#: Bytes of item text in one index. A larger benchmark has several, which each task loads one after the other.
 BLOCK_BYTES = 16 << 20
 
 
@@ -101,19 +101,22 @@ def find_leaks(documents: DataFrame, items: DataFrame, percent: int = 80) -> Dat
     match only texts that consist of the same words. Items and documents
     without words or text match nothing; each row of a repeated document is reported.
     """
-    found = None
+    name = free_name(documents.select("doc_id", "text"), "leak")
+    return _searched(documents.select("doc_id", "text"), items, percent, name).where(F.size(f"{name}.item_ids") > 0).select("doc_id", f"{name}.*")
+
+
+def _searched(documents: DataFrame, items: DataFrame, percent: int, name: str) -> DataFrame:
+    """The documents with a struct column of the items found by all blocks together."""
+    columns, found = documents.columns, []
     for block in item_blocks(items, percent):
-        part = append_struct(documents.select("doc_id", "text"), "text", "leak", "item_ids array<bigint>, containment double", block)
-        part = part.where("size(leak.item_ids) > 0").select("doc_id", "leak.*")
-        found = part if found is None else found.unionAll(part)
-    return found
+        found.append(free_name(documents, name))
+        documents = append_struct(documents, "text", found[-1], "item_ids array<bigint>, containment double", block)
+    ids = F.array_distinct(F.flatten(F.array(*[F.col(f"{c}.item_ids") for c in found])))
+    share = F.array_max(F.array(*[F.col(f"{c}.containment") for c in found]))
+    return documents.select(*columns, F.struct(ids.alias("item_ids"), share.alias("containment")).alias(name))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """The documents that contain no benchmark item, with their own columns."""
-    columns = documents.columns
-    for block in item_blocks(items, percent):
-        name = free_name(documents, "leak")
-        documents = (append_struct(documents, "text", name, "item_ids array<bigint>, containment double", block)
-                     .where(F.size(f"{name}.item_ids") == 0).select(*columns))
-    return documents
+    name = free_name(documents, "leak")
+    return _searched(documents, items, percent, name).where(F.size(f"{name}.item_ids") == 0).select(*documents.columns)

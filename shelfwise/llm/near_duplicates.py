@@ -157,7 +157,8 @@ def _still_apart(near: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept, and row_key, a hash of id and text.
+    """One row per document: doc_id, n_shingles, component_id, kept, row_key (a hash of id and
+    text) and group_key (the same for linked texts, null without a link).
 
     Two texts are linked if their sets of ``shingle_words``-word shingles (A-Z
     in lower case; a shorter text is one shingle) have a Jaccard similarity of
@@ -205,24 +206,26 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, percent:
     members = sets.select("set_id", "doc_id", "copies").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = members.where("root is not null")
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = (joined.join(smallest, "root").select("set_id", "component_id")
-              .unionAll(members.where("root is null and copies > 1").select("set_id", F.col("doc_id").alias("component_id"))))
+    groups = (joined.join(smallest, "root").select("set_id", "component_id", F.col("root").alias("group_key"))
+              .unionAll(members.where("root is null and copies > 1").select("set_id", F.col("doc_id").alias("component_id"), F.col("set_id").alias("group_key"))))
     component = F.coalesce("component_id", "doc_id")
     return (marks.drop("bands", "size").join(groups, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key"))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key", "group_key"))
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     """The documents without near duplicates, with their own columns: one row of each component stays.
 
-    Rows that repeat id and text exactly are copies too, unless they have no text.
+    It is the one with the smallest doc_id; of several such rows, or if all lack
+    an id, one by a hash of id and text. Rows that repeat id and text exactly
+    are copies too, unless they have no text.
     """
     key = free_name(documents, "row_key")
-    verdict = near_duplicate_groups(documents, shingle_words)
-    dropped = verdict.where("not kept").select(F.col("row_key").alias(key))
-    repeated = verdict.where("kept and n_shingles > 0").groupBy(F.col("row_key").alias(key)).count().where("count > 1").select(key)
+    grouped = near_duplicate_groups(documents, shingle_words).where("group_key is not null")
+    order = F.struct(~F.col("kept"), "row_key")
+    stays = grouped.groupBy("group_key").agg(F.min(order)["row_key"].alias("row_key")).select(F.col("row_key").alias(key))
     keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
-    rest = keyed.join(dropped.unionAll(repeated), key, "left_anti")
-    once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    rest = keyed.join(grouped.select(F.col("row_key").alias(key)), key, "left_anti")
+    once = keyed.join(stays, key, "left_semi").dropDuplicates([key])
     return rest.unionAll(once).select(*documents.columns)

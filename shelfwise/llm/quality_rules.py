@@ -9,6 +9,7 @@ one ordered Spark conditional expression.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
@@ -78,12 +79,12 @@ def _worth(rule: Rule, rows: dict[str, np.ndarray], bad: np.ndarray) -> tuple[fl
     return (b - g) / max(b + g, 1), (b + 1) / (b + g + 2)
 
 
-def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, most: int = 12,
-                longest: int = 4) -> list[Rule]:
+def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, longest: int = 4) -> list[Rule]:
     """Ordered rules for bad texts; none if the labels show no pattern.
 
     A rule stays only if at least ``precision`` of what it covers among the
-    pruning texts, smoothed by one text of each kind, is bad.
+    pruning texts, smoothed by one text of each kind, is bad. The first rule
+    that fails this ends the list.
     """
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
@@ -91,7 +92,7 @@ def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, precision: float =
     for name, values in rows.items():
         steps = np.unique(np.quantile(values, np.linspace(0, 1, 201))) if len(values) else np.zeros(0)
         thresholds[name] = np.round((steps[1:] + steps[:-1]) / 2, 4)
-    for turn in range(most):
+    for turn in count():
         prune = left & ((np.arange(len(bad)) + turn) % 3 == 0)
         grow = left & ~prune
         if not bad[grow].any() or bad[grow].all():

@@ -34,7 +34,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near copies, and whether it is the one that stays."""
-    return near_duplicate_groups(_table(spark, folder, "documents")).drop("row_key")
+    return near_duplicate_groups(_table(spark, folder, "documents")).drop("row_key", "group_key")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,14 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from shelfwise.llm.columns import free_name
 from shelfwise.session import scratch_dir
 
 BLOCKS = 8192
-#: Texts that fill more than half a shard are spread in units of about this share of all rows.
-UNITS = 1024
+#: A text whose copies fill more than half a shard is spread in units of about this part of a shard.
+UNITS = 16
+#: What the result says about a document beside its own columns.
+PLACE = ("size", "text_crc32", "old_shard", "shard", "slot")
 
 
 def cheapest_moves(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -86,74 +89,86 @@ def reshard(documents: DataFrame, old_shards: int, shards: int, folder: str | No
     by default a new one among the shared checkpoints. The rows returned are
     read from there, those of unchanged shards from ``documents``: the
     documents' columns, size, text_crc32, old_shard, shard, and slot, the
-    position in the shard, gapless from 0. ``size`` is the text's UTF-8 bytes
-    plus one; a null text counts as empty. The old layout deals texts to
-    ``old_shards`` by hash. Equal texts share a shard, unless they alone exceed
-    half of one: then they are spread by row. Repeated rows keep a slot each.
+    position in the shard, gapless from 0. If the documents have a column of
+    such a name, theirs stays and the new one gets an underscore more. ``size``
+    is the text's UTF-8 bytes plus one; a null text counts as empty. The old
+    layout deals texts to ``old_shards`` by hash. Equal texts share a shard,
+    unless they alone exceed half of one: then they are spread by their other
+    columns. Repeated rows keep a slot each.
     """
-    spark, documents = documents.sparkSession, documents.drop("old_shard", "shard", "slot")
+    spark, own = documents.sparkSession, documents.columns
+    names = {c: free_name(documents, c) for c in PLACE}
     text = F.coalesce("text", F.lit(""))
     size = (F.octet_length(text) + F.lit(1)).cast("long")
     block = F.pmod(F.xxhash64(text), F.lit(old_shards * max(BLOCKS // old_shards, 1)))
-    total = [F.count("*").alias("rows"), F.sum("size").alias("bytes")]
-    blocks = documents.select(block.alias("block"), size.alias("size")).groupBy("block").agg(*total).collect()
-    all_rows, all_bytes = (sum(b[k] for b in blocks) for k in ("rows", "bytes"))
-    parts = {b["block"]: max(-(-b["rows"] * UNITS // all_rows), -(-b["bytes"] * UNITS // all_bytes)) for b in blocks
-             if 2 * b["bytes"] * shards > all_bytes}
-    parts = {k: n for k, n in parts.items() if n > 8}
+    sizes = documents.select(block.alias("block"), F.xxhash64(text).alias("hash"), size.alias("size"))
+    weight = {(b["block"], 0): b["bytes"] for b in sizes.groupBy("block").agg(F.sum("size").alias("bytes")).collect()}
+    total = sum(weight.values())
+    large = [k[0] for k, n in weight.items() if 2 * n * shards > total]
+    # Texts that are half a shard or more: fewer than two for each shard.
+    common = {} if not large else {
+        t["hash"]: -(-t["bytes"] * UNITS * shards // total)
+        for t in sizes.where(F.col("block").isin(large)).groupBy("hash").agg(F.sum("size").alias("bytes")).where(2 * shards * F.col("bytes") > total).collect()}
     unit = F.lit(0)
-    if parts:
-        many = F.create_map(*(F.lit(int(x)) for pair in parts.items() for x in pair))
-        unit = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(many[block], F.lit(1))).cast("int")
-    weight = {(b["block"], 0): b["bytes"] for b in blocks if b["block"] not in parts}
-    if parts:
-        units = documents.select(block.alias("block"), unit.alias("unit"), size.alias("size")).groupBy("block", "unit").agg(*total)
-        weight |= {(u["block"], u["unit"]): u["bytes"] for u in units.where(F.col("block").isin(*parts)).collect()}
+    if common:
+        # Derived from the row itself, so that it is the same whenever it is computed.
+        parts = F.create_map(*(F.lit(int(x)) for pair in common.items() for x in pair))[F.xxhash64(text)]
+        row = F.xxhash64(*[F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in documents.dtypes])
+        unit = F.coalesce(F.pmod(row, parts) + 1, F.lit(0)).cast("int")
+        split = documents.where(F.xxhash64(text).isin(list(common))).groupBy(block.alias("block"), unit.alias("unit")).agg(F.sum(size).alias("bytes"))
+        for u in split.collect():
+            weight[u["block"], u["unit"]] = u["bytes"]
+            weight[u["block"], 0] -= u["bytes"]
     keys = sorted(weight)
     placed = place_blocks([(i, k[0] % old_shards, weight[k]) for i, k in enumerate(keys)], shards)
     changed = sorted({x for i, k in enumerate(keys) if placed[i] != k[0] % old_shards for x in (placed[i], k[0] % old_shards)})
 
     plan = spark.createDataFrame([(*k, placed[i]) for i, k in enumerate(keys)], "block bigint, unit int, shard int")
-    rows = (documents.select(F.struct("*").alias("row"), block.alias("block"), unit.alias("unit"))
-            .join(F.broadcast(plan), ["block", "unit"])
-            .select("row.*", F.pmod("block", F.lit(old_shards)).cast("int").alias("old_shard"), "shard"))
+    rows = (documents.select(F.struct("*").alias("row"), block.alias("block"), unit.alias("unit")).join(F.broadcast(plan), ["block", "unit"])
+            .select("row", F.pmod("block", F.lit(old_shards)).cast("int").alias("old_shard"), "shard"))
     folder = folder or scratch_dir(spark, "shards")
-    write_changed_shards(rows, folder, changed)
-    layout = _stored_places(spark.read.schema(rows.drop("old_shard").schema).parquet(folder))
+    files = rows.select("row.*", F.col("old_shard").alias(names["old_shard"]), F.col("shard").alias(names["shard"]))
+    write_changed_shards(files, folder, changed, names["old_shard"], names["shard"])
+    stored = spark.read.schema(files.drop(names["old_shard"]).schema).parquet(folder)
+    layout = _stored_places(stored.select(F.struct(*own).alias("row"), F.col(names["shard"]).alias("shard"), F.col("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.row_index").alias("index")))
     if len(changed) < shards:
-        kept = rows.where(~F.col("shard").isin(changed)).drop("old_shard")
-        layout = layout.unionByName(_places(kept, block))
-    return layout.withColumns({"size": size, "text_crc32": F.crc32(text.cast("binary")),
-                               "old_shard": F.pmod(block, F.lit(old_shards)).cast("int")})
+        layout = layout.unionByName(_places(rows.where(~F.col("shard").isin(changed)).select("row", "shard"), old_shards))
+    text = F.coalesce("row.text", F.lit(""))
+    place = {"size": (F.octet_length(text) + F.lit(1)).cast("long"), "text_crc32": F.crc32(text.cast("binary")),
+             "old_shard": F.pmod(F.pmod(F.xxhash64(text), F.lit(old_shards * max(BLOCKS // old_shards, 1))), F.lit(old_shards)).cast("int"),
+             "shard": F.col("shard"), "slot": F.col("slot")}
+    return layout.select("row.*", *[column.alias(names[c]) for c, column in place.items()])
 
 
 def _stored_places(layout: DataFrame) -> DataFrame:
     """The stored rows with their slot: where they stand in their shard's files, taken by name."""
-    rows = layout.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    before = (rows.groupBy("shard", "_file").count()
-              .selectExpr("_file", "sum(count) over (partition by shard order by _file) - count as _before"))
-    return rows.join(F.broadcast(before), "_file").withColumn("slot", F.col("_before") + F.col("_index")).drop("_file", "_index", "_before")
+    before = (layout.groupBy("shard", "file").count()
+              .selectExpr("file", "sum(count) over (partition by shard order by file) - count as before"))
+    return layout.join(F.broadcast(before), "file").select("row", "shard", (F.col("before") + F.col("index")).alias("slot"))
 
 
-def _places(rows: DataFrame, block: F.Column) -> DataFrame:
+def _places(rows: DataFrame, old_shards: int) -> DataFrame:
     """Rows of unchanged shards with their slot, numbered block by block."""
-    rows = rows.withColumns({"_block": block, "_row": F.monotonically_increasing_id()})
-    before = (rows.groupBy("shard", "_block").count()
-              .selectExpr("_block", "sum(count) over (partition by shard order by _block) - count as _before"))
-    number = F.row_number().over(Window.partitionBy("_block").orderBy("_row"))
-    return (rows.withColumn("_number", number).join(F.broadcast(before), "_block")
-            .withColumn("slot", F.col("_before") + F.col("_number") - 1).drop("_block", "_row", "_number", "_before"))
+    block = F.pmod(F.xxhash64(F.coalesce("row.text", F.lit(""))), F.lit(old_shards * max(BLOCKS // old_shards, 1)))
+    rows = rows.withColumns({"block": block, "at": F.monotonically_increasing_id()})
+    before = (rows.groupBy("shard", "block").count()
+              .selectExpr("shard", "block", "sum(count) over (partition by shard order by block) - count as before"))
+    number = F.row_number().over(Window.partitionBy("shard", "block").orderBy("at"))
+    return (rows.withColumn("number", number).join(F.broadcast(before), ["shard", "block"])
+            .select("row", "shard", (F.col("before") + F.col("number") - 1).alias("slot")))
 
 
-def write_changed_shards(rows: DataFrame, folder: str, changed: list[int] | None = None) -> list[int]:
+def write_changed_shards(rows: DataFrame, folder: str, changed: list[int] | None = None, old_shard: str = "old_shard", shard: str = "shard") -> list[int]:
     """Writes the shards that gain or lose rows to ``folder`` as shard=N, and returns their numbers.
 
-    ``rows`` has old_shard and shard besides the data. All other shards' files stay valid as they are.
-    ``changed`` gives the numbers if they are known.
+    ``rows`` has old_shard and shard (or columns of the given names) besides
+    the data. All other shards' files stay valid as they are. ``changed`` gives
+    the numbers if they are known.
     """
     if changed is None:
-        moves = rows.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+        moves = rows.where(F.col(old_shard) != F.col(shard)).select(F.explode(F.array(old_shard, shard)).alias("shard")).distinct()
         changed = sorted(r["shard"] for r in moves.collect())
-    (rows.where(F.col("shard").isin(changed)).drop("old_shard").hint("rebalance", "shard")
-     .write.partitionBy("shard").parquet(folder))
+    (rows.where(F.col(shard).isin(changed)).drop(old_shard).hint("rebalance", shard)
+     .write.partitionBy(shard).parquet(folder))
     return changed

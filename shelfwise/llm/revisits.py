@@ -17,13 +17,16 @@ SPAN = 3600
 
 
 def canonical_url(url: Column) -> Column:
-    """Host in lower case without www and default port, path without last slash, sorted query without tracking fields."""
+    """Host in lower case without www and default port, path without last slash, sorted query without tracking fields.
+
+    What has no host, such as ``urn:`` and ``dns:`` names, stays as it is.
+    """
     parts = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)([^?#]*)\??([^#]*)"
     host = F.regexp_replace(F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r"^www\d*\.", ""), r":(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(url, parts, 2), "/+$", "")
     fields = F.filter(F.split(F.regexp_extract(url, parts, 3), "&"), lambda x: ~x.rlike(r"^(utm_[a-z]+|gclid|fbclid)=|^$"))
     query = F.array_join(F.array_sort(fields), "&")
-    return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.when(url.rlike(parts), F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))).otherwise(url)
 
 
 def _lower_names(headers: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from shelfwise.llm import decontamination
 from shelfwise.llm.decontamination import drop_contaminated, find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -40,3 +41,13 @@ def test_clean_documents_keep_their_columns(spark, documents, small_dir):
     assert kept.count() + leaks.count() == documents.count()
     assert drop_contaminated(documents, items.limit(0)).count() == documents.count()
     assert find_leaks(documents.limit(0), items).count() == 0
+
+
+def test_several_blocks_of_items_give_one_row(spark, monkeypatch):
+    items = spark.createDataFrame([(i, " ".join(f"item{i}word{k}" for k in range(12))) for i in range(30)], "item_id bigint, text string")
+    texts = [r["text"] for r in items.orderBy("item_id").collect()]
+    rows = spark.createDataFrame([(1, " and ".join(texts)), (2, texts[4]), (3, "nothing of it at all")], "doc_id bigint, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1000)
+    got = [(r["doc_id"], sorted(r["item_ids"]), r["containment"]) for r in find_leaks(rows, items).orderBy("doc_id").collect()]
+    assert got == [(1, list(range(30)), 1.0), (2, [4], 1.0)]
+    assert [r["doc_id"] for r in drop_contaminated(rows, items).collect()] == [3]

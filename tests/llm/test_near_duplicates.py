@@ -98,3 +98,10 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501), (501, 500), (7, 7)], "a bigint, b bigint")
     got = {r["node"]: r["root"] for r in connected_components(links).collect()}
     assert got == {i: 1 for i in range(1, 201)} | {500: 500, 501: 500}
+
+
+def test_one_of_near_copies_stays_whatever_their_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text + " end"), (None, text.replace("w", "v")), (None, text.replace("w", "v") + " end"), (2, "other words " * 9), (2, "words of its own " * 9)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows + rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0) for r in kept) == [0, 1, 2, 2]

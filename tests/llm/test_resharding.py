@@ -75,3 +75,22 @@ def test_unchanged_shards_are_not_written(spark, documents, tmp_path):
     folder = tmp_path / "shards"
     got = reshard(documents, 1, 1, str(folder)).toPandas()
     assert sorted(got["slot"]) == list(range(documents.count())) and not list(folder.glob("shard=*"))
+
+
+def test_own_columns_of_the_same_names_stay(spark):
+    rows = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text", "'mine' as shard", "id as slot", "-1 as size", "'f' as _file", "'o' as old_shard",
+                                        "map('a', id) as extra")
+    for old, new in ((12, 16), (1, 1)):
+        got = reshard(rows, old, new)
+        assert got.columns == [*rows.columns, "size_", "text_crc32", "old_shard_", "shard_", "slot_"]
+        made = got.toPandas()
+        assert len(made) == 2000 and set(made["shard"]) == {"mine"} and (made["slot"] == made["doc_id"]).all()
+        assert all(sorted(s["slot_"]) == list(range(len(s))) for _, s in made.groupby("shard_"))
+
+
+def test_only_the_common_text_is_spread(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text everywhere', concat('text ', id % 20000)) as text")
+    got = reshard(rows, 4, 150).toPandas()
+    sizes, parted = got.groupby("shard")["size"].sum(), got.groupby("text")["shard"].nunique()
+    assert len(got) == 60_000 and parted[parted > 1].index.tolist() == ["the same text everywhere"]
+    assert len(sizes) == 150 and sizes.max() <= 1.6 * sizes.mean()

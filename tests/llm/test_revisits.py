@@ -49,3 +49,10 @@ def test_canonical_urls(spark):
     urls = ["http://www.a.example/x/?b=2&a=1#top", "https://A.example:443/x?a=1&b=2&utm_medium=z", "https://a.example/x?a=1&b=2"]
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url")).alias("u")).distinct().collect()
     assert [r["u"] for r in rows] == ["a.example/x?a=1&b=2"]
+
+
+def test_names_without_host_stay_apart(spark):
+    rows = [(1, "dns:a.example", START, False, None), (2, "urn:uuid:7", START + timedelta(days=1), True, None),
+            (3, "dns:a.example", START + timedelta(days=1), True, None), (4, "", START + timedelta(days=1), True, None)]
+    got = {r["record_id"]: r["response_id"] for r in resolve_revisits(spark.createDataFrame(rows, KIND)).collect()}
+    assert got == {2: None, 3: 1, 4: None}

@@ -66,3 +66,10 @@ def test_good_texts_keep_their_columns(spark, documents, labels):
     assert kept.columns == clashing.columns and 0 < kept.count() < documents.count()
     assert quality_rules.keep_good(documents.limit(0), labels).count() == 0
     assert quality_rules.keep_good(documents, labels.limit(0)).count() > 0
+
+
+def test_as_many_rules_as_the_labels_support():
+    random = np.random.default_rng(2)
+    value = random.integers(0, 40, 30_000) + 0.5
+    rules = learn_rules({"a": value}, value.astype(int) % 2 == 0, longest=2)
+    assert len(rules) > 15
