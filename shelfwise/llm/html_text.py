@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ TEMPLATE_WORDS = frozenset("ad ads advert adverts advertisement sponsored banner
                            "contentinfo complementary search alert".split())
 #: What closes an open paragraph or list item that has no end tag.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
-DEEPEST = 60
+#: Elements nested deeper belong to the last one that is not.
+DEEPEST = 200
 
 
 @dataclass
@@ -48,6 +50,21 @@ class Node:
     text: int = 0
     children: list[Node] = field(default_factory=list)
 
+    @cached_property
+    def shape(self) -> int:
+        """Equal for trees of the same elements, whatever their texts."""
+        return hash((self.label, *[x.shape for x in self.children]))
+
+    @cached_property
+    def whole(self) -> int:
+        """Equal for trees of the same elements and texts."""
+        return hash((self.label, self.text, *[x.whole for x in self.children]))
+
+    def nodes(self) -> Iterator[Node]:
+        yield self
+        for x in self.children:
+            yield from x.nodes()
+
 
 @dataclass
 class Page:
@@ -138,36 +155,69 @@ def parse(source: str) -> Page:
     return Page(blocks, root, has_article)
 
 
-def match_trees(a: Node, b: Node) -> tuple[float, list[tuple[Node, Node]]]:
+def match_trees(a: Node, b: Node, known: dict[tuple[int, int], float] | None = None) -> tuple[float, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes of two trees that correspond in order, level by level.
 
-    Equal text counts half a node more, so that it lines up with itself.
+    Equal text counts half a node more, so that it lines up with itself. Equal
+    children at both ends are paired at once. How well two others correspond is
+    worked out once for each pair of shapes (``known``), so a list of many like
+    items costs little more than one of them.
     """
     if a.label != b.label:
         return 0.0, []
+    if a.whole == b.whole:
+        pairs = list(zip(a.nodes(), b.nodes(), strict=True))
+        return sum(1.5 if x.text else 1.0 for x, _ in pairs), pairs
     if not a.children or not b.children:
-        return 1.0 + 0.5 * (a.text == b.text != 0), [(a, b)]
-    inner = [j for j, y in enumerate(b.children) if y.children]
-    pairs = [{j: match_trees(x, b.children[j]) for j in inner} if x.children else {} for x in a.children]
-    labels, texts = (np.array([[getattr(y, k) for y in b.children]]) for k in ("label", "text"))
-    best = np.zeros((len(a.children) + 1, len(b.children) + 1))
-    weights = np.zeros((len(a.children), len(b.children)))
-    for i, x in enumerate(a.children):
-        weights[i] = (labels == x.label) * (1.0 + 0.5 * ((texts == x.text) & (texts != 0)))[0]
-        for j, found in pairs[i].items():
-            weights[i, j] = found[0]
-        best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + weights[i]))
-    matched = [(a, b)]
-    i, j = len(a.children), len(b.children)
+        return 1.0, [(a, b)]
+    known = {} if known is None else known
+    mine, other = a.children, b.children
+    most = min(len(mine), len(other))
+    head = next((k for k in range(most) if mine[k].whole != other[k].whole), most)
+    tail = next((k for k in range(most - head) if mine[-k - 1].whole != other[-k - 1].whole), most - head)
+    ends = [(k, k) for k in range(head)] + [(len(mine) - k, len(other) - k) for k in range(tail, 0, -1)]
+    rows, columns = mine[head:len(mine) - tail], other[head:len(other) - tail]
+    score, matched = 1.0, [(a, b)]
+    for i, j in sorted(ends + [(i + head, j + head) for i, j in _aligned(rows, columns, known)]):
+        worth, pairs = match_trees(mine[i], other[j], known)
+        score += worth
+        matched += pairs
+    known[a.shape, b.shape] = score
+    return score, matched
+
+
+def _aligned(rows: list[Node], columns: list[Node], known: dict[tuple[int, int], float]) -> list[tuple[int, int]]:
+    """Places of the siblings that correspond, in order, so that their worth is greatest."""
+    if not rows or not columns:
+        return []
+    shapes = {y.shape: y for y in columns}
+    place = {shape: k for k, shape in enumerate(shapes)}
+    kind, wholes = np.array([place[y.shape] for y in columns]), np.array([y.whole for y in columns])
+    worth: dict[int, np.ndarray] = {}
+    best = np.zeros(len(columns) + 1)
+    above, before = [], []                                           # a bit for each place: is the best the same without this row, or column
+    for x in rows:
+        if x.shape not in worth:
+            for shape, y in shapes.items():
+                if (x.shape, shape) not in known:
+                    known[x.shape, shape] = match_trees(x, y, known)[0]
+            worth[x.shape] = np.array([known[x.shape, shape] for shape in shapes])[kind]
+        value = worth[x.shape] + 0.5 * (wholes == x.whole)
+        now = np.concatenate(([0.0], np.maximum.accumulate(np.maximum(best[1:], best[:-1] + value))))
+        above.append(np.packbits(now == best))
+        before.append(np.packbits(np.concatenate(([True], now[1:] == now[:-1]))))
+        best = now
+    pairs, i, j = [], len(rows), len(columns)
     while i and j:
-        if best[i, j] == best[i - 1, j]:
+        bit = 7 - (j & 7)
+        if above[i - 1][j >> 3] >> bit & 1:
             i -= 1
-        elif best[i, j] == best[i, j - 1]:
+        elif before[i - 1][j >> 3] >> bit & 1:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            matched += pairs[i][j][1] if j in pairs[i] else [(a.children[i], b.children[j])]
-    return 1.0 + best[-1, -1], matched
+            pairs.append((i, j))
+    return pairs[::-1]
 
 
 def _flat(root: Node) -> tuple[list[int], list[int], list[int], list[int]]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from html import unescape
 
-from shelfwise.llm.html_text import extract_pages, match_trees, page_text, parse
+from shelfwise.llm.html_text import Node, extract_pages, match_trees, page_text, parse
 
 
 def test_article_without_its_surroundings():
@@ -75,3 +77,34 @@ def test_alignment_decides_inside_articles(spark):
     rows = [(i, f"https://a.example/{i}", page(i)) for i in range(8)]
     got = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} begins\n\nTide {i} is high" for i in range(8)}
+
+
+def plain_matching(a, b) -> int:
+    """The most nodes that correspond, comparing every child with every child."""
+    if a.label != b.label:
+        return 0
+    best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+    for i, x in enumerate(a.children, 1):
+        for j, y in enumerate(b.children, 1):
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + plain_matching(x, y))
+    return best[-1][-1] + 1
+
+
+def test_tree_matching_equals_plain_matching():
+    rng = random.Random(8)
+
+    def tree(depth: int) -> Node:
+        return Node(rng.randrange(2, 4), 0, 0, [tree(depth - 1) for _ in range(rng.randrange(0, 5))] if depth else [])
+    for _ in range(300):
+        a, b = tree(3), tree(3)
+        b.label = a.label
+        score, pairs = match_trees(a, b)
+        assert score == len(pairs) == plain_matching(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs) and all(x.label == y.label for x, y in pairs)
+
+
+def test_long_lists_are_aligned_in_seconds():
+    page = lambda i, n: parse("<ul>" + "".join(f"<li><p>item {i} {k}</p><p>more {k * i}</p></li>" for k in range(n)) + "</ul><div><p>Imprint</p></div>").root
+    began = time.monotonic()
+    score, pairs = match_trees(page(1, 10_000), page(2, 9_000))
+    assert score >= 5 * 9_000 and time.monotonic() - began < 20
