@@ -69,6 +69,8 @@ effective_line_cost = _table("effective_line_cost", ["doc_id", "doc_class", "pro
                              doc="Effective unit cost and margin of every valid sale line.")
 
 rotation_avg = _job(marts.rotation_avg)
+abc_xyz_monthly = _job(marts.abc_xyz_monthly)
+category_value_trend = _job(marts.category_value_trend)
 
 payment_and_blank_labels = _job(sales.payment_and_blank_labels)
 sales_summary = _job(sales.sales_summary)
@@ -151,6 +153,7 @@ stock_discrepancy_report = _job(quality.stock_discrepancy_report)
 seller_coverage = _job(quality.seller_coverage)
 chunk_coverage_audit = _job(quality.chunk_coverage_audit)
 layer_row_counts = _job(quality.layer_row_counts)
+date_validity_check = _job(quality.date_validity_check)
 required_schema_check = _job(quality.required_schema_check)
 table_catalog = _job(quality.table_catalog)
 table_lineage = _job(lineage.table_lineage)

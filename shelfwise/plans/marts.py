@@ -200,6 +200,21 @@ def abc_xyz(lake, window: int = 90) -> DataFrame:
                     F.concat(abc_c, xyz).alias("bucket"))
 
 
+def abc_xyz_monthly(lake) -> DataFrame:
+    """ABC class of every month joined with an XYZ class by value: how much a
+    product's daily revenue varies, as a share of its revenue of the month.
+
+    A product that sold on one day only does not vary and is X."""
+    days = (lake.sales_days.groupBy(month_of("business_date").alias("month"), "product_id", "business_date")
+            .agg(F.round(resum("revenue"), 2).cast("double").alias("_day")))
+    spread = days.groupBy("month", "product_id").agg(F.stddev_samp("_day").alias("_sd"), F.count(F.lit(1)).alias("sale_days"))
+    share = F.round(F.coalesce("_sd", F.lit(0.0)) / F.col("revenue"), 4)
+    j = lake.abc_monthly.join(spread, ["month", "product_id"]).withColumn("value_spread", share)
+    xyz = F.when(F.col("value_spread") < 0.5, "X").when(F.col("value_spread") < 1, "Y").otherwise("Z")
+    return j.select("month", "product_id", "revenue", "sale_days", "value_spread", "abc", xyz.alias("xyz"),
+                    F.concat("abc", xyz).alias("bucket"))
+
+
 def _product_series_window():
     """Shared partitioning/order of all product-day windows."""
     return Window.partitionBy("product_id").orderBy(F.unix_date(F.col("business_date")))
@@ -266,6 +281,21 @@ def category_forecast(lake, since: str = "2024-01-01") -> DataFrame:
                     pred.alias("predicted"), method.alias("method"))
 
 
+def category_value_trend(lake, days: int = 90) -> DataFrame:
+    """Daily revenue of each category beside its level, the mean of the day
+    and the six sale days before it, for the last days up to ``as_of``.
+
+    The level includes the day itself, so it describes sales and is no
+    forecast to be judged by its error (:func:`category_forecast` is).
+    Products that the catalogue lacks are left out."""
+    pdays = lake.sales_days.groupBy("product_id", "business_date").agg(resum("revenue").alias("_v"))
+    cd = (pdays.join(lake.dim_product.select("product_id", "category_id"), "product_id")
+          .groupBy("category_id", "business_date").agg(r(F.sum("_v")).alias("revenue")))
+    w = Window.partitionBy("category_id").orderBy("business_date").rowsBetween(-6, 0)
+    return (cd.select("category_id", "business_date", "revenue", r(F.avg("revenue").over(w)).alias("level"))
+            .filter(F.col("business_date").between(F.date_sub(lake.as_of_col, days), lake.as_of_col)))
+
+
 def stockout_rule_alerts(lake, thresholds=(3, 7, 14)) -> DataFrame:
     """Days until stock-out at last week's demand, with urgency bands."""
     vl = lake.sales_days

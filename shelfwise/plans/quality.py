@@ -336,6 +336,24 @@ def layer_row_counts(lake) -> DataFrame:
                         .otherwise("FAIL"))
 
 
+# The date that each dated table is partitioned or reported by.
+TABLE_DATES = {
+    "clean_sales_headers": "business_date", "clean_sales_lines": "business_date", "clean_purchase_docs": "business_date",
+    "clean_purchase_lines": "business_date", "clean_stock_moves": "business_date",
+    "daily_sales_sku": "business_date", "abc_monthly": "month",
+}
+
+
+def date_validity_check(lake, tables: list[str] | None = None) -> DataFrame:
+    """Rows without a date and rows dated after ``as_of`` in each cleansed
+    table and dated mart, PASS when there are none."""
+    rows = [getattr(lake, t).agg(F.count_if(F.col(TABLE_DATES[t]).isNull()).alias("null_dates"),
+                                 F.count_if(F.col(TABLE_DATES[t]) > lake.as_of_col).alias("future_dates"))
+            .select(F.lit(t).alias("table_name"), "null_dates", "future_dates") for t in tables or TABLE_DATES]
+    return reduce(DataFrame.unionByName, rows).withColumn(
+        "verdict", F.when(F.col("null_dates") + F.col("future_dates") == 0, "PASS").otherwise("FAIL"))
+
+
 # Columns each job reads from the raw tables.
 REQUIRED_COLUMNS = {
     "invoice_headers": ["doc_id", "doc_class", "doc_ts", "customer_id", "seller_id", "payment_id", "payment_days",

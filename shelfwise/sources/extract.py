@@ -23,9 +23,14 @@ def default_mapping(lake) -> Mapping:
                 + [(None, c) for c in WITHOUT_SOURCE.get(t, ())]) for t in SOURCE_TABLES}
 
 
-def mapped_source_extract(lake, mapping: Mapping | None = None, out: str | None = None) -> DataFrame:
+def mapped_source_extract(lake, mapping: Mapping | None = None, out: str | None = None,
+                          only: tuple[str, str] | None = None) -> DataFrame:
     """Write every source table to ``out/<raw table>`` with all values as text.
 
+    ``only`` names a source column and the value that rows must have there,
+    such as the status of active documents; tables without the column are
+    copied whole.
+
     A raw column without a source column, or with one that the table lacks, is
     null. A rerun replaces raw tables; that of an empty source stays as it was.
     Returns one row per raw column: its source, the table's rows and how many
@@ -35,6 +40,8 @@ def mapped_source_extract(lake, mapping: Mapping | None = None, out: str | None
     parts = []
     for table, (raw_table, columns) in (mapping or default_mapping(lake)).items():
         source = lake.raw(table)
+        if only and only[0] in source.columns:
+            source = source.filter(F.col(f"`{only[0]}`") == only[1])
         if source.isEmpty():
             continue
         found = [(c if c in source.columns else None, raw) for c, raw in columns]

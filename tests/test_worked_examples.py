@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from rawrows import header, line, raw_table
-from shelfwise.plans import briefing, products, purchases, quality, rebuild, sales
+from shelfwise.plans import briefing, marts, products, purchases, quality, rebuild, sales
 from shelfwise.plans.lake import Lake
+from shelfwise.sources import extract
 
 AS_OF = date(2026, 6, 30)
 
@@ -89,3 +90,38 @@ def test_overview_of_four_products(spark, small_dir):
     got = products.inventory_overview(Lake(spark, small_dir, AS_OF, tables={"product_engine": engine})).orderBy("rank_rev").collect()
     assert [(r.rank_rev, r.cum_pct, r.sku_pct) for r in got] == [(1, 60.0, 33.33), (2, 85.0, 66.67), (3, 100.0, 100.0)]
     assert {(r.skus_50, r.skus_80, r.total_value, r.stockout_count, r.overstock_count) for r in got} == {(1, 2, 157.5, 1, 1)}
+
+
+def test_monthly_spread_and_category_level(spark, small_dir):
+    """Revenue of A is 10, 30 in June (spread 14.142 of 40) and 5 on one day of May; B sells 100 and takes 90 back."""
+    day = lambda m, d: date(2026, m, d)
+    sold = spark.createDataFrame([(day(6, 1), "A", "1", 10.0), (day(6, 2), "A", "1", 20.0), (day(6, 2), "A", "2", 10.0), (day(5, 1), "A", "1", 5.0),
+                                  (day(6, 1), "B", "1", 100.0), (day(6, 2), "B", "1", -90.0), (day(6, 2), "gone", "1", 7.0)],
+                                 "business_date date, product_id string, warehouse_id string, revenue double").selectExpr(
+        "business_date", "product_id", "warehouse_id", "cast(revenue as decimal(28,4)) revenue")
+    catalogue = spark.createDataFrame([("A", "parts"), ("B", "parts")], "product_id string, category_id string")
+    lake = Lake(spark, small_dir, AS_OF, tables={"sales_days": sold, "dim_product": catalogue})
+    got = {(r.month.month, r.product_id): (r.sale_days, r.value_spread, r.xyz) for r in marts.abc_xyz_monthly(lake).collect()}
+    assert got == {(6, "A"): (2, 0.3536, "X"), (5, "A"): (1, 0.0, "X"), (6, "B"): (2, 13.435, "Z"), (6, "gone"): (1, 0.0, "X")}
+    got = {r.business_date: (r.revenue, r.level) for r in marts.category_value_trend(lake).collect()}
+    assert got == {day(5, 1): (5.0, 5.0), day(6, 1): (110.0, 57.5), day(6, 2): (-60.0, 18.33)}
+    assert {r.business_date for r in marts.category_value_trend(lake, days=29).collect()} == {day(6, 1), day(6, 2)}
+
+
+def test_dates_missing_or_ahead_fail(spark, small_dir):
+    rows = lambda *days: spark.createDataFrame([(d,) for d in days], "business_date date")
+    lake = Lake(spark, small_dir, AS_OF, tables={"clean_sales_headers": rows(AS_OF, None, date(2026, 7, 1), date(2026, 8, 1)), "clean_stock_moves": rows(AS_OF),
+                                                 "clean_purchase_docs": rows()})
+    got = {r.table_name: (r.null_dates, r.future_dates, r.verdict)
+           for r in quality.date_validity_check(lake, ["clean_sales_headers", "clean_stock_moves", "clean_purchase_docs"]).collect()}
+    assert got == {"clean_sales_headers": (1, 2, "FAIL"), "clean_stock_moves": (0, 0, "PASS"), "clean_purchase_docs": (0, 0, "PASS")}
+
+
+def test_extract_of_active_documents_only(spark, small_dir, tmp_path):
+    docs = spark.createDataFrame([("1", "B", 2.5), ("2", "A", 3.0), ("3", None, 4.0)], "doc_id string, status string, total double")
+    plain = spark.createDataFrame([("x",), ("y",)], "id string")
+    lake = Lake(spark, small_dir, AS_OF, tables={"docs": docs, "plain": plain})
+    mapping = {"docs": ("raw_docs", [("doc_id", "doc_id"), ("total", "total")]), "plain": ("raw_plain", [("id", "id")])}
+    got = {r.raw_table: r.row_count for r in extract.mapped_source_extract(lake, mapping, str(tmp_path), only=("status", "B")).collect()}
+    assert got == {"raw_docs": 1, "raw_plain": 2}
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/raw_docs").collect()] == [("1", "2.5")]
