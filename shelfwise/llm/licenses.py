@@ -3,7 +3,8 @@
 Each licence template is known by the words that fewest documents contain. A
 document's occurrences of these words are looked up, and each says where the
 template would have to begin. Where enough of them agree, the template's
-mandatory phrases are verified word by word.
+mandatory phrases are verified word by word. A licence's own full text often
+names other licences; what stands inside one is a mention and gives no label.
 """
 
 from __future__ import annotations
@@ -24,16 +25,19 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 @dataclass(frozen=True)
 class Template:
+    """Wording that shows a licence. ``covers`` is given for the beginning of a licence's full text: about how many words that has."""
+
     label: str
     text: str
     mandatory: tuple[str, ...]
+    covers: int = 0
 
 
 #: Usual wording of licence notices, with the phrases that must not be missing.
 TEMPLATES = (
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
-    Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("general public license version 3",)),
-    Template("gpl-2.0", "licensed under the GNU General Public License, version 2", ("general public license version 2",)),
+    Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("gnu general public license version 3",)),
+    Template("gpl-2.0", "licensed under the GNU General Public License, version 2", ("gnu general public license version 2",)),
     Template("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of "
              "the License, or (at your option) any later version",
              ("gnu general public license as published by", "either version 3 of the license")),
@@ -56,6 +60,27 @@ TEMPLATES = (
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
              "following conditions are met", ("redistribution and use in source and binary forms",)),
     Template("unlicense", "This is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    Template("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1",
+             ("subject to the mozilla public license version 1 1",)),
+    Template("cc0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+             ("waived all copyright and related or neighboring rights",)),
+    # How the full texts begin.
+    Template("apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, "
+             "AND DISTRIBUTION", ("apache license version 2 0 january 2004",), 1600),
+    Template("gpl-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", ("gnu general public license version 3 29 june 2007",), 5500),
+    Template("gpl-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", ("gnu general public license version 2 june 1991",), 2900),
+    Template("lgpl", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", ("lesser general public license version 3 29 june 2007",), 1200),
+    Template("lgpl", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", ("lesser general public license version 2 1 february 1999",), 4300),
+    Template("agpl-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+             ("affero general public license version 3 19 november 2007",), 5400),
+    Template("mpl-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates",
+             ("mozilla public license version 2 0", "contributor means each individual or legal entity"), 2600),
+    Template("mpl-1.1", "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. \"Commercial Use\" means distribution or otherwise making the "
+             "Covered Code available to a third party", ("mozilla public license version 1 1", "commercial use means distribution"), 3800),
+    Template("cc0-1.0", "CC0 1.0 Universal Statement of Purpose The laws of most jurisdictions throughout the world automatically confer exclusive "
+             "Copyright and Related Rights", ("most jurisdictions throughout the world automatically confer exclusive copyright and related rights",), 1000),
+    Template("artistic-2.0", "This license establishes the terms under which a given free software Package may be copied, modified, distributed, "
+             "and/or redistributed", ("terms under which a given free software package may be copied",), 1300),
 )
 RARE_WORDS = 6
 #: Words by which parts of a template may be out of place.
@@ -81,9 +106,9 @@ class Scanner:
 
     def __init__(self, templates: tuple[Template, ...], frequencies: dict[int, int], phrases: dict[str, str]):
         self.phrases = [(_hashes(p), label) for p, label in phrases.items()]
-        self.templates = [(t.label, _hashes(t.text), [_hashes(m) for m in t.mandatory]) for t in templates]
+        self.templates = [(t.label, _hashes(t.text), [_hashes(m) for m in t.mandatory], t.covers) for t in templates]
         postings, self.needed = [], []
-        for number, (_, words, _) in enumerate(self.templates):
+        for number, (_, words, *_) in enumerate(self.templates):
             rare = sorted(set(words.tolist()), key=lambda x: (frequencies.get(x, 0), x))[:RARE_WORDS]
             postings += [(h, number, i) for i, h in enumerate(words.tolist()) if h in rare]
             self.needed.append(-(-2 * len(rare) // 3))
@@ -121,19 +146,25 @@ class Scanner:
         posting = np.repeat(first, many) + np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many)
         text, template = np.searchsorted(words.bounds, at, "right") - 1, self.template[posting]
         begin = at - self.position[posting]
-        found: dict[int, dict[str, float]] = {}
+        hits: dict[int, list[tuple[str, int, int, float]]] = {}                # of each text: label, place, words covered, share
         for shift in (0, SLACK):
             spot = (begin + shift) // (2 * SLACK)
             votes = np.unique(np.stack((text, template, spot, self.keys[posting].view(np.int64))), axis=1)
             spots, count = np.unique(votes[:3], axis=1, return_counts=True)
             for (t, k, s), n in zip(spots.T.tolist(), count.tolist(), strict=True):
                 if n >= self.needed[k]:
-                    label, wanted, mandatory = self.templates[k]
+                    label, wanted, mandatory, covers = self.templates[k]
                     low = max(s * 2 * SLACK - shift - SLACK, int(words.bounds[t]))
                     here = words.hashes[low:min(low + len(wanted) + 4 * SLACK, int(words.bounds[t + 1]))]
                     if all(len(_places(here, m)) for m in mandatory):
                         share = float(np.isin(wanted, here).mean())
-                        found.setdefault(t, {})[label] = max(share, found.get(t, {}).get(label, 0.0))
+                        hits.setdefault(t, []).append((label, low, covers, share))
+        found: dict[int, dict[str, float]] = {}
+        for t, here in hits.items():
+            full = [(label, low, low + covers) for label, low, covers, _ in here if covers]
+            for label, low, covers, share in here:
+                if covers or not any(first <= low < last and label != other for other, first, last in full):
+                    found.setdefault(t, {})[label] = max(share, found.get(t, {}).get(label, 0.0))
         return found
 
 
@@ -160,7 +191,8 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
 
     ``n_base`` counts the places of the naming phrases and the next two columns
     are the first and last of them (null without any). ``labels`` adds the
-    licences whose templates are found. ``score`` is the largest share of a
+    licences whose templates are found, but for those that only the full text
+    of another licence mentions. ``score`` is the largest share of a
     found template's words, at least 0.5 with a naming phrase, else 0. Empty
     and null texts have no words; repeated rows are scanned like any others.
     """

@@ -47,3 +47,22 @@ def test_gpl_file_notices_name_their_version(spark):
     assert "gpl-2.0" in got[2] and "gpl-3.0" not in got[2]
     assert "gpl-3.0" in got[3] and "gpl-2.0" not in got[3]
     assert not {"gpl-2.0", "gpl-3.0"} & set(got[4])
+
+
+def test_full_texts_are_not_labelled_with_the_licences_they_mention(spark):
+    filler = "and so the terms of this document go on for a while "
+    second = ('"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, '
+              "the GNU Affero General Public License, Version 3.0, or any later versions of those licenses.")
+    mozilla = ('Mozilla Public License Version 2.0\n====\n1. Definitions\n1.1. "Contributor" means each individual or legal entity that creates, '
+               "contributes to the creation of, or owns Covered Software.\n" + filler * 20 + second)
+    lesser = ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nCopyright (C) 2007 Free Software Foundation, Inc.\n" + filler * 3 +
+              "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public "
+              'License. The "GNU GPL" refers to version 3 of the GNU General Public License.')
+    general = "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + filler * 30 + "licensed under version 3 of the GNU Affero General Public License"
+    zero = ("Creative Commons Legal Code\nCC0 1.0 Universal\nStatement of Purpose\nThe laws of most jurisdictions throughout the world automatically "
+            "confer exclusive Copyright and Related Rights (defined below) upon the creator")
+    notice = "\nParts of it are licensed under the Apache License, Version 2.0."
+    rows = [(1, mozilla), (2, lesser), (3, general), (4, zero), (5, mozilla + filler * 300 + notice), (6, mozilla + "\n" + general)]
+    got = {r["doc_id"]: set(r["labels"].split(",")) - {"gpl", "apache"}
+           for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[i] for i in range(1, 7)] == [{"mpl-2.0"}, {"lgpl"}, {"gpl-3.0"}, {"cc0-1.0"}, {"mpl-2.0", "apache-2.0"}, {"mpl-2.0", "gpl-3.0"}]
