@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. Their DOM trees are aligned with a
-reference page of the host by simple tree matching: text that stays the same
+Pages of one host come from few templates. Their DOM trees are aligned with a
+reference page of their layout by simple tree matching: text that stays the same
 from page to page belongs to the template, inside articles too, and text that
 varies is a slot with content. Tags add what alignment cannot see: menus and
 footers are template even if they vary, and a page's article is its content.
@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from shelfwise.llm.columns import written
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -155,6 +157,13 @@ def parse(source: str) -> Page:
     return Page(blocks, root, has_article)
 
 
+def layout(root: Node) -> int:
+    """Equal for pages with the same kinds of elements, however many, on the first level that has several nodes."""
+    while len(root.children) == 1:
+        root = root.children[0]
+    return zlib.crc32(b"".join(x.to_bytes(4, "little") for x in sorted({x.label for x in root.children})))
+
+
 def match_trees(a: Node, b: Node, known: dict[tuple[int, int], float] | None = None) -> tuple[float, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes of two trees that correspond in order, level by level.
 
@@ -270,7 +279,8 @@ def _with_value_of_host(pages: DataFrame, values: DataFrame, large: DataFrame) -
 def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) -> DataFrame:
     """Columns host and value: the text blocks that are the same on the host's pages, and the negative paths whose text varies.
 
-    Every page is aligned with one reference page of its host. A block counts
+    Every page is aligned with a reference page of its layout, if a tenth of
+    the host's pages have that layout, else with one of the host. A block counts
     as template if at least ``pages_needed`` pages with other text besides have
     it in the same place, and nine tenths of all pages that have the place. The
     same numbers of pages with differing text make a slot of a path that class
@@ -278,10 +288,12 @@ def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) ->
     """
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_flat(parse(x.as_py()).root) for x in batch.column(2)]
+            roots = [parse(x.as_py()).root for x in batch.column(2)]
+            rows = [_flat(x) for x in roots]
             arrays = [pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in range(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.StructArray.from_arrays(arrays, ["depth", "label", "path", "text"])],
-                                             ["host", "page", "outline"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([layout(x) for x in roots], pa.int64()),
+                                              pa.StructArray.from_arrays(arrays, ["depth", "label", "path", "text"])],
+                                             ["host", "page", "layout", "outline"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,12 +314,18 @@ def learn_wrappers(pages: DataFrame, large: DataFrame, pages_needed: int = 3) ->
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.int64()), pa.array(same, pa.int64())],
                                              ["host", "place", "same"])
 
-    outlines = (pages.where("html is not null and host is not null").select("host", F.xxhash64("url", "html").alias("page"), "html")
-                .mapInArrow(outline, f"host string, page bigint, outline struct<{_OUTLINE.replace(' array', ': array')}>")
-                .where("exists(outline.text, t -> t <> 0)"))
-    reference = outlines.groupBy("host").agg(F.min_by("outline", "page").alias("value"), F.count("*").alias("pages")).where("pages > 1")
-    return (_with_value_of_host(outlines, reference.select("host", "value"), large).where("value is not null")
-            .select("host", "outline", F.col("value").alias("reference"))
+    outlines = written(pages.where("html is not null and host is not null").select("host", F.xxhash64("url", "html").alias("page"), "html")
+                       .mapInArrow(outline, f"host string, page bigint, layout bigint, outline struct<{_OUTLINE.replace(' array', ': array')}>")
+                       .where("exists(outline.text, t -> t <> 0)"), "page_outlines")
+    layouts = outlines.groupBy("host", "layout").agg(F.min_by("outline", "page").alias("outline"), F.min("page").alias("page"), F.count("*").alias("pages"))
+    hosts = layouts.groupBy("host").agg(F.min_by("outline", "page").alias("outline"), F.sum("pages").alias("all")).where("all > 1")
+    common = (layouts.join(hosts.select("host", "all"), "host")
+              .where((F.col("pages") > pages_needed) & (10 * F.col("pages") >= F.col("all"))).select("host", "layout", "outline"))
+    # at most eleven outlines for each host; -1 is no layout
+    references = (common.unionByName(hosts.select("host", F.lit(-1).cast("bigint").alias("layout"), "outline"))
+                  .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("layout", "outline"))).alias("value")))
+    return (_with_value_of_host(outlines, references, large).where("value is not null")
+            .select("host", "outline", F.coalesce(F.try_element_at("value", F.col("layout")), F.try_element_at("value", F.lit(-1).cast("bigint"))).alias("reference"))
             .mapInArrow(align, "host string, place bigint, same bigint")
             .groupBy("host", "place").agg(F.sum("same").alias("same"), F.count("*").alias("all"))
             .where((F.col("same") >= pages_needed) & (10 * F.col("same") >= 9 * F.col("all")))

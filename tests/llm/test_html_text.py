@@ -79,6 +79,18 @@ def test_alignment_decides_inside_articles(spark):
     assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} begins\n\nTide {i} is high" for i in range(8)}
 
 
+def test_each_layout_of_a_host_has_its_template(spark):
+    story = lambda i: (f"<body><div class='top'>Harbour news</div><div class='box'><p>Story {i} begins</p><p>and story {i} ends</p></div>"
+                       f"<div class='low'>All rights reserved</div></body>")
+    item = lambda i: (f"<body><div class='page'><section class='shop'><p>Our shop is open all day</p><h2>Boat {i}</h2><p>It has {i} sails</p></section>"
+                      f"<section class='help'><p>Call us about boats</p></section></div></body>")
+    odd = "<body><table><tr><td>A page unlike all others</td></tr></table><div class='low'>All rights reserved</div></body>"
+    rows = [(i, f"https://a.example/{i}", (item if i % 3 else story)(i)) for i in range(24)] + [(99, "https://a.example/odd", odd)]
+    got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got.pop(99) == "A page unlike all others"
+    assert got == {i: f"Boat {i}\n\nIt has {i} sails" if i % 3 else f"Story {i} begins\n\nand story {i} ends" for i in range(24)}
+
+
 def plain_matching(a, b) -> int:
     """The most nodes that correspond, comparing every child with every child."""
     if a.label != b.label:
