@@ -31,6 +31,8 @@ CAPACITY = 1024
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 2
 _WORDS_KEPT = 400_000
+#: Tasks whose counts, up to 16 KB each, may be sent to all executors at once.
+TASKS_AT_ONCE = 4096
 
 
 class _Ids(dict):
@@ -170,21 +172,23 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return plan
 
 
-def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY, tasks_at_once: int = TASKS_AT_ONCE) -> DataFrame:
     """The sequences' tokens: every piece of every document with its sequence_id and offset in that sequence.
 
     Columns doc_id, piece, start, length, ids (little-endian 32-bit numbers),
     sequence_id, offset. The pieces of a sequence follow each other in one
     partition, so their ids in a row are the sequence. An empty or null text is
     its end token alone. Repeated rows and rows without doc_id are packed like
-    any others; an empty table gives no rows.
+    any others; an empty table gives no rows. If over ``tasks_at_once`` tasks
+    made the pieces, these are shuffled once more, to the counts of their task.
     """
     pieces = written(token_pieces(documents, ranks_file, capacity), "token_pieces")
     per_task = pieces.groupBy("length", "task").count()
-    # one row a task, small enough to broadcast: so the ids are shuffled only once, to their sequences
+    # one row a task: broadcast while they are few, so that the ids are shuffled only once, to their sequences
     before = (per_task.selectExpr("length", "task", "sum(count) over (partition by length order by task) - count as earlier")
               .groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "earlier"))).alias("earlier")))
-    counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    lengths = per_task.groupBy("length").agg(F.sum("count").alias("n"), F.max("task").alias("task")).collect()
+    counts, few = {r["length"]: r["n"] for r in lengths}, max((r["task"] for r in lengths), default=0) < tasks_at_once
     plan = np.array(sorted(plan_sequences(counts, capacity)), np.int64).reshape(-1, 5)
     # one sorted key for length and number: numbers below 2**52, lengths above
     keys = (plan[:, 0] << 52) + plan[:, 1]
@@ -197,7 +201,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACI
                 [*batch.columns[:5], pa.array(plan[at, 3] + number - plan[at, 1]), pa.array(plan[at, 4])],
                 [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    numbered = (pieces.join(F.broadcast(before), "task")
+    numbered = (pieces.join(F.broadcast(before) if few else before, "task")
                 .select("doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("earlier")[F.col("length")]).alias("place")))
     return (numbered.mapInArrow(run, T.StructType([*numbered.schema.fields[:5], *T.StructType.fromDDL("sequence_id bigint, offset bigint")]))
             .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))

@@ -68,3 +68,10 @@ def test_plan_is_close_to_the_fewest_sequences():
     assert {k: sum(p[2] for p in plan if p[0] == k) for k in counts if counts[k]} == {k: n for k, n in counts.items() if n}
     used = len({s for _, _, many, first, _ in plan for s in range(first, first + many)})
     assert used <= 1.01 * max(lengths.sum() / CAPACITY, (lengths > CAPACITY // 2).sum())
+
+
+def test_many_tasks_give_the_same_sequences(spark, documents, vocabulary):
+    ranks = str(vocabulary / "byte_bpe_50k.tiktoken")
+    rows = documents.select("doc_id", "text").repartition(7, "doc_id").sortWithinPartitions("doc_id")
+    places = lambda packed: {(r["doc_id"], r["piece"]): (r["sequence_id"], r["offset"]) for r in packed.drop("ids").collect()}
+    assert places(pack_documents(rows, ranks, tasks_at_once=0)) == places(pack_documents(rows, ranks))
