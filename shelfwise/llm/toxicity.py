@@ -223,7 +223,9 @@ class Model:
                 self.known.clear()
             vote, best, scores = self._vote(self.vector(terms, counts))
             level = self.levels[min(np.searchsorted(self.steps, vote), len(self.levels) - 1)]
-            self.known[key] = (float(level), float(scores[0]), self.index.ids[best[self.index.toxic[best] > 0]][:3].tolist())
+            alike = self.index.ids[best[self.index.toxic[best] > 0]][:3].tolist()
+            # Texts without a term have only the shared dimension in common.
+            self.known[key] = (float(level), float(scores[0]), alike) if len(terms) else (float(level), 0.0, [])
         return self.known[key]
 
     def __call__(self, texts: pa.Array) -> list:
@@ -262,7 +264,8 @@ def with_toxicity(documents: DataFrame, model: Model, name: str) -> DataFrame:
 
     ``evidence`` names the most similar toxic examples. Rows are scored one by
     one, whole texts: repeated rows get equal scores, and empty or null texts
-    that of a text without any term. Without usable labels every score is 0.
+    that of a text without any term, which resembles no example: similarity 0
+    and no evidence. Without usable labels every score is 0.
     """
     return append_struct(documents, "text", name, FIELDS, model)
 

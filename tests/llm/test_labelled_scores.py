@@ -61,6 +61,8 @@ def test_odd_rows_are_scored(odd_texts, documents, labels):
         assert len(rows) == odd_texts.count() and all(0 <= r["made"]["score"] <= 1 for r in rows)
         empty = {r["made"]["score"] for r in rows if r["doc_id"] in (4, 5)}
         assert len(empty) == 1
+    none = [r["made"] for r in toxicity.with_toxicity(odd_texts, model, "made").where("doc_id in (4, 5, 17)").collect()]
+    assert [(r["similarity"], r["evidence"]) for r in none] == [(0.0, [])] * 3
     kept = toxicity.drop_toxic(clashing, labels)
     assert kept.columns == clashing.columns
 
