@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfwise.functions import dsum
-from shelfwise.plans.joins import join_ns
 from shelfwise.plans.marts import month_of
 from shelfwise.plans.rebuild import read_table, write_table
 from shelfwise.session import scratch_dir
@@ -38,37 +37,51 @@ def dormancy_spells(lake, days: int = 90) -> DataFrame:
             .where("dormant_days > 0"))
 
 
-def stock_month_history(lake, out: str | None = None) -> DataFrame:
+def stock_months(lake) -> DataFrame:
     """Month-by-month stock of every product and warehouse, without gaps from
     the first movement on: opening, closing and mean stock, days out of stock
     and days that the stock would last.
 
-    Stock is constant between two movements, so each such span is split at the
-    month ends and weighs its days; no row per day is made. The mart is written
-    by month to ``out`` (default: a new folder beside the checkpoints), where
-    months produced before are replaced.
+    Stock is constant between two movements, so each such span weighs its days;
+    no row per day is made. Months with movements are summed up first, and the
+    months between them are filled in last, as nothing happens in them: the many
+    filled rows are neither grouped nor dealt out again.
     """
     key = ["product_id", "warehouse_id"]
-    zero = F.coalesce("qty", F.lit(0.0))
-    daily = lake.clean_stock_moves.groupBy(*key, "business_date").agg(dsum(zero).alias("net"))
+    qty, day = F.coalesce("qty", F.lit(0.0)), F.col("business_date")
+    sale = F.when(F.col("doc_name") == "FACTURA DE VENTA", qty)
+    daily = lake.clean_stock_moves.groupBy(*key, "business_date").agg(dsum(qty).alias("net"), (-dsum(sale)).alias("sold"))
     line = Window.partitionBy(*key).orderBy("business_date")
-    until = F.date_sub(F.coalesce(F.lead("business_date").over(line), F.date_add(lake.as_of_col, 1)), 1)
-    stock = F.round(F.sum("net").over(line.rowsBetween(Window.unboundedPreceding, 0)), 3)
-    spans = (daily.select(*key, F.col("business_date").alias("since"), until.alias("until"), stock.alias("stock"))
-             .select("*", F.explode(F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))).alias("month")))
-    days = F.datediff(F.least("until", F.last_day("month")), F.greatest("since", "month")) + 1
-    months = (spans.withColumn("days", days).groupBy("month", *key)
-              .agg(F.sum("days").cast("int").alias("days"), F.max_by("stock", "since").alias("closing"),
-                   F.sum(F.col("stock") * F.col("days")).alias("stock_days"),
-                   F.coalesce(F.sum(F.when(F.col("stock") <= 0, F.col("days"))), F.lit(0)).cast("int").alias("days_out")))
-    sold = (lake.clean_stock_moves.where("doc_name = 'FACTURA DE VENTA'").groupBy(month_of("business_date").alias("month"), *key)
-            .agg((-dsum(zero)).alias("sold")))
-    j = join_ns(months, sold, ["month", *key], "left")
-    opening = F.lag("closing", 1).over(Window.partitionBy(*key).orderBy("month"))
+    total = lambda last: F.round(F.sum("net").over(line.rowsBetween(Window.unboundedPreceding, last)), 3)
+    spans = daily.select(*key, day.alias("since"), F.lead(day).over(line).alias("next"), total(-1).alias("before"), total(0).alias("stock"), "sold")
+    length = F.datediff(F.least(F.coalesce("next", F.date_add(lake.as_of_col, 1)), F.date_add(F.last_day("since"), 1)), "since")
+    moved = (spans.withColumn("length", length).groupBy(*key, month_of("since").alias("moved"))
+             .agg(F.min("since").alias("first"), F.max_by("next", "since").alias("next"), F.min_by("before", "since").alias("before"),
+                  F.max_by("stock", "since").alias("closing"), F.sum("length").alias("days"), F.sum(F.col("stock") * F.col("length")).alias("stock_days"),
+                  F.sum(F.when(F.col("stock") <= 0, F.col("length")).otherwise(0)).alias("days_out"), F.sum("sold").alias("sold")))
+    until = F.coalesce(F.add_months(month_of("next"), -1), F.trunc(lake.as_of_col, "month"))
+    months = moved.select("*", F.explode(F.sequence("moved", until, F.expr("interval 1 month"))).alias("month"))
+    # The stock that a month begins with lasts until its first movement, or all month; before a pair's first movement there is none.
+    own = F.col("month") == F.col("moved")
+    opening = F.when(own, F.col("before")).otherwise(F.col("closing"))
+    idle = F.when(own, F.when(F.col("before").isNull(), 0).otherwise(F.datediff("first", "month"))).otherwise(
+        F.datediff(F.least(F.last_day("month"), lake.as_of_col), "month") + 1)
+    of_month = lambda c: F.when(own, F.col(c)).otherwise(0)
+    months = months.select(
+        "month", *key, F.coalesce(opening, F.lit(0)).alias("opening"), "closing", (of_month("days") + idle).cast("int").alias("days"),
+        (of_month("stock_days") + F.coalesce(opening * idle, F.lit(0))).alias("stock_days"),
+        (of_month("days_out") + F.when(opening <= 0, idle).otherwise(0)).cast("int").alias("days_out"), of_month("sold").alias("sold"))
     avg, units = F.round(F.col("stock_days") / F.col("days"), 4).cast("double"), F.round(F.coalesce("sold", F.lit(0)), 3).cast("double")
-    result = j.select("month", *key, "days", F.coalesce(opening, F.lit(0)).cast("double").alias("opening"),
-                      F.col("closing").cast("double").alias("closing"), avg.alias("avg_stock"), "days_out", units.alias("units_sold"),
-                      F.when(units > 0, F.col("days") * avg / units).alias("days_in_stock"))
+    return months.select("month", *key, "days", F.col("opening").cast("double").alias("opening"),
+                         F.col("closing").cast("double").alias("closing"), avg.alias("avg_stock"), "days_out", units.alias("units_sold"),
+                         F.when(units > 0, F.col("days") * avg / units).alias("days_in_stock"))
+
+
+def stock_month_history(lake, out: str | None = None) -> DataFrame:
+    """The stock by month (:func:`stock_months`), written by month to ``out``
+    (default: a new folder beside the checkpoints), where months produced
+    before are replaced."""
+    result = stock_months(lake)
     out = out or scratch_dir(lake.spark, "stock-months")
     write_table(result, out, "month")
     return read_table(lake.spark, out, result)

@@ -52,3 +52,19 @@ def test_marts_read_the_sales_lines_once(spark, small_dir):
     scans = lambda df: sum("FileScan parquet" in ln and "unit_price" in ln for ln in _plan(df).splitlines())
     assert scans(lake.sales_days) == 0  # stored: its lines were read when it was written
     assert scans(lake.demand_features) == scans(products.purchase_plan(lake)) == 0
+
+
+def test_months_without_movements_are_filled_in_last(spark, small_dir):
+    from shelfwise.plans import history
+    plan = _plan(history.stock_months(Lake(spark, small_dir, date(2026, 6, 30))))
+    after_filling = plan[:plan.index("Generate explode")]
+    assert not any(step in after_filling for step in ("Exchange", "Aggregate", "Window", "Join"))
+    assert sum("FileScan parquet" in ln for ln in plan.splitlines()) == 1
+
+
+def test_latest_versions_carry_each_column_once(spark):
+    from shelfwise.operators import latest_by
+    df = spark.createDataFrame([("a", 1, "x", 2.0), ("a", 2, "y", 1.0), ("a", 2, "z", 0.5)], "k string, day int, name string, v double")
+    newest = latest_by(df, ["k"], ["day", "v"])
+    assert [tuple(x) for x in newest.collect()] == [("a", 2, "y", 1.0)]
+    assert "max(struct(day, day" in _plan(newest).replace("#", "").translate({ord(c): None for c in "0123456789"})
