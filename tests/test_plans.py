@@ -68,3 +68,12 @@ def test_latest_versions_carry_each_column_once(spark):
     newest = latest_by(df, ["k"], ["day", "v"])
     assert [tuple(x) for x in newest.collect()] == [("a", 2, "y", 1.0)]
     assert "max(struct(day, day" in _plan(newest).replace("#", "").translate({ord(c): None for c in "0123456789"})
+
+
+def test_stored_tables_are_not_built_again(spark, small_dir):
+    lake = Lake(spark, small_dir, date(2026, 6, 30))
+    reads = lambda df, column: sum("FileScan parquet" in ln and column in ln for ln in _plan(df).splitlines())
+    assert reads(lake.effective_line_cost, "ingest_date") > 0
+    assert lake.product_engine.count() and reads(lake.effective_line_cost, "ingest_date") == 0
+    built = lake.having("demand_features", lake.demand_features.limit(0))
+    assert built.seasonal_baseline_forecast.count() == 0 and built.sales_days is lake.sales_days
