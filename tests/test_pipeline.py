@@ -82,3 +82,17 @@ def test_nightly_rebuild_twice_gives_the_same_tables(spark, small_dir, tmp_path)
         after = spark.read.parquet(f"{out}/{n}").toPandas()
         assert len(after) == len(before) == first[n]
     assert first["clean_sales_headers"] > 0 and set(first) == set(rebuild.SILVER_TABLES + rebuild.GOLD_TABLES)
+
+
+def test_exported_marts_build_on_written_tables(spark, small_dir, tmp_path, monkeypatch):
+    from shelfwise.plans import marts
+    read, build = [], marts.coverage_days
+
+    def coverage_days(lake):
+        read.extend(lake.daily_sales_sku.inputFiles())
+        return build(lake)
+
+    monkeypatch.setattr(marts, "coverage_days", coverage_days)
+    got = rebuild.export_marts(Lake(spark, small_dir), ["daily_sales_sku", "coverage_days"], str(tmp_path))
+    assert got.where("error is null").count() == 2
+    assert read and all(f"{tmp_path}/daily_sales_sku/" in f for f in read)
