@@ -77,7 +77,10 @@ class VersionTable:
         new = self.with_bucket(latest)
         touched = [x[0] for x in new.select("_bucket").distinct().collect()]
         old = _read_or_none(self.spark, self.path)
-        both = new if old is None else old.filter(F.col("_bucket").isin(touched)).select(*new.columns).unionByName(new)
+        if old is None:
+            _replace_partitions(new, self.path, "_bucket")
+            return
+        both = old.filter(F.col("_bucket").isin(touched)).select(*new.columns).unionByName(new)
         _replace_partitions(stored(latest_by(both, [*self.keys, "_bucket"], self.order), "versions"), self.path, "_bucket")
 
 
