@@ -17,6 +17,7 @@ batch after a failure gives the same tables.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from datetime import date
@@ -33,6 +34,8 @@ from shelfwise.session import checkpoint_dir, scratch_dir, stored
 
 #: Partitions of the version tables. On a cluster, choose it so that one holds about a hundred megabytes.
 BUCKETS = 32
+#: A backlog of any size takes about so many batches.
+BACKLOG_BATCHES = 3
 LEDGER_SCHEMA = "rows_in bigint, seconds double, status string, error string"
 
 
@@ -189,7 +192,12 @@ def recorded(handler: Callable[[DataFrame, int], None], ledger: str, stream: str
 
 def run_stream(spark: SparkSession, inbox: str, schema, handler, out: str, stream: str, files_per_batch: int = 16) -> None:
     """Run a file-source stream over ``inbox`` until every available file is
-    processed. Its checkpoint and the run ledger lie under ``out``."""
+    processed. Its checkpoint and the run ledger lie under ``out``.
+
+    The documents of a batch lie in all partitions of the stored tables, so each
+    batch reads and writes much of them. A large backlog therefore comes in larger
+    batches instead of more: its cost grows with its size, not with the square."""
+    files_per_batch = max(files_per_batch, math.ceil(len(spark.read.schema(schema).parquet(inbox).inputFiles()) / BACKLOG_BATCHES))
     (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
      .writeStream.foreachBatch(recorded(handler, f"{out}/_run_ledger", stream)).option("checkpointLocation", f"{out}/_checkpoint_{stream}")
      .trigger(availableNow=True).start().awaitTermination())
