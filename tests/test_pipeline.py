@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.plans import quality, rebuild, search
 from shelfwise.plans.lake import Lake
@@ -62,6 +63,22 @@ def test_silver_gate_fails_on_duplicate_keys(spark, small_dir):
     assert not quality.silver_quality_gate(lake).filter(F.col("severity") == "CRITICAL").count()
 
 
+def test_gate_counts_its_rules_once(spark, tmp_path):
+    # The time of counting stands in for a rule's name.
+    rules = spark.range(1).select(F.lit("t").alias("table_name"), F.current_timestamp().cast("string").alias("rule"),
+                                  F.lit(1).cast("bigint").alias("affected_rows"), F.lit("WARNING").alias("severity"))
+    verdict = quality.enforce_gate(rules, str(tmp_path / "runs"))
+    assert verdict.collect() == spark.read.parquet(str(tmp_path / "runs")).collect()
+
+
+def test_rebuild_without_a_raw_table_writes_nothing(spark, small_dir, tmp_path):
+    names = ["invoice_headers", "purchase_docs", "purchase_lines", "stock_moves", "products", "parties", "warehouses"]
+    tables = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in names}
+    with pytest.raises(AnalysisException):
+        rebuild.nightly_rebuild(Lake(spark, str(tmp_path / "nowhere"), AS_OF, tables=tables), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_nightly_rebuild_twice_gives_the_same_tables(spark, small_dir, tmp_path):
     # A slice of the smallest tables keeps the number of daily partitions low.
     cut = F.col("ingest_date") >= F.lit(date(2026, 5, 1))
