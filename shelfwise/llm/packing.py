@@ -5,7 +5,9 @@ sequence has tokens. So the plan is made on counts per length, for any number
 of documents: pieces above a third of the capacity are matched in pairs, the
 longest with the longest that still fits; the smaller ones then go where they
 leave the least room. Each piece finds its place in the plan by its number
-among the pieces of its length, and its token ids go there with it.
+among the pieces of its length, and its token ids go there with it. Until then
+ids take only as many bytes as the vocabulary needs: they are most of what is
+stored and shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +48,8 @@ class _Ids(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= _WORDS_KEPT:
             self.clear()
-        ids = self[chunk] = np.array(self.encode(self.lead + chunk), "<u4").tobytes()
+        numbers = self.encode(self.lead + chunk)
+        ids = self[chunk] = pack(f"<{len(numbers)}I", *numbers)
         return ids
 
 
@@ -87,13 +91,22 @@ def added_tokens(ranks_file: str) -> dict[str, int]:
     return {token["content"]: token["id"] for token in listed}
 
 
+def id_type(ranks_file: str) -> np.dtype:
+    """The smallest little-endian number type that holds every id of the vocabulary."""
+    ranks = (int(line.split()[1]) for line in Path(ranks_file).read_bytes().splitlines())
+    return np.min_scalar_type(max(END, *ranks, *added_tokens(ranks_file).values())).newbyteorder("<")
+
+
 def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids, and task and number.
 
     Of a longer document the first piece is the short one. ``number`` counts
-    the pieces of equal length within the task that made them.
+    the pieces of equal length within the task that made them. The ids are
+    numbers of the vocabulary's ``id_type``.
     """
     ranks, added = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes()), added_tokens(ranks_file)
+    narrow = id_type(ranks_file)
+    width = narrow.itemsize
     kind = documents.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +115,8 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
         for batch in batches:
             rows, pieces, starts, lengths, tokens = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = encoder(text.as_py())
-                size = len(ids) // 4
+                ids = np.frombuffer(encoder(text.as_py()), "<u4").astype(narrow).tobytes()
+                size = len(ids) // width
                 start, piece = 0, 0
                 while start < size:
                     length = (size - 1) % capacity + 1 if not start else capacity
@@ -111,7 +124,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY
                     pieces.append(piece)
                     starts.append(start)
                     lengths.append(length)
-                    tokens.append(ids[4 * start:4 * (start + length)])
+                    tokens.append(ids[width * start:width * (start + length)])
                     start, piece = start + length, piece + 1
             length = np.array(lengths, np.int64)
             order = np.argsort(length, kind="stable")
@@ -201,7 +214,15 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACI
                 [*batch.columns[:5], pa.array(plan[at, 3] + number - plan[at, 1]), pa.array(plan[at, 4])],
                 [*batch.schema.names[:5], "sequence_id", "offset"])
 
+    narrow = id_type(ranks_file)
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids = [np.frombuffer(x, narrow).astype("<u4").tobytes() for x in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "ids", pa.array(ids, pa.binary()))
+
     numbered = (pieces.join(F.broadcast(before) if few else before, "task")
                 .select("doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("earlier")[F.col("length")]).alias("place")))
-    return (numbered.mapInArrow(run, T.StructType([*numbered.schema.fields[:5], *T.StructType.fromDDL("sequence_id bigint, offset bigint")]))
-            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
+    placed = numbered.mapInArrow(run, T.StructType([*numbered.schema.fields[:5], *T.StructType.fromDDL("sequence_id bigint, offset bigint")]))
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(widen, placed.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 import zlib
 from pathlib import Path
@@ -9,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfwise.llm.packing import CAPACITY, Encoder, added_tokens, pack_documents, plan_sequences
+from shelfwise.llm.packing import CAPACITY, Encoder, added_tokens, pack_documents, plan_sequences, token_pieces
 from shelfwise.llm.queries import packed_sequences, ranks_file
 
 
@@ -60,6 +62,21 @@ def test_checksums_are_those_of_the_packed_ids(spark, small_dir, vocabulary):
     assert sums == {k: zlib.crc32(v) for k, v in ids.items()}
 
 
+def test_pieces_are_stored_in_two_bytes_a_token(documents, vocabulary):
+    pieces = token_pieces(documents, str(vocabulary / "byte_bpe_50k.tiktoken")).select("length", "ids").collect()
+    assert pieces and all(len(piece["ids"]) == 2 * piece["length"] for piece in pieces)
+
+
+@pytest.mark.parametrize("number", [200, 300, 65_535, 65_536, 3_000_000_000])
+def test_ids_of_any_size_reach_the_sequences(spark, tmp_path, number):
+    # a made-up vocabulary: single bytes and one added token
+    ranks = tmp_path / "tiny.tiktoken"
+    ranks.write_bytes(b"\n".join(base64.b64encode(bytes([byte])) + b" %d" % byte for byte in range(128)))
+    ranks.with_suffix(".json").write_text(json.dumps({"added_tokens": [{"content": "<|x|>", "id": number}]}))
+    packed = pack_documents(spark.createDataFrame([(1, "ab<|x|>c")], "doc_id long, text string"), str(ranks)).collect()
+    assert [np.frombuffer(row["ids"], "<u4").tolist() for row in packed] == [[97, 98, number, 99, 2]]
+
+
 def test_plan_is_close_to_the_fewest_sequences():
     random = np.random.default_rng(3)
     lengths = np.concatenate((random.integers(1, 1025, 5000), random.integers(1, 200, 20_000), np.full(3000, 1024), np.full(4000, 342)))
